@@ -25,3 +25,58 @@ def labeled(spark: SparkSession, root: str, keep_facts: bool = False) -> DataFra
     rule_set = load_rule_set(table(spark, root, "rig_rules"), table(spark, root, "rig_states"))
     weights = rig_block_weights(table(spark, root, "wells"))
     return label_samples(clean(spark, root), weights, rule_set, keep_facts=keep_facts)
+
+
+# Reference SQL (DuckDB) for the clean samples, used as the first CTEs of the
+# reference queries of the jobs built on them.
+_CLEAN_CHANNELS_SQL = ",\n         ".join(
+    f"CASE WHEN isnan({c}) OR {c} = -999.25 THEN NULL ELSE {c} END AS {c}"
+    for c in ("block_pos", "hook_load", "flow_in", "spp", "rpm", "rop", "bit_depth", "hole_depth", "wob", "torque")
+)
+CLEAN_SAMPLES_CTE = f"""
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY well_id, ts ORDER BY ingested_at DESC, sample_id DESC) AS rn
+    FROM rig_samples) WHERE rn = 1
+), clean AS (
+  SELECT sample_id, well_id,
+         CAST(row_number() OVER (PARTITION BY well_id ORDER BY ts) - 1 AS BIGINT) AS seq, ts,
+         {_CLEAN_CHANNELS_SQL},
+         CASE WHEN rig_state IN (SELECT code FROM rig_states) THEN rig_state END AS rig_state,
+         rig_state AS stored_state
+  FROM latest
+)"""
+
+# Rule state per clean sample (DuckDB), following the reduced default rule table.
+LABELED_CTE = CLEAN_SAMPLES_CTE + """, filled AS (
+  SELECT c.*, coalesce(w.block_weight, 45.0) AS block_weight,
+         coalesce(last_value(rop IGNORE NULLS) OVER so_far, 0) AS f_rop,
+         coalesce(last_value(flow_in IGNORE NULLS) OVER so_far, 0) AS f_flow_in,
+         coalesce(last_value(rpm IGNORE NULLS) OVER so_far, 0) AS f_rpm,
+         coalesce(last_value(block_pos IGNORE NULLS) OVER so_far, 0) AS f_block_pos,
+         coalesce(last_value(hook_load IGNORE NULLS) OVER so_far, 0) AS f_hook_load
+  FROM clean c LEFT JOIN wells w USING (well_id)
+  WINDOW so_far AS (PARTITION BY c.well_id ORDER BY c.seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), facts AS (
+  SELECT *, f_rop > 0.5 AS drilling, f_flow_in > 5 AS pumping, f_rpm > 30 AS rotating,
+         abs(speed) < 0.2 AS static, NOT (abs(speed) < 0.2) AND speed > 0 AS down,
+         f_hook_load - block_weight > 25 AS loaded
+  FROM (SELECT *, coalesce(lag(f_block_pos) OVER (PARTITION BY well_id ORDER BY seq), 0) - f_block_pos AS speed
+        FROM filled)
+), labeled AS (
+  SELECT *, CASE
+      WHEN drilling THEN CASE WHEN rotating THEN 119 ELSE 120 END
+      WHEN NOT (loaded AND NOT static) THEN 118
+      WHEN NOT pumping THEN CASE WHEN down THEN 111 ELSE 112 END
+      WHEN NOT rotating THEN CASE WHEN down THEN 114 ELSE 115 END
+      ELSE CASE WHEN down THEN 116 ELSE 117 END END AS state
+  FROM facts
+), spans AS (
+  SELECT *,
+         coalesce(lead(ts) OVER w, ts + INTERVAL 1 MICROSECOND) AS next_ts,
+         coalesce(lag(state) OVER w <> state, true) AS new_run
+  FROM labeled WINDOW w AS (PARTITION BY well_id ORDER BY seq)
+), runs AS (
+  SELECT *, sum(CAST(new_run AS BIGINT)) OVER (PARTITION BY well_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS run_id
+  FROM spans
+)"""

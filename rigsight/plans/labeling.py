@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rigsight.operators import activity
 from rigsight.operators.cleaning import write_partitioned
-from rigsight.plans.common import labeled, table
+from rigsight.plans.common import LABELED_CTE, labeled, table
 
 
 def rule_label_wells(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +53,59 @@ def rule_fact_combinations(spark: SparkSession, root: str) -> DataFrame:
         "drilling", "pumping", "rotating", "down", "static", "loaded",
         F.col("samples").cast("long").alias("samples"), F.col("state").cast("int").alias("state"),
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, as used by the tests.
+RULE_LABEL_WELLS_SQL = LABELED_CTE + """
+SELECT sample_id, well_id, seq, ts, state FROM labeled"""
+
+STATE_TIME_BUDGET_SQL = LABELED_CTE + """
+SELECT well_id, state, s.name, count(*) AS samples, sum(CAST(new_run AS BIGINT)) AS runs,
+       sum(epoch_us(next_ts) - epoch_us(ts)) / 3600000000.0 AS hours
+FROM spans LEFT JOIN rig_states s ON s.code = spans.state
+GROUP BY well_id, state, s.name"""
+
+CONNECTION_TIME_STATS_SQL = LABELED_CTE + """, run_rows AS (
+  SELECT well_id, run_id, max(state) AS state, min(ts) AS start_ts, max(next_ts) AS end_ts
+  FROM runs GROUP BY well_id, run_id
+), conn AS (
+  SELECT r.well_id, (epoch_us(end_ts) - epoch_us(start_ts)) / 60000000.0 AS m
+  FROM run_rows r JOIN (SELECT well_id, max(run_id) AS last FROM run_rows GROUP BY well_id) l USING (well_id)
+  WHERE r.state = 118 AND r.run_id > 0 AND r.run_id < l.last
+)
+SELECT well_id, count(*) AS connections, avg(m) AS mean_min, quantile_cont(m, 0.5) AS median_min, max(m) AS max_min
+FROM conn GROUP BY well_id"""
+
+TRIP_SPEED_SQL = LABELED_CTE + """, per_run AS (
+  SELECT well_id, state, run_id, count(*) AS n,
+         abs(arg_max(bit_depth, seq) - arg_min(bit_depth, seq)) AS dist,
+         (epoch_us(max(ts)) - epoch_us(min(ts))) / 3600000000.0 AS h
+  FROM runs WHERE state IN (111, 112) AND bit_depth IS NOT NULL
+  GROUP BY well_id, state, run_id
+)
+SELECT well_id, state, count(*) AS runs, sum(dist) AS distance_ft, sum(h) AS hours,
+       CASE WHEN sum(h) = 0 THEN NULL ELSE sum(dist) / sum(h) END AS ft_per_hour
+FROM per_run WHERE n >= 2 GROUP BY well_id, state"""
+
+ROP_BY_DEPTH_SQL = LABELED_CTE + """
+SELECT well_id, CAST(floor(hole_depth / 100) AS BIGINT) AS bin, count(*) AS samples, avg(rop) AS mean_rop,
+       avg(CASE WHEN state = 119 THEN 1.0 ELSE 0.0 END) AS rotary_share
+FROM labeled WHERE state IN (119, 120) AND hole_depth IS NOT NULL AND rop IS NOT NULL
+GROUP BY well_id, bin"""
+
+DAILY_ACTIVITY_HOURS_SQL = LABELED_CTE + """, utc AS (
+  SELECT well_id, state, timezone('UTC', ts) AS t0, timezone('UTC', next_ts) AS t1 FROM spans
+), days AS (
+  SELECT well_id, state, t0, t1,
+         unnest(generate_series(CAST(CAST(t0 AS DATE) AS TIMESTAMP),
+                                CAST(CAST(t1 - INTERVAL 1 MICROSECOND AS DATE) AS TIMESTAMP), INTERVAL 1 DAY)) AS d
+  FROM utc
+)
+SELECT well_id, CAST(d AS DATE) AS day, state, s.name,
+       sum(epoch_us(least(t1, d + INTERVAL 1 DAY)) - epoch_us(greatest(t0, d))) / 3600000000.0 AS hours
+FROM days LEFT JOIN rig_states s ON s.code = days.state
+GROUP BY well_id, day, state, s.name HAVING hours > 0"""
+
+RULE_FACT_COMBINATIONS_SQL = LABELED_CTE + """
+SELECT drilling, pumping, rotating, down, static, loaded, count(*) AS samples, max(state) AS state
+FROM labeled GROUP BY ALL"""

@@ -9,7 +9,7 @@ from rigsight.functions.columns import CHANNELS
 from rigsight.operators import profiles
 from rigsight.operators.cleaning import CLEAN_COLUMNS, dedupe_report, state_codes, write_partitioned
 from rigsight.operators.series import latest_per_timestamp, null_sentinels
-from rigsight.plans.common import clean, table
+from rigsight.plans.common import CLEAN_SAMPLES_CTE, clean, table
 
 SLICE_START = "2026-03-01 00:00:00"
 SLICE_END = "2026-03-08 00:00:00"
@@ -114,3 +114,111 @@ def split_by_rows(spark: SparkSession, root: str) -> DataFrame:
 def sample_excerpts(spark: SparkSession, root: str) -> DataFrame:
     """100 reproducible 30-sample excerpts per well."""
     return profiles.sample_excerpts(clean(spark, root), 100, 30, 0)
+
+
+# Reference SQL (DuckDB) of the jobs above, as used by the tests.
+_CHANNEL_LIST = ", ".join(CHANNELS)
+
+CLEAN_SAMPLES_SQL = CLEAN_SAMPLES_CTE + f"""
+SELECT sample_id, well_id, seq, ts, {_CHANNEL_LIST}, rig_state FROM clean"""
+
+DROP_INCOMPLETE_SQL = CLEAN_SAMPLES_CTE + """
+SELECT sample_id, well_id, seq, rig_state FROM clean
+WHERE block_pos IS NOT NULL AND hook_load IS NOT NULL AND flow_in IS NOT NULL AND spp IS NOT NULL
+  AND rpm IS NOT NULL AND rop IS NOT NULL AND bit_depth IS NOT NULL AND rig_state IS NOT NULL"""
+
+SLICE_RANGE_SQL = CLEAN_SAMPLES_CTE + """
+SELECT sample_id, well_id, seq, ts, hook_load FROM clean
+WHERE ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-08 00:00:00+00'"""
+
+MISSING_REPORT_SQL = CLEAN_SAMPLES_CTE + ", per_channel AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT well_id, '{c}' AS channel, {i} AS idx, count(*) - count({c}) AS missing, count(*) AS samples FROM clean GROUP BY well_id"
+    for i, c in enumerate(CHANNELS)
+) + """
+)
+SELECT well_id, channel, missing, samples, 100.0 * missing / samples AS pct, 100.0 * missing / samples > 10 AS flagged,
+       row_number() OVER (PARTITION BY well_id ORDER BY missing DESC, idx) = 1 AS worst
+FROM per_channel"""
+
+CHANNEL_RANGES_SQL = CLEAN_SAMPLES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT well_id, '{c}' AS channel, min({c}) AS min, max({c}) AS max, max({c}) - min({c}) AS span FROM clean GROUP BY well_id"
+    for c in CHANNELS
+)
+
+DISTINCT_LABELS_SQL = """
+SELECT well_id, list_sort(list(DISTINCT rig_state)) AS labels, CAST(count(DISTINCT rig_state) AS INTEGER) AS n_labels
+FROM rig_samples WHERE rig_state IS NOT NULL GROUP BY well_id"""
+
+LABEL_COVERAGE_SQL = CLEAN_SAMPLES_CTE + """
+SELECT well_id, count(*) AS samples, count(rig_state) AS labelled,
+       count(stored_state) - count(rig_state) AS stray, count(*) - count(stored_state) AS unlabelled,
+       count(rig_state) / count(*) AS coverage
+FROM clean GROUP BY well_id"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH ids AS (
+  SELECT well_id, sample_id, count(*) AS copies, any_value(ts) AS ts,
+         max(epoch_us(ingested_at) - epoch_us(ts)) / 1e6 AS delay
+  FROM rig_samples GROUP BY well_id, sample_id
+), pairs AS (
+  SELECT well_id, ts, count(*) AS ids FROM ids GROUP BY well_id, ts
+)
+SELECT i.well_id, sum(copies) AS rows, sum(copies) - count(*) AS duplicate_rows,
+       (SELECT count(*) FROM pairs p WHERE p.well_id = i.well_id AND p.ids > 1) AS resent,
+       count(*) FILTER (WHERE delay > 600) AS late, max(delay) AS max_delay_s
+FROM ids i GROUP BY i.well_id"""
+
+_HOOK_BINS_CTE = CLEAN_SAMPLES_CTE + """, vals AS (
+  SELECT well_id, CASE WHEN hook_load < 0 OR hook_load > 1000 THEN 0.0 ELSE hook_load END AS x
+  FROM clean WHERE hook_load IS NOT NULL
+), rng AS (
+  SELECT well_id, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM vals GROUP BY well_id
+), bins AS (
+  SELECT well_id, CAST(least(floor((x - lo) * (100.0 / (hi - lo))), 99) AS INTEGER) AS bin, lo, hi, count(*) AS n
+  FROM vals JOIN rng USING (well_id) GROUP BY ALL
+)"""
+
+HOOK_LOAD_HISTOGRAM_SQL = _HOOK_BINS_CTE + """
+SELECT well_id, bin, lo + bin * ((hi - lo) / 100.0) AS lo, n FROM bins"""
+
+BLOCK_WEIGHT_HISTOGRAM_SQL = _HOOK_BINS_CTE + """, cand AS (
+  SELECT well_id, bin, n, lo + bin * ((hi - lo) / 100.0) AS left_edge, (hi - lo) / 100.0 AS width FROM bins
+)
+SELECT w.well_id, (SELECT left_edge + width / 2 FROM cand c WHERE c.well_id = w.well_id AND c.left_edge < 100
+                   ORDER BY n DESC, bin DESC LIMIT 1) AS block_weight
+FROM (SELECT DISTINCT well_id FROM bins) w"""
+
+BLOCK_WEIGHT_MODE_SQL = CLEAN_SAMPLES_CTE + """, counts AS (
+  SELECT well_id, hook_load, count(*) AS n FROM clean WHERE hook_load > 0 GROUP BY ALL
+)
+SELECT w.well_id, (SELECT hook_load FROM counts c WHERE c.well_id = w.well_id ORDER BY n DESC, hook_load LIMIT 1) AS block_weight
+FROM (SELECT DISTINCT well_id FROM clean) w"""
+
+WELL_BLOCK_WEIGHTS_SQL = "WITH inferred AS (" + BLOCK_WEIGHT_HISTOGRAM_SQL + """)
+SELECT w.well_id, coalesce(w.block_weight, i.block_weight) AS block_weight,
+       CASE WHEN w.block_weight IS NOT NULL THEN 'supplied' ELSE 'inferred' END AS source
+FROM wells w LEFT JOIN inferred i USING (well_id)"""
+
+ROP_HISTOGRAM_SQL = CLEAN_SAMPLES_CTE + """
+SELECT well_id, CAST(floor(rop / 10) AS BIGINT) AS bin, 10.0 * floor(rop / 10) AS lo, count(*) AS n
+FROM clean WHERE rop > 0.5 GROUP BY ALL"""
+
+SPLIT_BY_TIME_SQL = CLEAN_SAMPLES_CTE + """
+SELECT sample_id, well_id,
+       CAST(floor((epoch_us(ts) - epoch_us(min(ts) OVER (PARTITION BY well_id))) / 21600000000.0) AS BIGINT) AS segment
+FROM clean"""
+
+SPLIT_BY_ROWS_SQL = CLEAN_SAMPLES_CTE + """
+SELECT sample_id, well_id, CAST(floor(seq / 3600) AS BIGINT) AS segment FROM clean"""
+
+SAMPLE_EXCERPTS_SQL = CLEAN_SAMPLES_CTE + """, wells_n AS (
+  SELECT well_id, count(*) AS n FROM clean GROUP BY well_id HAVING count(*) >= 30
+), ex AS (
+  SELECT well_id, i AS excerpt,
+         CAST(CAST(('0x' || substr(md5('0|' || well_id || '|' || i), 1, 15)) AS UBIGINT) % CAST(n - 29 AS UBIGINT) AS BIGINT) AS start
+  FROM wells_n, range(100) r(i)
+)
+SELECT ex.well_id, CAST(excerpt AS INTEGER) AS excerpt, CAST(o AS INTEGER) AS "offset", c.sample_id
+FROM ex, range(30) q(o) JOIN clean c ON c.well_id = ex.well_id AND c.seq = ex.start + o"""
