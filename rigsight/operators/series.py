@@ -152,14 +152,16 @@ def _by_chunk(key: str) -> Window:
 
 
 def chunk_carry(df: DataFrame, last_non_null: Sequence[str] = (), last_value: Sequence[str] = (),
-                next_first: Sequence[str] = (), counts: Sequence[str] = (), key: str = KEY,
-                order: str = "seq") -> DataFrame:
+                next_first: Sequence[str] = (), counts: Sequence[str] = (), running_max: Sequence[str] = (),
+                later_min: Sequence[str] = (), key: str = KEY, order: str = "seq") -> DataFrame:
     """Per (well, chunk), values carried in from neighbouring chunks.
 
     * ``_in_<c>`` for ``last_non_null``: last non-NULL value of c in all earlier chunks.
     * ``_prev_<c>`` for ``last_value``: value of c on the last row of the previous chunk.
     * ``_next_<c>`` for ``next_first``: value of c on the first row of the next chunk.
     * ``_before_<c>`` for ``counts``: sum of the integer column c over all earlier chunks.
+    * ``_max_<c>`` for ``running_max``: largest c over all earlier chunks.
+    * ``_min_<c>`` for ``later_min``: smallest c over all later chunks.
     """
     aggs: list[Column] = []
     for c in last_non_null:
@@ -170,6 +172,10 @@ def chunk_carry(df: DataFrame, last_non_null: Sequence[str] = (), last_value: Se
         aggs.append(F.min_by(c, F.col(order)).alias(f"_f_{c}"))
     for c in counts:
         aggs.append(F.sum(c).alias(f"_s_{c}"))
+    for c in running_max:
+        aggs.append(F.max(c).alias(f"_x_{c}"))
+    for c in later_min:
+        aggs.append(F.min(c).alias(f"_n_{c}"))
     summary = df.groupBy(key, "chunk").agg(*aggs)
     w = _by_chunk(key)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -178,6 +184,9 @@ def chunk_carry(df: DataFrame, last_non_null: Sequence[str] = (), last_value: Se
     out += [F.lag(f"_v_{c}").over(w).alias(f"_prev_{c}") for c in last_value]
     out += [F.lead(f"_f_{c}").over(w).alias(f"_next_{c}") for c in next_first]
     out += [F.coalesce(F.sum(f"_s_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in counts]
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    out += [F.max(f"_x_{c}").over(earlier).alias(f"_max_{c}") for c in running_max]
+    out += [F.min(f"_n_{c}").over(later).alias(f"_min_{c}") for c in later_min]
     return summary.select(*out)
 
 

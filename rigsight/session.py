@@ -26,17 +26,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rigsi
     return spark
 
 
+_LOCAL_FALLBACK: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     The value of ``spark.checkpoint.dir`` is used as it is.  Only when the
-    session names none (a laptop or a test) is a fresh folder made and set.
+    session names none (a laptop or a test) is a fresh local folder made once
+    per session and used as the RDD checkpoint folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current
-    path = tempfile.mkdtemp(prefix="rigsight-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    key = id(spark.sparkContext)
+    if key not in _LOCAL_FALLBACK:
+        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="rigsight-ckpt-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_FALLBACK[key])
+    return _LOCAL_FALLBACK[key]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -20,8 +19,6 @@ def spark():
     from rigsight.session import local_session
 
     s = local_session(cores=8, shuffle_partitions=8, app="rigsight-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rigsight-test-ckpt-"))
     yield s
 
 
