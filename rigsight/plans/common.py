@@ -80,3 +80,39 @@ LABELED_CTE = CLEAN_SAMPLES_CTE + """, filled AS (
   SELECT *, sum(CAST(new_run AS BIGINT)) OVER (PARTITION BY well_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS run_id
   FROM spans
 )"""
+
+
+def block_weights(spark: SparkSession, root: str) -> DataFrame:
+    """``(well_id, block_weight)``: the supplied value, else the hook-load histogram estimate."""
+    from pyspark.sql import functions as F
+
+    from rigsight.operators.profiles import block_weight_histogram
+
+    inferred = block_weight_histogram(clean(spark, root)).select("well_id", F.col("block_weight").alias("_i"))
+    supplied = table(spark, root, "wells").select("well_id", F.col("block_weight").alias("_s"))
+    return inferred.join(supplied, "well_id", "full").select(
+        "well_id", F.coalesce("_s", "_i").alias("block_weight")
+    )
+
+
+# Block weight per well (DuckDB), the supplied value else the histogram estimate.
+BLOCK_WEIGHTS_CTE = CLEAN_SAMPLES_CTE + """, bw_vals AS (
+  SELECT well_id, CASE WHEN hook_load < 0 OR hook_load > 1000 THEN 0.0 ELSE hook_load END AS x
+  FROM clean WHERE hook_load IS NOT NULL
+), bw_rng AS (
+  SELECT well_id, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM bw_vals GROUP BY well_id
+), bw_bins AS (
+  SELECT well_id, CAST(least(floor((x - lo) * (100.0 / (hi - lo))), 99) AS INTEGER) AS bin, lo, hi, count(*) AS n
+  FROM bw_vals JOIN bw_rng USING (well_id) GROUP BY ALL
+), bw_cand AS (
+  SELECT well_id, bin, n, lo + bin * ((hi - lo) / 100.0) AS left_edge, (hi - lo) / 100.0 AS width FROM bw_bins
+), bw_inferred AS (
+  SELECT w.well_id, (SELECT left_edge + width / 2 FROM bw_cand c WHERE c.well_id = w.well_id AND c.left_edge < 100
+                     ORDER BY n DESC, bin DESC LIMIT 1) AS block_weight
+  FROM (SELECT DISTINCT well_id FROM bw_bins) w
+), bw AS (
+  SELECT well_id, coalesce(w.block_weight, i.block_weight) AS block_weight
+  FROM bw_inferred i FULL JOIN wells w USING (well_id)
+)"""
