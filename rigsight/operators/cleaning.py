@@ -59,3 +59,35 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str
     (
         df.repartition(KEY, "chunk") if "chunk" in df.columns else df
     ).write.mode(mode).format(fmt).partitionBy(KEY).save(path)
+
+
+STORED_COLUMNS = (*CLEAN_COLUMNS, "ingested_at")
+
+
+def clean_for_storage(raw: DataFrame, codes: Sequence[int], rows_per_chunk: int | None = None) -> DataFrame:
+    """Clean samples with ``ingested_at`` kept, as stored in a mergeable per-well table."""
+    best = latest_per_timestamp(raw)
+    best = null_sentinels(best).withColumn("rig_state", valid_label("rig_state", codes))
+    seq = sequence_series(best, KEY, "ts", rows_per_chunk)
+    return seq.select(*STORED_COLUMNS)
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame, codes: Sequence[int]) -> DataFrame:
+    """Rows of the wells touched by ``batch`` after merging it into ``stored``.
+
+    ``stored`` holds :data:`STORED_COLUMNS`; ``batch`` holds raw samples.  Per
+    (well, ts) the row with the latest ``ingested_at`` (then largest
+    ``sample_id``) wins, exact copies collapse, and ``seq`` is renumbered for
+    the touched wells.  Merging the same batch again gives the same rows.
+    """
+    touched = batch.select(KEY).distinct()
+    old = stored.join(touched, KEY, "left_semi")
+    new = null_sentinels(batch.select(*[c for c in raw_columns() if c in batch.columns]))
+    new = new.withColumn("rig_state", valid_label("rig_state", codes))
+    both = old.drop("seq").unionByName(new.select(*[c for c in STORED_COLUMNS if c != "seq"]))
+    best = latest_per_timestamp(both)
+    return sequence_series(best, KEY, "ts").select(*STORED_COLUMNS)
+
+
+def raw_columns() -> tuple[str, ...]:
+    return ("sample_id", "well_id", "ts", *CHANNELS, "rig_state", "ingested_at")
