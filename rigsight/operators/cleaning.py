@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from rigsight.functions.columns import CHANNELS
 from rigsight.operators.series import (
     KEY,
+    assign_chunks,
+    chunk_stats,
     latest_per_timestamp,
+    add_chunk_offsets,
     null_sentinels,
+    number_in_chunks,
     sequence_series,
     small_rows,
 )
@@ -35,10 +39,27 @@ def clean_samples(raw: DataFrame, codes: Sequence[int], rows_per_chunk: int | No
     Returns the columns of :data:`CLEAN_COLUMNS` plus ``chunk``, the contiguous
     slice of the well that later ordered operators work on.
     """
-    best = latest_per_timestamp(raw)
+    return _clean_chunked(raw, codes, rows_per_chunk).select(*CLEAN_COLUMNS, "chunk")
+
+
+def clean_in_chunks(raw: DataFrame, codes: Sequence[int], rows_per_chunk: int | None = None) -> DataFrame:
+    """Deduplicated, cleaned samples with ``chunk`` and ``_local`` (position within the chunk).
+
+    One shuffle of the samples: chunks are assigned from per-well statistics
+    (a broadcast join), rows are hash-partitioned once by (well, chunk), and
+    the dedupe aggregate and the numbering window reuse that partitioning.
+    :func:`rigsight.operators.series.add_chunk_offsets` then turns ``_local``
+    into ``seq``, best after the result is written out.
+    """
+    stats = chunk_stats(raw.select(KEY, "ts"), KEY, "ts", rows_per_chunk)
+    chunked = assign_chunks(raw, stats).repartition(KEY, "chunk")
+    best = latest_per_timestamp(chunked, extra_keys=("chunk",))
     best = null_sentinels(best).withColumn("rig_state", valid_label("rig_state", codes))
-    seq = sequence_series(best, KEY, "ts", rows_per_chunk, stats_from=raw.select(KEY, "ts"))
-    return seq.select(*CLEAN_COLUMNS, "chunk")
+    return number_in_chunks(best, KEY, ("ts",))
+
+
+def _clean_chunked(raw: DataFrame, codes: Sequence[int], rows_per_chunk: int | None = None) -> DataFrame:
+    return add_chunk_offsets(clean_in_chunks(raw, codes, rows_per_chunk))
 
 
 def dedupe_report(raw: DataFrame) -> DataFrame:
@@ -66,10 +87,7 @@ STORED_COLUMNS = (*CLEAN_COLUMNS, "ingested_at")
 
 def clean_for_storage(raw: DataFrame, codes: Sequence[int], rows_per_chunk: int | None = None) -> DataFrame:
     """Clean samples with ``ingested_at`` kept, as stored in a mergeable per-well table."""
-    best = latest_per_timestamp(raw)
-    best = null_sentinels(best).withColumn("rig_state", valid_label("rig_state", codes))
-    seq = sequence_series(best, KEY, "ts", rows_per_chunk)
-    return seq.select(*STORED_COLUMNS)
+    return _clean_chunked(raw, codes, rows_per_chunk).select(*STORED_COLUMNS)
 
 
 def merge_batch(stored: DataFrame, batch: DataFrame, codes: Sequence[int]) -> DataFrame:

@@ -84,18 +84,20 @@ def small_rows(df: DataFrame, max_rows: int = 100_000) -> list:
 # ---------------------------------------------------------------------------
 
 
-def latest_per_timestamp(raw: DataFrame, key: str = KEY, order: str = "ts") -> DataFrame:
+def latest_per_timestamp(raw: DataFrame, key: str = KEY, order: str = "ts", extra_keys: Sequence[str] = ()) -> DataFrame:
     """One row per (well, ts): the latest ``ingested_at``, then largest ``sample_id``.
 
-    Exact copies collapse in the map-side partial aggregate, so a sample that
-    was redelivered millions of times never reaches one reducer as millions
-    of rows.
+    ``extra_keys`` are columns fixed by (well, ts), such as ``chunk``; grouping
+    on them too lets an input already hash-partitioned by them keep its
+    partitioning.  Without that, exact copies collapse in the map-side partial
+    aggregate before the shuffle.
     """
-    rest = [c for c in raw.columns if c not in (key, order)]
-    best = raw.groupBy(key, order).agg(
+    keys = [key, *extra_keys, order]
+    rest = [c for c in raw.columns if c not in keys]
+    best = raw.groupBy(*keys).agg(
         F.max_by(F.struct(*rest), F.struct("ingested_at", "sample_id")).alias("_r")
     )
-    return best.select(key, order, "_r.*")
+    return best.select(*keys, "_r.*")
 
 
 def null_sentinels(df: DataFrame, channels: Iterable[str] = CHANNELS) -> DataFrame:
@@ -122,6 +124,25 @@ def assign_chunks(df: DataFrame, stats: DataFrame, key: str = KEY, order: str =
     return d.withColumn("chunk", chunk).drop("_lo", "_width")
 
 
+def number_in_chunks(df: DataFrame, key: str = KEY, order: Sequence[str] = ("ts",)) -> DataFrame:
+    """Add ``_local``: the 0-based position in ``order`` within the (well, chunk)."""
+    w = Window.partitionBy(key, "chunk").orderBy(*order)
+    return df.withColumn("_local", (F.row_number().over(w) - F.lit(1)).cast("long"))
+
+
+def add_chunk_offsets(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Turn ``_local`` into ``seq`` by adding the row count of all earlier chunks of the well.
+
+    Meant for a table that is already written out: the counts are a scan of
+    two columns, and the offsets (one row per chunk) join back map-side.
+    """
+    counts = df.groupBy(key, "chunk").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    base = counts.select(key, "chunk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_base"))
+    out = df.join(broadcast_checked(base), [key, "chunk"])
+    return out.withColumn("seq", (F.col("_base") + F.col("_local")).cast("long")).drop("_base", "_local")
+
+
 def number_rows(df: DataFrame, key: str = KEY, order: Sequence[str] = ("ts",)) -> DataFrame:
     """Add ``seq``: the 0-based position in ``order`` within the well, via chunk offsets."""
     counts = df.groupBy(key, "chunk").agg(F.count(F.lit(1)).alias("_c"))
@@ -129,7 +150,7 @@ def number_rows(df: DataFrame, key: str = KEY, order: Sequence[str] = ("ts",)) -
     base = counts.select(key, "chunk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_base"))
     w = Window.partitionBy(key, "chunk").orderBy(*order)
     return (
-        df.join(base, [key, "chunk"])
+        df.join(broadcast_checked(base), [key, "chunk"])
         .withColumn("seq", (F.col("_base") + F.row_number().over(w) - F.lit(1)).cast("long"))
         .drop("_base")
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigsight.operators.cleaning import clean_samples, state_codes
-from rigsight.operators.series import materialize
+from rigsight.operators.cleaning import CLEAN_COLUMNS, clean_in_chunks, state_codes
+from rigsight.operators.series import add_chunk_offsets, materialize
 from rigsight.operators.rules import label_samples, load_rule_set, rig_block_weights
 from rigsight.sources.tables import read_table
 
@@ -15,9 +15,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean, numbered samples of every well (with ``chunk``)."""
+    """Clean, numbered samples of every well (with ``chunk``).
+
+    The deduplicated samples are written once with their position inside
+    their chunk; sequence numbers are then added map-side from per-chunk
+    offsets computed over the written table.
+    """
     codes = state_codes(table(spark, root, "rig_states"))
-    return materialize(clean_samples(table(spark, root, "rig_samples"), codes))
+    local = materialize(clean_in_chunks(table(spark, root, "rig_samples"), codes))
+    return add_chunk_offsets(local).select(*CLEAN_COLUMNS, "chunk")
 
 
 def labeled(spark: SparkSession, root: str, keep_facts: bool = False) -> DataFrame:
