@@ -73,6 +73,11 @@ def write_stored_table(raw: DataFrame, codes: list[int], path: str) -> None:
     stored.repartition("well_id").write.mode("overwrite").partitionBy("well_id").parquet(path)
 
 
+def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the clean per-well table, with ``well_id`` as written (partition values are not narrowed)."""
+    return spark.read.parquet(path).withColumn("well_id", F.col("well_id").cast("bigint"))
+
+
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, codes: list[int]) -> None:
     """Merge a raw batch into the clean table at ``path`` in place.
 
@@ -82,7 +87,7 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, codes: li
     fails before the swap leaves the table as it was; a rerun then completes
     it.
     """
-    stored = spark.read.parquet(path)
+    stored = read_stored_table(spark, path)
     merged = materialize(cleaning.merge_batch(stored, batch, codes))
     (
         merged.repartition("well_id").write.mode("overwrite")
@@ -102,7 +107,7 @@ def merge_sample_batch(spark: SparkSession, root: str, cutoff: str = MERGE_CUTOF
     path = f"{checkpoint_dir(spark).rstrip('/')}/rigsight-merge-{uuid.uuid4().hex}"
     write_stored_table(raw.where(F.col("ingested_at") < at), codes, path)
     merge_into_table(spark, path, raw.where(F.col("ingested_at") >= at), codes)
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    return read_stored_table(spark, path).select(*MERGED_COLUMNS)
 
 
 MERGE_SAMPLE_BATCH_SQL = CLEAN_SAMPLES_CTE + """

@@ -70,4 +70,4 @@ def test_merge_in_two_batches_and_rerun(spark, odd):
     ingest.merge_into_table(spark, path, raw.where((F.col("ingested_at") >= t1) & (F.col("ingested_at") < t2)), codes)
     ingest.merge_into_table(spark, path, second, codes)
     ingest.merge_into_table(spark, path, second, codes)
-    assert_same(spark.read.parquet(path).select(*ingest.MERGED_COLUMNS), odd, ingest.MERGE_SAMPLE_BATCH_SQL)
+    assert_same(ingest.read_stored_table(spark, path).select(*ingest.MERGED_COLUMNS), odd, ingest.MERGE_SAMPLE_BATCH_SQL)
