@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigsight.operators.quantiles import exact_quantiles
 from rigsight.operators.series import (
     KEY,
     broadcast_checked,
@@ -77,11 +78,10 @@ def connection_time_stats(labeled: DataFrame, state: int = CONNECTION_STATE) ->
     conn = runs.where((F.col("state") == state) & (F.col("run_id") > 0) & ~F.col("last_run"))
     minutes = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(MICROS_PER_MINUTE)
     conn = conn.withColumn("_min", minutes)
-    return conn.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("connections"),
-        F.avg("_min").alias("mean_min"),
-        F.percentile("_min", 0.5).alias("median_min"),
-        F.max("_min").alias("max_min"),
+    stats = conn.groupBy(KEY).agg(F.avg("_min").alias("mean_min"), F.max("_min").alias("max_min"))
+    median = exact_quantiles(conn, [KEY], "_min", [0.5], ["median_min"])
+    return median.join(stats, KEY).select(
+        KEY, F.col("n").cast("long").alias("connections"), "mean_min", "median_min", "max_min"
     )
 
 
