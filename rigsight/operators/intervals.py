@@ -219,31 +219,31 @@ def apply_intervals(clean: DataFrame, annotations: DataFrame, label_col: str = "
     none); outside the scope, or in a well without intervals, it keeps
     ``label_col``.  Returns ``clean``'s key columns with ``label``.
 
-    Intervals are exploded into the time buckets they cover and joined to the
-    samples on ``(well_id, bucket)``; the pick among overlaps is grouped on
-    the join keys, so it needs no further shuffle.
+    The intervals overlapping each (well, time bucket) travel as one array,
+    joined to the samples on that key (broadcast after a size check), and
+    each sample picks its interval with array functions, so the samples are
+    not shuffled.
     """
     ann = annotations.select(*ANNOTATION_COLUMNS).where(F.col("end_ts") > F.col("start_ts"))
     b = F.lit(int(bucket_us))
-    ann_b = ann.select(
-        F.col(KEY).alias("_w"), F.col("interval_no").alias("_no"), F.col("start_ts").alias("_s"),
-        F.col("end_ts").alias("_e"), F.col("label").alias("_l"),
-        F.explode(F.sequence(F.floor(_us("start_ts") / b), F.floor((_us("end_ts") - 1) / b))).alias("_b"),
-    )
+    per_bucket = ann.select(
+        KEY,
+        F.explode(F.sequence(F.floor(_us("start_ts") / b), F.floor((_us("end_ts") - 1) / b))).alias("_bucket"),
+        F.struct(
+            F.col("interval_no").alias("no"), F.col("start_ts").alias("s"), F.col("end_ts").alias("e"),
+            F.col("label").alias("l"),
+        ).alias("_i"),
+    ).groupBy(KEY, "_bucket").agg(F.collect_list("_i").alias("_ivs"))
     s = clean.select("sample_id", KEY, "seq", "ts", F.col(label_col).alias("_own")).withColumn(
         "_bucket", F.floor(_us("ts") / b)
     )
-    cond = (
-        (F.col(KEY) == F.col("_w")) & (F.col("_bucket") == F.col("_b"))
-        & (F.col("_s") <= F.col("ts")) & (F.col("ts") < F.col("_e"))
-    )
-    j = s.join(ann_b, cond, "left")
-    picked = j.groupBy(KEY, "_bucket", "sample_id").agg(
-        F.first("seq").alias("seq"), F.first("ts").alias("ts"), F.first("_own").alias("_own"),
-        F.max_by("_l", "_no").alias("_lab"),
-    )
+    d = s.join(broadcast_checked(per_bucket), [KEY, "_bucket"], "left")
+    ts = F.col("ts")
+    hits = F.filter("_ivs", lambda i: (i["s"] <= ts) & (ts < i["e"]))
+    best = F.array_max(F.transform(hits, lambda i: F.struct(i["no"].alias("no"), i["l"].alias("l"))))
+    d = d.withColumn("_lab", best["l"])
     scope = broadcast_checked(review_scope(annotations))
-    d = picked.join(scope, KEY, "left")
+    d = d.join(scope, KEY, "left")
     inside = (F.col("ts") >= F.col("scope_lo")) & (F.col("ts") <= F.col("scope_hi"))
     label = F.when(inside, F.col("_lab")).otherwise(F.col("_own"))
     return d.select("sample_id", KEY, "seq", label.cast("int").alias("label"))
