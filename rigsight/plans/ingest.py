@@ -70,7 +70,7 @@ MERGED_COLUMNS = ("sample_id", "well_id", "seq", "ts", "hook_load", "flow_in", "
 def write_stored_table(raw: DataFrame, codes: list[int], path: str) -> None:
     """Write the clean per-well table (with arrival times) partitioned by well."""
     stored = cleaning.clean_for_storage(raw, codes)
-    stored.repartition("well_id").write.mode("overwrite").partitionBy("well_id").parquet(path)
+    stored.sortWithinPartitions("well_id").write.mode("overwrite").partitionBy("well_id").parquet(path)
 
 
 def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +90,7 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, codes: li
     stored = read_stored_table(spark, path)
     merged = materialize(cleaning.merge_batch(stored, batch, codes))
     (
-        merged.repartition("well_id").write.mode("overwrite")
+        merged.sortWithinPartitions("well_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("well_id").parquet(path)
     )

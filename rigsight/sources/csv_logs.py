@@ -116,5 +116,9 @@ def read_log_files(spark, path: str) -> DataFrame:
 
 
 def write_samples(samples: DataFrame, path: str) -> None:
-    """Write ingested samples partitioned by well."""
-    samples.repartition("well_id").write.mode("overwrite").partitionBy("well_id").parquet(path)
+    """Write ingested samples partitioned by well.
+
+    No shuffle: each task writes its own files per well, so a well with most
+    of the lines is written by many tasks.
+    """
+    samples.sortWithinPartitions("well_id").write.mode("overwrite").partitionBy("well_id").parquet(path)
