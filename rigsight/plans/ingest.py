@@ -25,13 +25,13 @@ def log_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the jobs above, as used by the tests.
-INGEST_CSV_LOGS_SQL = """
+_PARSED_LINES_CTE = """
 WITH heads AS (
   SELECT file_name, max(CASE WHEN line_no = 1 THEN trim(line) END) AS header,
          max(CASE WHEN line_no = 2 THEN trim(line) END) AS units
   FROM log_lines WHERE line_no <= 2 GROUP BY file_name
 ), b AS (
-  SELECT l.file_name, l.line_no, list_transform(string_split(l.line, ','), lambda x: trim(x)) AS f,
+  SELECT l.file_name, l.line_no, l.line, list_transform(string_split(l.line, ','), lambda x: trim(x)) AS f,
          list_transform(string_split(h.header, ','), lambda x: trim(x)) AS h
   FROM log_lines l JOIN heads h USING (file_name)
   WHERE l.line_no > 2 AND trim(l.line) <> '' AND trim(l.line) IS DISTINCT FROM h.header
@@ -50,8 +50,11 @@ WITH heads AS (
 ), v AS (
   SELECT *, coalesce(CASE WHEN p_t > 0 THEN TRY_CAST(f[p_t] AS TIMESTAMPTZ) END,
                      CASE WHEN p_d > 0 AND p_c > 0 THEN try_strptime(f[p_d] || ' ' || f[p_c], '%Y/%m/%d %H:%M:%S') END) AS ts
-  FROM p WHERE len(f) = len(h)
+  FROM p
 )
+"""
+
+INGEST_CSV_LOGS_SQL = _PARSED_LINES_CTE + """
 SELECT file_name, CAST(line_no AS INTEGER) AS line_no, CAST(regexp_extract(file_name, '^(\\d+)_', 1) AS BIGINT) AS well_id, ts,
 """ + ",\n".join(
     f"  CASE WHEN p_{p} > 0 AND f[p_{p}] <> '' AND TRY_CAST(f[p_{p}] AS DOUBLE) <> -999.25 AND NOT isnan(TRY_CAST(f[p_{p}] AS DOUBLE))"
@@ -59,7 +62,7 @@ SELECT file_name, CAST(line_no AS INTEGER) AS line_no, CAST(regexp_extract(file_
     for p, c in (("bp", "block_pos"), ("rpm", "rpm"), ("fl", "flow_in"), ("hk", "hook_load"), ("bd", "bit_depth"),
                  ("hd", "hole_depth"), ("rop", "rop"))
 ) + """
-FROM v WHERE ts IS NOT NULL"""
+FROM v WHERE len(f) = len(h) AND ts IS NOT NULL"""
 
 
 
@@ -112,3 +115,7 @@ def merge_sample_batch(spark: SparkSession, root: str, cutoff: str = MERGE_CUTOF
 
 MERGE_SAMPLE_BATCH_SQL = CLEAN_SAMPLES_CTE + """
 SELECT sample_id, well_id, seq, ts, hook_load, flow_in, block_pos, rig_state FROM clean"""
+
+LOG_LINE_QUARANTINE_SQL = _PARSED_LINES_CTE + """
+SELECT file_name, line_no, line, CASE WHEN len(f) <> len(h) THEN 'field count' ELSE 'bad time' END AS reason
+FROM v WHERE len(f) <> len(h) OR ts IS NULL"""

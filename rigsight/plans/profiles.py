@@ -27,6 +27,11 @@ def write_clean_table(spark: SparkSession, root: str, out: str) -> DataFrame:
     return dedupe_report(table(spark, root, "rig_samples"))
 
 
+def sample_dedupe_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per well: rows read, exact copies dropped and superseded re-sends dropped by cleaning."""
+    return dedupe_report(table(spark, root, "rig_samples"))
+
+
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """Samples with every training channel and a valid label present."""
     return profiles.drop_incomplete(clean(spark, root), TRAINING_COLUMNS).select(
@@ -222,3 +227,13 @@ SAMPLE_EXCERPTS_SQL = CLEAN_SAMPLES_CTE + """, wells_n AS (
 )
 SELECT ex.well_id, CAST(excerpt AS INTEGER) AS excerpt, CAST(o AS INTEGER) AS "offset", c.sample_id
 FROM ex, range(30) q(o) JOIN clean c ON c.well_id = ex.well_id AND c.seq = ex.start + o"""
+
+SAMPLE_DEDUPE_COUNTS_SQL = """
+WITH ids AS (
+  SELECT well_id, sample_id, count(*) AS copies, any_value(ts) AS ts FROM rig_samples GROUP BY well_id, sample_id
+), per_ts AS (
+  SELECT well_id, ts, sum(copies) AS rows, count(*) AS ids FROM ids GROUP BY well_id, ts
+)
+SELECT well_id, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(rows) - sum(ids) AS BIGINT) AS duplicates_dropped,
+       CAST(sum(ids) - count(*) AS BIGINT) AS resends_dropped
+FROM per_ts GROUP BY well_id"""

@@ -21,6 +21,12 @@ def test_ingest_matches_reference_sql(spark, folder, request):
     assert_same(ingest.ingest_csv_logs(spark, root), root, ingest.INGEST_CSV_LOGS_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quarantine_matches_reference_sql(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(ingest.log_line_quarantine(spark, root), root, ingest.LOG_LINE_QUARANTINE_SQL)
+
+
 def test_columns_bind_by_header_name(spark):
     # Made-up log lines: two layouts, a units line, a repeated header, a blank and a junk line.
     lines = [
