@@ -24,6 +24,8 @@ T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
 GOOD = ('{"well_id": 7, "ts": "2026-03-01T00:00:01.000Z", "seq": 1, "ROP [fph]": 1.5, "Flow In [gpm]": null, '
         '"Surface Rotation [rpm]": NaN, "Block Position [ft]": -999.25, "Hook Load [klb]": 80.0, "Extra [x]": 3.5}')
+PLAIN = ('{"well_id": 7, "ts": "2026-03-01T00:00:02.000Z", "seq": 2, "ROP [fph]": 1.5, "Flow In [gpm]": 2, '
+         '"Surface Rotation [rpm]": 3, "Block Position [ft]": 4, "Hook Load [klb]": 80.0, "Crew": "B", "Note": null}')
 
 
 def _records(spark, rows):
@@ -39,14 +41,16 @@ def test_decode_accepts_complete_objects_and_quarantines_the_rest(spark):
         (3, "rawrigdata", "7", GOOD.replace('"seq": 1, ', "")),
         (4, "rawrigdata", "7", "[1, 2]"),
         (5, "righeartbeat", None, '{"alive": true}'),
+        (6, "rawrigdata", "7", PLAIN),
     ])
-    got = messages.decode_messages(recs).collect()
-    assert len(got) == 1
-    r = got[0]
+    got = {r["msg_offset"]: r for r in messages.decode_messages(recs).collect()}
+    assert set(got) == {1, 6}
+    assert got[6]["extras"] == {"Crew": '"B"', "Note": "null"}
+    r = got[1]
     assert (r["msg_offset"], r["well_id"], r["seq"], r["rop"], r["hook_load"]) == (1, 7, 1, 1.5, 80.0)
     assert r["flow_in"] is None and r["rpm"] is None and r["block_pos"] is None
     assert r["extras"] == {"Extra [x]": "3.5"}
-    raw = messages.decode_messages(recs, raw=True).collect()[0]
+    raw = messages.decode_messages(recs, raw=True).where("msg_offset = 1").collect()[0]
     assert math.isnan(raw["rpm"]) and raw["block_pos"] == -999.25
     bad = {r["msg_offset"]: r["reason"] for r in messages.quarantine(recs).collect()}
     assert bad == {2: "bad json", 3: "missing key: seq", 4: "bad json"}
