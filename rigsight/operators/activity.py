@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.operators.quantiles import exact_quantiles
-from rigsight.operators.series import (
-    KEY,
-    broadcast_checked,
-    following,
-    in_chunk,
-    previous,
-    with_carry,
-)
+from rigsight.operators.series import KEY, broadcast_checked, runs_in_one_pass
 
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_MINUTE = 60_000_000.0
@@ -28,23 +21,17 @@ DRILLING_STATES = (119, 120)
 ROTARY_STATE = 119
 
 
-def with_spans(labeled: DataFrame, col: str = "state") -> DataFrame:
-    """Add ``next_ts``, ``span_us`` (time until the next sample) and ``new_run``."""
-    d = with_carry(labeled, last_value=[col], next_first=["ts"])
-    nxt = F.coalesce(following("ts"), F.timestamp_add("MICROSECOND", F.lit(1), F.col("ts")))
-    prev = previous(col, F.col(f"_prev_{col}"))
-    d = d.withColumns({"next_ts": nxt, "new_run": ~F.col(col).eqNullSafe(prev)})
-    d = d.withColumn("span_us", F.unix_micros("next_ts") - F.unix_micros("ts"))
-    return d.drop(f"_prev_{col}", "_next_ts")
+def _value_changes(cur, prev):
+    return ~cur.eqNullSafe(prev)
 
 
-def with_run_ids(spans: DataFrame) -> DataFrame:
-    """Add ``run_id``: 0-based number of the run of equal state within the well."""
-    d = spans.withColumn("_nr", F.col("new_run").cast("long"))
-    d = with_carry(d, counts=["_nr"])
-    upto = in_chunk().rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("run_id", F.col("_before__nr") + F.sum("_nr").over(upto) - F.lit(1))
-    return d.drop("_nr", "_before__nr")
+def with_spans(labeled: DataFrame, col: str = "state") -> DataFrame:
+    """Add ``next_ts``, ``span_us`` (time until the next sample), ``new_run`` and ``run_id``.
+
+    ``run_id`` is the 0-based number of the run of equal ``col`` within the well.
+    """
+    d = runs_in_one_pass(labeled, col, _value_changes)
+    return d.withColumn("span_us", F.unix_micros("next_ts") - F.unix_micros("ts"))
 
 
 def state_time_budget(labeled: DataFrame, states: DataFrame) -> DataFrame:
@@ -61,7 +48,7 @@ def state_time_budget(labeled: DataFrame, states: DataFrame) -> DataFrame:
 
 def runs_table(labeled: DataFrame) -> DataFrame:
     """One row per run: ``well_id, run_id, state, start_ts, end_ts, samples`` and ``last_run``."""
-    d = with_run_ids(with_spans(labeled))
+    d = with_spans(labeled)
     runs = d.groupBy(KEY, "run_id").agg(
         F.max("state").alias("state"),
         F.min("ts").alias("start_ts"),
@@ -91,7 +78,7 @@ def trip_speed(labeled: DataFrame, states: tuple[int, ...] = TRIP_STATES) -> Dat
     A run counts when at least two of its samples have a bit depth; its
     distance is between the first and last of those and its time between them.
     """
-    d = with_run_ids(with_spans(labeled)).where(F.col("state").isin(list(states)))
+    d = with_spans(labeled).where(F.col("state").isin(list(states)))
     has = F.when(F.col("bit_depth").isNotNull(), F.col("seq"))
     runs = d.groupBy(KEY, "state", "run_id").agg(
         F.count("bit_depth").alias("_n"),

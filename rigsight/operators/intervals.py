@@ -26,6 +26,7 @@ from rigsight.operators.series import (
     materialize,
     number_rows,
     previous,
+    runs_in_one_pass,
     with_carry,
 )
 
@@ -37,15 +38,15 @@ def _us(c: str | Column) -> Column:
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
 
 
-def _plus_one_us(c: str) -> Column:
-    return F.timestamp_add("MICROSECOND", F.lit(1), F.col(c))
-
-
 # ---------------------------------------------------------------------------
 # Sample labels to intervals
 # ---------------------------------------------------------------------------
 
 
+def _label_starts(cur: Column, prev: Column) -> Column:
+    return cur.isNotNull() & ~cur.eqNullSafe(prev)
+
+
 def label_runs(clean: DataFrame, col: str = "rig_state") -> DataFrame:
     """Runs of equal non-NULL labels per well, as intervals.
 
@@ -55,23 +56,12 @@ def label_runs(clean: DataFrame, col: str = "rig_state") -> DataFrame:
     Returns ``well_id, first_seq, last_seq, start_ts, end_ts, label``.
     ``clean`` needs ``well_id, seq, ts, chunk`` and the label column.
     """
-    d = with_carry(clean.select(KEY, "chunk", "seq", "ts", col), last_value=[col], next_first=["ts"])
-    prev = previous(col, F.col(f"_prev_{col}"))
-    new_run = F.col(col).isNotNull() & ~F.col(col).eqNullSafe(prev)
-    d = d.withColumns(
-        {
-            "_next_ts_row": F.coalesce(following("ts"), _plus_one_us("ts")),
-            "_nr": new_run.cast("long"),
-        }
-    ).drop(f"_prev_{col}", "_next_ts")
-    d = with_carry(d, counts=["_nr"])
-    upto = in_chunk().rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_run", F.col("_before__nr") + F.sum("_nr").over(upto))
-    runs = d.where(F.col(col).isNotNull()).groupBy(KEY, "_run").agg(
+    d = runs_in_one_pass(clean.select(KEY, "chunk", "seq", "ts", col), col, _label_starts)
+    runs = d.where(F.col(col).isNotNull()).groupBy(KEY, "run_id").agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.min("ts").alias("start_ts"),
-        F.max("_next_ts_row").alias("end_ts"),
+        F.max("next_ts").alias("end_ts"),
         F.first(col).alias("label"),
     )
     return runs.select(

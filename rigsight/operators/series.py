@@ -267,3 +267,46 @@ def rechunk_by_seq(df: DataFrame, halo: int, rows: int | None = None, key: str =
         "chunk", F.col("chunk") + F.lit(1)
     ).withColumn("_copy", F.lit(True))
     return base.unionByName(tail)
+
+
+def runs_in_one_pass(df: DataFrame, col: str, starts, key: str = KEY) -> DataFrame:
+    """Add ``next_ts``, ``new_run`` and ``run_id`` (0-based per well) with one per-chunk summary.
+
+    ``starts(current, previous)`` says whether a row opens a new run given its
+    value and the previous row's value (NULL before the first row).  Within a
+    chunk the previous value is a ``lag``; for a chunk's first row it is the
+    last value of the previous chunk, taken from a summary that also counts
+    each chunk's run starts, so run numbers need no second pass.
+    ``next_ts`` is the next row's ``ts``, or 1 microsecond after the last.
+    """
+    w = in_chunk(key)
+    d = df.withColumns(
+        {
+            "_first_row": F.lag("seq").over(w).isNull(),
+            "_nr_in": starts(F.col(col), F.lag(col).over(w)).cast("long"),
+            "_next_in": F.lead("ts").over(w),
+        }
+    )
+    summary = d.groupBy(key, "chunk").agg(
+        F.min_by(col, "seq").alias("_first"),
+        F.max_by(col, "seq").alias("_last"),
+        F.min("ts").alias("_ts0"),
+        F.sum(F.when(~F.col("_first_row"), F.col("_nr_in")).otherwise(F.lit(0))).alias("_nri"),
+    )
+    cw = Window.partitionBy(key).orderBy("chunk")
+    summary = summary.withColumns({"_prev_last": F.lag("_last").over(cw), "_next_ts0": F.lead("_ts0").over(cw)})
+    summary = summary.withColumn("_fs", starts(F.col("_first"), F.col("_prev_last")).cast("long"))
+    earlier = cw.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_before", F.coalesce(F.sum(F.col("_nri") + F.col("_fs")).over(earlier), F.lit(0)))
+    d = d.join(broadcast_checked(summary.select(key, "chunk", "_fs", "_before", "_next_ts0")), [key, "chunk"])
+    d = d.withColumn("new_run", F.when(F.col("_first_row"), F.col("_fs") == 1).otherwise(F.col("_nr_in") == 1))
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumns(
+        {
+            "run_id": F.col("_before") + F.sum(F.col("new_run").cast("long")).over(upto) - F.lit(1),
+            "next_ts": F.coalesce(
+                F.col("_next_in"), F.col("_next_ts0"), F.timestamp_add("MICROSECOND", F.lit(1), F.col("ts"))
+            ),
+        }
+    )
+    return d.drop("_first_row", "_nr_in", "_next_in", "_fs", "_before", "_next_ts0")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rigsight.operators.series import ROWS_PER_CHUNK_CONF
-from rigsight.plans import labeling, profiles
+from rigsight.plans import intervals, labeling, profiles
 from tests.compare import assert_same
 
 
@@ -24,8 +24,13 @@ def tiny_chunks(spark):
         (labeling.state_time_budget, labeling.STATE_TIME_BUDGET_SQL),
         (labeling.connection_time_stats, labeling.CONNECTION_TIME_STATS_SQL),
         (labeling.trip_speed, labeling.TRIP_SPEED_SQL),
+        (labeling.daily_activity_hours, labeling.DAILY_ACTIVITY_HOURS_SQL),
+        (intervals.manual_label_intervals, intervals.MANUAL_LABEL_INTERVALS_SQL),
+        (intervals.resize_intervals, intervals.RESIZE_INTERVALS_SQL),
+        (intervals.insert_intervals, intervals.INSERT_INTERVALS_SQL),
+        (intervals.delete_intervals, intervals.DELETE_INTERVALS_SQL),
     ],
-    ids=["clean", "labels", "budget", "connections", "trips"],
+    ids=["clean", "labels", "budget", "connections", "trips", "daily", "manual", "resize", "insert", "delete"],
 )
 def test_small_chunks_give_the_same_rows(spark, odd, tiny_chunks, job, sql):
     assert_same(job(spark, odd), odd, sql)
