@@ -32,15 +32,18 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    The value of ``spark.checkpoint.dir`` is used as it is.  Only when the
-    session names none (a laptop or a test) is a fresh local folder made once
-    per session and used as the RDD checkpoint folder.
+    The value of ``spark.checkpoint.dir`` is used as it is.  Only a local
+    session (a laptop or a test) that names none gets a fresh local folder,
+    made once per session; a cluster session without the setting is refused,
+    since a machine-local folder would not survive the loss of an executor.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a shared folder for intermediate tables")
     key = id(spark.sparkContext)
     if key not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="rigsight-ckpt-")
