@@ -200,6 +200,6 @@ def sample_excerpts(clean: DataFrame, k: int = 100, length: int = 30, seed: int
     ex = ex.withColumn("_start", F.pmod(h, F.col("_n") - F.lit(length - 1)))
     ex = ex.select(KEY, "excerpt", "_start", F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("offset"))
     ex = ex.withColumn("seq", F.col("_start") + F.col("offset"))
-    return ex.join(clean.select(KEY, "seq", "sample_id"), [KEY, "seq"]).select(
+    return clean.select(KEY, "seq", "sample_id").join(broadcast_checked(ex), [KEY, "seq"]).select(
         KEY, F.col("excerpt").cast("int"), F.col("offset").cast("int"), "sample_id"
     )
