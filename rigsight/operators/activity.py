@@ -15,6 +15,7 @@ from rigsight.operators.series import KEY, broadcast_checked, runs_in_one_pass
 
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_MINUTE = 60_000_000.0
+MICROS_PER_DAY = 86_400_000_000
 CONNECTION_STATE = 118
 TRIP_STATES = (111, 112)
 DRILLING_STATES = (119, 120)
@@ -115,16 +116,21 @@ def rop_by_depth(labeled: DataFrame, bin_ft: float = 100.0) -> DataFrame:
 
 
 def daily_activity_hours(labeled: DataFrame, states: DataFrame) -> DataFrame:
-    """Hours per well, UTC day and state, splitting each sample's span at midnights."""
+    """Hours per well, UTC day and state, splitting each sample's span at UTC midnights.
+
+    Days are counted on the epoch microsecond axis, so the result does not
+    depend on the session time zone.
+    """
     d = with_spans(labeled)
-    d0 = F.to_date("ts")
-    d1 = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("next_ts")))
-    days = F.when(d0 == d1, F.array(d0)).otherwise(F.sequence(d0, d1))
-    d = d.select(KEY, "state", "ts", "next_ts", F.explode(days).alias("day"))
-    start = F.greatest(F.col("ts"), F.col("day").cast("timestamp"))
-    end = F.least(F.col("next_ts"), F.date_add("day", 1).cast("timestamp"))
-    d = d.withColumn("_us", F.unix_micros(end) - F.unix_micros(start))
-    agg = d.groupBy(KEY, "day", "state").agg((F.sum("_us") / F.lit(MICROS_PER_HOUR)).alias("hours"))
+    day_us = F.lit(MICROS_PER_DAY)
+    us0, us1 = F.unix_micros("ts"), F.unix_micros("next_ts")
+    days = F.sequence(F.floor(us0 / day_us), F.floor((us1 - 1) / day_us))
+    d = d.select(KEY, "state", us0.alias("_us0"), us1.alias("_us1"), F.explode(days).alias("_day"))
+    start = F.greatest(F.col("_us0"), F.col("_day") * day_us)
+    end = F.least(F.col("_us1"), (F.col("_day") + 1) * day_us)
+    d = d.withColumn("_us", end - start)
+    agg = d.groupBy(KEY, "_day", "state").agg((F.sum("_us") / F.lit(MICROS_PER_HOUR)).alias("hours"))
+    agg = agg.withColumn("day", F.date_from_unix_date(F.col("_day").cast("int")))
     names = broadcast_checked(states.select(F.col("code").alias("state"), "name"))
     return agg.where(F.col("hours") > 0).join(names, "state", "left").select(KEY, "day", "state", "name", "hours")
 

@@ -66,7 +66,7 @@ FROM v WHERE len(f) = len(h) AND ts IS NOT NULL"""
 
 
 
-MERGE_CUTOFF = "2026-04-01 00:00:00"
+MERGE_CUTOFF = "2026-04-01T00:00:00Z"
 MERGED_COLUMNS = ("sample_id", "well_id", "seq", "ts", "hook_load", "flow_in", "block_pos", "rig_state")
 
 

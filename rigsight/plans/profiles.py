@@ -11,8 +11,8 @@ from rigsight.operators.cleaning import CLEAN_COLUMNS, dedupe_report, state_code
 from rigsight.operators.series import latest_per_timestamp, null_sentinels
 from rigsight.plans.common import CLEAN_SAMPLES_CTE, clean, table
 
-SLICE_START = "2026-03-01 00:00:00"
-SLICE_END = "2026-03-08 00:00:00"
+SLICE_START = "2026-03-01T00:00:00Z"
+SLICE_END = "2026-03-08T00:00:00Z"
 TRAINING_COLUMNS = ("block_pos", "hook_load", "flow_in", "spp", "rpm", "rop", "bit_depth", "rig_state")
 
 

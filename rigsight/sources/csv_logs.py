@@ -28,7 +28,7 @@ CHANNEL_HEADERS = (
 # Time columns: one ISO 8601 column, or a date and a time column joined.
 ISO_TIME_HEADER = "TIME"
 DATE_HEADER, CLOCK_HEADER = "YYYY/MM/DD", "HH:MM:SS"
-DATE_CLOCK_FORMAT = "yyyy/MM/dd HH:mm:ss"
+DATE_CLOCK_FORMAT = "yyyy/MM/dd HH:mm:ssX"
 
 SAMPLE_COLUMNS = ("file_name", "line_no", "well_id", "ts", *(c for c, _ in CHANNEL_HEADERS))
 
@@ -78,7 +78,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     clock_part = _field(fields, _position(h, (CLOCK_HEADER,)))
     ts = F.coalesce(
         iso.try_cast("timestamp"),
-        F.try_to_timestamp(F.concat_ws(" ", date_part, clock_part), F.lit(DATE_CLOCK_FORMAT)),
+        F.try_to_timestamp(F.concat(F.concat_ws(" ", date_part, clock_part), F.lit("Z")), F.lit(DATE_CLOCK_FORMAT)),
     )
     typed = {c: _number(_field(fields, _position(h, names))) for c, names in CHANNEL_HEADERS}
     d = body.withColumns({"_n": F.size(fields), "ts": ts, **typed})
