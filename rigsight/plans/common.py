@@ -88,13 +88,17 @@ LABELED_CTE = CLEAN_SAMPLES_CTE + """, filled AS (
 )"""
 
 
-def block_weights(spark: SparkSession, root: str) -> DataFrame:
-    """``(well_id, block_weight)``: the supplied value, else the hook-load histogram estimate."""
+def block_weights(spark: SparkSession, root: str, samples: DataFrame | None = None) -> DataFrame:
+    """``(well_id, block_weight)``: the supplied value, else the hook-load histogram estimate.
+
+    ``samples`` is the clean sample table when the caller already has it.
+    """
     from pyspark.sql import functions as F
 
     from rigsight.operators.profiles import block_weight_histogram
 
-    inferred = block_weight_histogram(clean(spark, root)).select("well_id", F.col("block_weight").alias("_i"))
+    samples = clean(spark, root) if samples is None else samples
+    inferred = block_weight_histogram(samples).select("well_id", F.col("block_weight").alias("_i"))
     supplied = table(spark, root, "wells").select("well_id", F.col("block_weight").alias("_s"))
     return inferred.join(supplied, "well_id", "full").select(
         "well_id", F.coalesce("_s", "_i").alias("block_weight")
