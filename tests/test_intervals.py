@@ -52,3 +52,32 @@ def test_reviewed_intervals_never_overlap_inserts(spark, odd):
         & (F.col("k.start_ts") < F.col("i.end_ts")),
     )
     assert overlap.count() == 0
+
+
+def test_review_equals_the_sql_steps_in_order(spark, odd):
+    import os
+
+    import duckdb
+
+    from tests.compare import normalized
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("rig_samples", "rig_states", "annotation_edits"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(odd, t + '.parquet')}')")
+    con.execute(f"CREATE TABLE original AS SELECT * FROM read_parquet('{os.path.join(odd, 'annotations.parquet')}')")
+    con.execute("CREATE VIEW annotations AS SELECT * FROM original")
+    con.execute("CREATE TABLE resized AS " + intervals.RESIZE_INTERVALS_SQL)
+    con.execute("CREATE OR REPLACE VIEW annotations AS SELECT * FROM resized")
+    con.execute("CREATE TABLE kept AS " + intervals.DELETE_INTERVALS_SQL)
+    con.execute("CREATE OR REPLACE VIEW annotations AS SELECT * FROM kept")
+    con.execute("CREATE TABLE added AS " + intervals.INSERT_INTERVALS_SQL)
+    con.execute(
+        "CREATE OR REPLACE VIEW annotations AS SELECT * FROM kept UNION ALL "
+        "SELECT -edit_no AS interval_no, well_id, start_ts, end_ts, label FROM added"
+    )
+    want = con.execute(
+        "SELECT * FROM (" + intervals.APPLY_INTERVALS_SQL + ") WHERE well_id IN (SELECT well_id FROM original)"
+    ).fetchall()
+    got = [tuple(r) for r in intervals.apply_annotation_review(spark, odd).collect()]
+    assert normalized(got) == normalized(want)
