@@ -139,3 +139,19 @@ def test_union_keeps_every_row(spark, odd):
     got = jobs.union_series(spark, odd)
     assert got.count() == n_log + n_live
     assert {r["source"] for r in got.select("source").distinct().collect()} == {"log", "live"}
+
+
+def test_outgoing_topics_carry_state_and_filled_signals(spark, odd):
+    labelled = jobs.live_rig_state(spark, odd).where(~F.col("late"))
+    topics = live.state_topics(labelled)
+    status = topics.where(F.col("topic") == "rigstatus").select(
+        "msg_offset", F.from_json("value", "state int, description string").alias("v")
+    ).select("msg_offset", "v.state", "v.description")
+    joined = status.join(labelled.select("msg_offset", F.col("state").alias("s"), "name"), "msg_offset")
+    assert joined.count() == labelled.count()
+    assert joined.where(~F.col("state").eqNullSafe(F.col("s")) | ~F.col("description").eqNullSafe(F.col("name"))).count() == 0
+    data = topics.where(F.col("topic") == "filteredrigdata").select(
+        "msg_offset", F.from_json("value", "data struct<rop double, hook_load double>").alias("v")
+    ).join(labelled.select("msg_offset", "rop", "hook_load"), "msg_offset")
+    assert data.where(~F.col("v.data.rop").eqNullSafe(F.col("rop")) | ~F.col("v.data.hook_load").eqNullSafe(F.col("hook_load"))).count() == 0
+    assert topics.where(F.col("topic") == "jointrigdata").count() == labelled.count()
