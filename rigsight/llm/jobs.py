@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rigsight.llm.leaks import find_leaks
 from rigsight.llm.quality import fit_quality, quality_rules
+from rigsight.llm.simhash import near_duplicates
 from rigsight.sources.tables import read_table
 
 
@@ -12,3 +14,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of every document and whether it is good enough to train on."""
     docs = read_table(spark, root, "documents")
     return quality_rules(docs, fit_quality(docs, read_table(spark, root, "labels")))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which benchmark items occur in which documents, so that neither is trained on."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates(read_table(spark, root, "documents"))
