@@ -1,19 +1,55 @@
-"""Corpus jobs: each takes ``(spark, root)``, a folder of Parquet tables, and returns a DataFrame."""
+"""Corpus jobs: each takes ``(spark, root)``, a folder of Parquet tables, and returns a DataFrame.
+
+Tokenizer files are read from ``folder``, or from the folder that the
+environment variable ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rigsight.llm.bpe import encode_texts
 from rigsight.llm.leaks import find_leaks
+from rigsight.llm.licences import scan_licences
 from rigsight.llm.quality import fit_quality, quality_rules
+from rigsight.llm.secrets import find_secrets, span_list
 from rigsight.llm.simhash import near_duplicates
+from rigsight.llm.token_counts import count_tokens
 from rigsight.sources.tables import read_table
 
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
-def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics of every document and whether it is good enough to train on."""
-    docs = read_table(spark, root, "documents")
-    return quality_rules(docs, fit_quality(docs, read_table(spark, root, "labels")))
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def licence_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which licences every document names or quotes, and how much of a known notice it holds."""
+    found = scan_licences(read_table(spark, root, "documents"))
+    base = F.array_distinct("places.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.first_word").alias("first_word"),
+        F.array_max("places.first_word").alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.col("spans.label"))), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.share"), F.lit(0.0))).alias("score"),
+        "spans",
+    )
+
+
+def document_token_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How many tokens every document costs, and which are too long for the model's context."""
+    return count_tokens(read_table(spark, root, "documents"), tokenizer_file(PIECE_MODEL, folder))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -24,3 +60,34 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates(read_table(spark, root, "documents"))
+
+
+def encoded_document_digests(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to, to compare encoders."""
+    encoded = encode_texts(read_table(spark, root, "documents"), tokenizer_file(BYTE_VOCABULARY, folder), decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document and whether it is good enough to train on."""
+    docs = read_table(spark, root, "documents")
+    return quality_rules(docs, fit_quality(docs, read_table(spark, root, "labels")))
+
+
+def secret_report(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    found = find_secrets(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(span_list("secrets", "assign", "access", "hex"), 256).alias("base_sha256"),
+        span_list("secrets", "assign", "access", "hex", "literal").alias("spans"),
+    )

@@ -19,15 +19,18 @@ texts are all reported.  Repeated documents each get their own rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from rigsight.llm.words import LOWER, NOT_ALNUM, Words, map_texts, mix, powers, split_words, text_bytes
+from rigsight.llm.words import LOWER, NOT_ALNUM, Words, map_column, map_texts, mix, powers, split_words, text_bytes
 
 EDIT_SHARE = 0.2
 WALKS = 16
@@ -72,7 +75,7 @@ def _embed(words: np.ndarray, start: np.ndarray, end: np.ndarray, steps: np.ndar
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
-    """A short code for every two consecutive words."""
+    """A short code for every two consecutive words; one word has none."""
     return (mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
 
 
@@ -179,42 +182,60 @@ def _matches(words: Words, index: ItemIndex, edit_share: float) -> list[tuple[in
     return [(text, number, *map(int, match)) for (text, number), match in best.items()]
 
 
+def _item_blocks(benchmark: DataFrame, item_col: str, item_text_col: str, edit_share: float, walks: int, block_bytes: int) -> Iterator[Broadcast]:
+    """The benchmark's index in blocks of about ``block_bytes`` of text, each sent to all executors."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = math.ceil(size / block_bytes) or 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(index_items([r.item for r in rows], [r.text for r in rows], edit_share, walks))
+
+
+def _search(texts: pa.Array, index: ItemIndex, edit_share: float) -> list[tuple[int, int, int, int, int]]:
+    words = _words(texts)
+    return _matches(words, index, edit_share) if len(words.hash) else []
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", edit_share: float = EDIT_SHARE, walks: int = WALKS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every (document, benchmark item) pair where the item occurs in the document.
 
     Returns the two ids, ``distance`` in words, ``item_words``, and the closest
     stretch of the document as ``first_word`` and ``end_word`` (from 0, end
-    exclusive).  The benchmark is sent to the tasks in blocks of about
-    ``block_bytes`` of text; every block meets all documents.
+    exclusive).  A large benchmark is searched for in blocks; every block meets
+    all documents.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    kinds = [x.schema[c].dataType.simpleString() for x, c in ((texts, "id"), (items, "item"))]
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = math.ceil(size / block_bytes) or 1
-    schema = f"id {kinds[0]}, item {kinds[1]}, distance long, item_words long, first_word long, end_word long"
-    item_type = pa.from_numpy_dtype(np.int64) if kinds[1] == "bigint" else None
+    kinds = texts.schema["id"].dataType, benchmark.schema[item_col].dataType
+    schema = f"id {kinds[0].simpleString()}, item {kinds[1].simpleString()}, distance long, item_words long, first_word long, end_word long"
 
-    def search(shared):
+    def search(shared: Broadcast):
         def run(part: pa.RecordBatch) -> pa.RecordBatch | None:
-            index = shared.value
-            words = _words(part["text"])
-            rows = _matches(words, index, edit_share) if len(words.hash) > 1 else []
+            rows = _search(part["text"], shared.value, edit_share)
             if not rows:
                 return None
-            text, item, distance, first, end = zip(*rows, strict=True)
-            return pa.record_batch({
-                "id": part["id"].take(pa.array(text)), "item": pa.array([index.ids[i] for i in item], item_type), "distance": pa.array(distance, pa.int64()),
-                "item_words": pa.array([len(index.words[i]) for i in item], pa.int64()), "first_word": pa.array(first, pa.int64()), "end_word": pa.array(end, pa.int64()),
-            })
+            text, item, distance, first, end = (pa.array(column, pa.int64()) for column in zip(*rows, strict=True))
+            ids, sizes = (pa.array(x, t) for x, t in ((shared.value.ids, to_arrow_type(kinds[1])), ([len(w) for w in shared.value.words], pa.int64())))
+            return pa.record_batch({"id": part["id"].take(text), "item": ids.take(item), "distance": distance, "item_words": sizes.take(item), "first_word": first, "end_word": end})
 
         return run
 
-    out = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(index_items([r.item for r in rows], [r.text for r in rows], edit_share, walks))
-        found = map_texts(texts, "text", search(shared), schema)
-        out = found if out is None else out.unionByName(found)
-    return out.withColumnsRenamed({"id": id_col, "item": item_col})
+    blocks = _item_blocks(benchmark, item_col, item_text_col, edit_share, walks, block_bytes)
+    found = reduce(DataFrame.unionByName, [map_texts(texts, "text", search(block), schema) for block in blocks])
+    return found.withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", edit_share: float = EDIT_SHARE, walks: int = WALKS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item occurs."""
+
+    def clean(shared: Broadcast):
+        def run(texts: pa.Array) -> pa.Array:
+            leaky = np.zeros(len(texts), bool)
+            leaky[[row[0] for row in _search(texts, shared.value, edit_share)]] = True
+            return pa.array(~leaky)
+
+        return run
+
+    for block in _item_blocks(benchmark, item_col, item_text_col, edit_share, walks, block_bytes):
+        docs = docs.where(map_column(F.col(text_col), clean(block), "boolean"))
+    return docs

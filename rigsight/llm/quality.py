@@ -13,16 +13,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigsight.llm import boosting
-from rigsight.llm.words import NEWLINE, SPACE, map_texts, mix, per_text, split_words, text_bytes, windows
+from rigsight.llm.words import NEWLINE, SPACE, map_column, map_texts, mix, per_text, split_words, text_bytes, windows
 
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 LABELLED_ROWS = 20_000
+LEAST_SCORE = 0.5
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: What the trees see, and whether more of it may only lower (-1) the score.
@@ -84,7 +85,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     return boosting.fit(rows[list(FEATURES)].to_numpy(float), rows["label"].to_numpy(float), list(FEATURES.values()))
 
 
-def quality_rules(docs: DataFrame, trees: boosting.Trees, id_col: str = "doc_id", text_col: str = "text", least_score: float = 0.5) -> DataFrame:
+def verdicts(counts: np.ndarray, ratios: np.ndarray, trees: boosting.Trees, least_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: whether the fixed limits reject it, whether it is kept, and its score."""
+    failed = (counts[:, 0] < FEWEST_WORDS) | (100 * counts[:, 4] > MOST_REPEATED_PERCENT * counts[:, 0])
+    score = trees.score(ratios)
+    return failed, ~failed & (score >= least_score), score
+
+
+def quality_rules(docs: DataFrame, trees: boosting.Trees, id_col: str = "doc_id", text_col: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
     """Judge every document.
 
     Returns per row of ``docs``: the id, the counts of ``STATISTICS``,
@@ -94,11 +102,15 @@ def quality_rules(docs: DataFrame, trees: boosting.Trees, id_col: str = "doc_id"
     """
 
     def judge(part: pa.RecordBatch) -> pa.RecordBatch:
-        counts, x = statistics(part["text"])
-        failed = (counts[:, 0] < FEWEST_WORDS) | (100 * counts[:, 4] > MOST_REPEATED_PERCENT * counts[:, 0])
-        score = trees.score(x)
-        return pa.record_batch({"id": part["id"]} | dict(zip(STATISTICS, counts.T, strict=True)) | {"base_failed": failed, "kept": ~failed & (score >= least_score), "score": score})
+        counts, ratios = statistics(part["text"])
+        failed, kept, score = verdicts(counts, ratios, trees, least_score)
+        return pa.record_batch({"id": part["id"]} | dict(zip(STATISTICS, counts.T, strict=True)) | {"base_failed": failed, "kept": kept, "score": score})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in STATISTICS) + ", base_failed boolean, kept boolean, score double"
     return map_texts(texts, "text", judge, schema).withColumnRenamed("id", id_col)
+
+
+def is_good(text: Column, trees: boosting.Trees, least_score: float = LEAST_SCORE) -> Column:
+    """Whether ``quality_rules`` keeps a text, as a condition for a filter."""
+    return map_column(text, lambda texts: pa.array(verdicts(*statistics(texts), trees, least_score)[1]), "boolean")

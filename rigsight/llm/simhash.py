@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from rigsight.llm.groups import connected, roots, whole_keys
 from rigsight.llm.words import LOWER, SPACE, cut_lineage, map_texts, split_words, text_bytes
+from rigsight.operators.series import materialize
 
 SHINGLE_WORDS = 3
 MOST_BITS = 2
@@ -172,3 +173,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return marked.join(named, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Rows that repeat an id are one document and stay or go together; rows
+    without an id stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle, most_bits)
+    others = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(id_col))
+    return docs.join(others, id_col, "left_anti").select(docs.columns)

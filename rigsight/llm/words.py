@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rigsight.session import checkpoint_dir
 
@@ -138,6 +139,17 @@ def map_texts(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], p
     return df.mapInArrow(run, schema)
 
 
+def map_column(text: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A new column from a text column, computed by ``function`` on bounded slices."""
+
+    @F.arrow_udf(kind)
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [function(part["text"]) for part in slices([pa.record_batch({"text": texts})], "text")]
+        return pa.concat_arrays(parts or [function(texts)])
+
+    return run(text)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the session's shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
