@@ -54,24 +54,26 @@ class SizeClass(NamedTuple):
 class ItemIndex(NamedTuple):
     ids: list
     words: list[np.ndarray]
+    pairs: list[frozenset[int]]
     known_pairs: np.ndarray
     classes: list[SizeClass]
 
 
 def _embed(words: np.ndarray, start: np.ndarray, end: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Table hashes (tables x windows) of the walks that begin at ``start``; past ``end`` a walk stands on nothing."""
-    out = np.ones((len(steps), len(start)), np.uint64)
+    tables = steps.reshape(-1, TABLES_PER_WALK, steps.shape[1])
+    out = np.ones((*tables.shape[:2], len(start)), np.uint64)
     factor = powers(2)[1]
-    for walk in range(0, len(steps), TABLES_PER_WALK):
-        tables = steps[walk : walk + TABLES_PER_WALK]
-        at = start.copy()
-        for step in range(int(tables.max()) + 1):
-            word = np.where(at < end, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-            for t in np.flatnonzero((tables == step).any(axis=1)):
-                out[walk + t] = (out[walk + t] ^ word) * factor
-            seed = np.uint64((walk + 1) * 1_000_003 + step // 32)
-            at += ((mix(word + seed) >> np.uint64(step % 32 + 16)) & np.uint64(1)).astype(np.int64)
-    return out
+    seeds = np.arange(1, len(tables) + 1, dtype=np.uint64)[:, None] * np.uint64(1_000_003)
+    at = np.repeat(start[None], len(tables), axis=0)
+    for step in range(int(tables.max()) + 1):
+        word = np.where(at < end, words[np.minimum(at, len(words) - 1)], np.uint64(0))
+        if step % 32 == 0:
+            seeds = seeds + np.uint64(1)
+        for walk, table in zip(*np.nonzero((tables == step).any(axis=2)), strict=True):
+            out[walk, table] = (out[walk, table] ^ word[walk]) * factor
+        at += ((((word ^ seeds) * factor) >> np.uint64(step % 32 + 32)) & np.uint64(1)).astype(np.int64)
+    return out.reshape(len(steps), len(start))
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -110,12 +112,12 @@ def index_items(ids: Sequence, texts: Sequence[str | None], edit_share: float =
         hashes = _embed(joined, base + owner[:, 1], base + np.repeat(sizes, stride), steps)
         sort = [np.argsort(h) for h in hashes]
         classes.append(SizeClass(stride, seen, seen - 1 - 2 * edits, steps, [h[s] for h, s in zip(hashes, sort, strict=True)], [owner[s] for s in sort]))
-    return ItemIndex(list(ids), items, known, classes)
+    return ItemIndex(list(ids), items, [frozenset(_pairs(w).tolist()) for w in items], known, classes)
 
 
-def _candidates(words: Words, index: ItemIndex) -> np.ndarray:
+def _candidates(words: Words, pairs: np.ndarray, index: ItemIndex) -> np.ndarray:
     """Rows (text, item, word where the item would begin) worth an exact check."""
-    known = np.concatenate([[0], np.cumsum(index.known_pairs[_pairs(words.hash)]), [0]])
+    known = np.concatenate([[0], np.cumsum(index.known_pairs[pairs]), [0]])
     known[-1] = known[-2]
     text = words.text
     end = words.first[1:][text]
@@ -161,7 +163,8 @@ def closest(item: list[int], text: list[int]) -> tuple[int, int]:
 def _matches(words: Words, index: ItemIndex, edit_share: float) -> list[tuple[int, int, int, int, int]]:
     """The closest occurrence of each item in each text: text, item, distance, first word, end word."""
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for text, number, begin in _candidates(words, index).tolist():
+    pairs = _pairs(words.hash)
+    for text, number, begin in _candidates(words, pairs, index).tolist():
         item = index.words[number]
         edits = int(edit_share * len(item))
         low, high = words.first[text], words.first[text + 1]
@@ -173,6 +176,8 @@ def _matches(words: Words, index: ItemIndex, edit_share: float) -> list[tuple[in
             a = max(low, begin - edits)
             near = words.hash[a : min(high, begin + len(item) + 2 * edits)].tolist()
             wanted = item.tolist()
+            if sum(map(index.pairs[number].__contains__, pairs[a : a + len(near) - 1].tolist())) < len(item) - 1 - 2 * edits:
+                continue  # an edit breaks two of the item's word pairs at most
             distance, end = closest(wanted, near)
             if distance > edits:
                 continue
