@@ -7,17 +7,22 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsight.llm.bpe import encode_texts
+from rigsight.llm.html_text import extract_text
 from rigsight.llm.leaks import find_leaks
 from rigsight.llm.licences import scan_licences
 from rigsight.llm.quality import fit_quality, quality_rules
+from rigsight.llm.repeats import remove_repeats
 from rigsight.llm.secrets import find_secrets, span_list
 from rigsight.llm.simhash import near_duplicates
 from rigsight.llm.token_counts import count_tokens
+from rigsight.llm.warc import page_records, read_archives, write_archives
+from rigsight.session import checkpoint_dir
 from rigsight.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -30,6 +35,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is left without passages of 35 words and more that occur elsewhere."""
+    kept = remove_repeats(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def licence_report(spark: SparkSession, root: str) -> DataFrame:
     """Which licences every document names or quotes, and how much of a known notice it holds."""
     found = scan_licences(read_table(spark, root, "documents"))
@@ -91,3 +102,15 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(span_list("secrets", "assign", "access", "hex"), 256).alias("base_sha256"),
         span_list("secrets", "assign", "access", "hex", "literal").alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Store all web pages as WARC files in the shared folder and list the records read back."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}"
+    write_archives(read_table(spark, root, "pages"), path)
+    return page_records(read_archives(spark, path))

@@ -33,6 +33,7 @@ RECORDS_PER_FILE = 5000
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _CHUNK = 1 << 16
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _ID = "urn:x-page:"
 
@@ -114,15 +115,14 @@ def _unpack(data: memoryview, start: int) -> tuple[bytes, int]:
 
 def _read(data: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes, int]:
     """Headers and payload of the plain record at ``start``, and where it ends."""
-    raw = bytes(data[start : start + _CHUNK])
-    size = raw.find(b"\r\n\r\n")
-    if not _START.match(raw) or size < 0:
+    head = _HEADER.match(data, start)
+    if not head:
         raise Damaged("no record header")
-    headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in raw[:size].decode("utf-8", "replace").split("\r\n")[1:])}
+    headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head[1].decode("utf-8", "replace").split("\r\n"))}
     length = headers.get("content-length", "")
     if not length.isdecimal():
         raise Damaged("no content length")
-    begin = start + size + 4
+    begin = head.end()
     end = begin + int(length)
     if bytes(data[end : end + 4]) != b"\r\n\r\n":
         raise Damaged("record does not end where it says")

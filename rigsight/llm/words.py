@@ -97,16 +97,32 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return Words(start, end, hashes, np.searchsorted(start, offsets))
 
 
+def stretch_hashes(hashes: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """A hash of the ``size`` words from each ``start`` on, whatever stands around them."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(len(hashes))[: len(hashes)], dtype=np.uint64)])
+    back = powers(len(hashes), np.uint64(pow(int(_BASE), -1, 2**64)))  # moves the first word's factor back to 1
+    return mix((total[start + size] - total[start]) * back[start])
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Start index and hash of every run of ``size`` consecutive words of one text."""
-    n = len(words.hash) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    last = np.repeat(words.first[1:], words.counts)
-    start = np.flatnonzero(np.arange(n) + size <= last[:n])
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hash * powers(n + size - 1), dtype=np.uint64)])
-    back = powers(n, np.uint64(pow(int(_BASE), -1, 2**64)))  # moves the first word's factor back to 1
-    return start, mix((total[start + size] - total[start]) * back[start])
+    n = max(len(words.hash) - size + 1, 0)
+    start = np.flatnonzero(np.arange(n) + size <= np.repeat(words.first[1:], words.counts)[:n])
+    return start, stretch_hashes(words.hash, start, size)
+
+
+def join_words(data: np.ndarray, words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text's kept words with one space between them."""
+    text = words.text[kept]
+    last = np.concatenate([text[1:] != text[:-1], np.ones(min(len(text), 1), bool)])
+    length = words.end[kept] - words.start[kept] + ~last
+    at = np.cumsum(length) - length
+    source = np.repeat(words.start[kept] - at, length) + np.arange(int(length.sum()))
+    out = data[np.minimum(source, len(data) - 1)] if len(source) else np.zeros(0, np.uint8)
+    out[(at + length - 1)[~last]] = 0x20
+    size = np.bincount(text, length, minlength=len(words.first) - 1).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(out))
 
 
 def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
