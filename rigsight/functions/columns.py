@@ -29,6 +29,15 @@ def clean_value(c: Column | str, sentinel: float = SENTINEL) -> Column:
     return F.when(F.isnan(c) | (c == F.lit(sentinel)), F.lit(None).cast("double")).otherwise(c)
 
 
+# A full ISO 8601 date and time; Spark's own cast also takes single years and clock times.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}([.]\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+
+
+def iso_timestamp(text: Column) -> Column:
+    """The timestamp of a full ISO 8601 text, else NULL."""
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, or 0.0 when den is 0 or NULL."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

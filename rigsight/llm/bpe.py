@@ -10,8 +10,9 @@ A vocabulary of 50,000 merges leaves billions of arcs.  Compiling therefore
 keeps what each merge cut and laid; whether an arc is left is worked out when it
 is first read, and kept in the transition table from then on.
 
-Encoding walks each pre-split word from left to right and notes, for every
-prefix, the one token that can end it.  Decoding emits the arcs' labels.
+Encoding follows the arcs through each pre-split word, longest label first, and
+steps back where none fits.  Only one path leads to any place in a word, so no
+place is left twice.  Decoding emits the arcs' labels.
 """
 
 from __future__ import annotations
@@ -83,23 +84,29 @@ class Automaton:
         tokens, arcs = self.tokens, self.arcs
         if word in tokens:
             return (tokens[word],)
-        last: list[tuple[int, int]] = [(-1, 0)]  # for each prefix: its last token and where that begins
-        for end in range(1, len(word) + 1):
-            for begin in range(max(0, end - self.longest), end):
+        path: list[int] = []
+        ends = [0]
+        dead = set()  # places from which no path leads to the end of the word
+        while ends[-1] < len(word):
+            begin = ends[-1]
+            for end in range(min(len(word), begin + self.longest), begin, -1):
                 token = tokens.get(word[begin:end])
-                if token is None:
+                if token is None or end in dead:
                     continue
-                arc = last[begin][0], token
-                if begin and arc not in arcs:
-                    arcs[arc] = self._left(*arc, self.merges)
-                if not begin or arcs[arc]:
-                    last.append((token, begin))
-                    break
-        path, at = [], len(word)
-        while at:
-            token, at = last[at]
-            path.append(token)
-        return tuple(path[::-1])
+                if path:
+                    arc = path[-1], token
+                    if arc not in arcs:
+                        arcs[arc] = self._left(*arc, self.merges)
+                    if not arcs[arc]:
+                        continue
+                path.append(token)
+                ends.append(end)
+                break
+            else:
+                dead.add(begin)
+                path.pop()
+                ends.pop()
+        return tuple(path)
 
 
 class _Encoded(dict):

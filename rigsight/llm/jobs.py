@@ -22,7 +22,7 @@ from rigsight.llm.secrets import find_secrets, span_list
 from rigsight.llm.simhash import near_duplicates
 from rigsight.llm.token_counts import count_tokens
 from rigsight.llm.warc import page_records, read_archives, write_archives
-from rigsight.session import checkpoint_dir
+from rigsight.session import checkpoint_dir, delete_at_exit
 from rigsight.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -112,5 +112,6 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Store all web pages as WARC files in the shared folder and list the records read back."""
     path = f"{checkpoint_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}"
+    delete_at_exit(spark, path)
     write_archives(read_table(spark, root, "pages"), path)
     return page_records(read_archives(spark, path))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.operators.quantiles import exact_quantiles
-from rigsight.operators.series import KEY, broadcast_checked, runs_in_one_pass
+from rigsight.operators.series import KEY, runs_in_one_pass
 
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_MINUTE = 60_000_000.0
@@ -43,7 +43,7 @@ def state_time_budget(labeled: DataFrame, states: DataFrame) -> DataFrame:
         F.sum(F.col("new_run").cast("long")).alias("runs"),
         (F.sum("span_us") / F.lit(MICROS_PER_HOUR)).alias("hours"),
     )
-    names = broadcast_checked(states.select(F.col("code").alias("state"), "name"))
+    names = states.select(F.col("code").alias("state"), "name")
     return agg.join(names, "state", "left").select(KEY, "state", "name", "samples", "runs", "hours")
 
 
@@ -131,7 +131,7 @@ def daily_activity_hours(labeled: DataFrame, states: DataFrame) -> DataFrame:
     d = d.withColumn("_us", end - start)
     agg = d.groupBy(KEY, "_day", "state").agg((F.sum("_us") / F.lit(MICROS_PER_HOUR)).alias("hours"))
     agg = agg.withColumn("day", F.date_from_unix_date(F.col("_day").cast("int")))
-    names = broadcast_checked(states.select(F.col("code").alias("state"), "name"))
+    names = states.select(F.col("code").alias("state"), "name")
     return agg.where(F.col("hours") > 0).join(names, "state", "left").select(KEY, "day", "state", "name", "hours")
 
 

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from rigsight.functions.columns import CHANNELS
 from rigsight.operators.series import (
     KEY,
-    assign_chunks,
-    chunk_stats,
-    latest_per_timestamp,
     add_chunk_offsets,
+    add_chunks,
+    latest_per_timestamp,
     null_sentinels,
     number_in_chunks,
     sequence_series,
-    small_rows,
 )
 
 CLEAN_COLUMNS = ("sample_id", "well_id", "seq", "ts", *CHANNELS, "rig_state")
@@ -25,7 +23,7 @@ CLEAN_COLUMNS = ("sample_id", "well_id", "seq", "ts", *CHANNELS, "rig_state")
 
 def state_codes(states: DataFrame) -> list[int]:
     """Codes of the state catalog, in code order."""
-    return sorted(int(r["code"]) for r in small_rows(states.select("code").distinct()))
+    return sorted(int(r["code"]) for r in states.select("code").distinct().collect())
 
 
 def valid_label(col: str, codes: Sequence[int]) -> F.Column:
@@ -45,17 +43,19 @@ def clean_samples(raw: DataFrame, codes: Sequence[int], rows_per_chunk: int | No
 def clean_in_chunks(raw: DataFrame, codes: Sequence[int], rows_per_chunk: int | None = None) -> DataFrame:
     """Deduplicated, cleaned samples with ``chunk`` and ``_local`` (position within the chunk).
 
-    One shuffle of the samples: chunks are assigned from per-well statistics
-    (a broadcast join), rows are hash-partitioned once by (well, chunk), and
-    the dedupe aggregate and the numbering window reuse that partitioning.
+    One shuffle of the samples: rows are hash-partitioned once by (well, chunk),
+    and the dedupe aggregate and the numbering window reuse that partitioning.
     :func:`rigsight.operators.series.add_chunk_offsets` then turns ``_local``
     into ``seq``, best after the result is written out.
     """
-    stats = chunk_stats(raw.select(KEY, "ts"), KEY, "ts", rows_per_chunk)
-    chunked = assign_chunks(raw, stats).repartition(KEY, "chunk")
-    best = latest_per_timestamp(chunked, extra_keys=("chunk",))
-    best = null_sentinels(best).withColumn("rig_state", valid_label("rig_state", codes))
-    return number_in_chunks(best, KEY, ("ts",))
+    chunked = add_chunks(raw, rows=rows_per_chunk).repartition(KEY, "chunk")
+    return number_in_chunks(keep_latest(chunked, codes, extra_keys=("chunk",)), KEY, ("ts",))
+
+
+def keep_latest(raw: DataFrame, codes: Sequence[int], extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated, cleaned samples without an order, whatever channels ``raw`` has."""
+    best = null_sentinels(latest_per_timestamp(raw, extra_keys=extra_keys))
+    return best.withColumn("rig_state", valid_label("rig_state", codes)) if "rig_state" in best.columns else best
 
 
 def _clean_chunked(raw: DataFrame, codes: Sequence[int], rows_per_chunk: int | None = None) -> DataFrame:

@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from rigsight.operators.series import (
     KEY,
-    broadcast_checked,
-    chunk_stats,
-    assign_chunks,
+    add_chunks,
     following,
     in_chunk,
     materialize,
@@ -47,7 +45,7 @@ def _label_starts(cur: Column, prev: Column) -> Column:
     return cur.isNotNull() & ~cur.eqNullSafe(prev)
 
 
-def label_runs(clean: DataFrame, col: str = "rig_state") -> DataFrame:
+def label_runs(clean: DataFrame, col: str = "rig_state", kind: str = "int") -> DataFrame:
     """Runs of equal non-NULL labels per well, as intervals.
 
     A NULL label ends the run before it and starts none.  A run starts at its
@@ -65,7 +63,7 @@ def label_runs(clean: DataFrame, col: str = "rig_state") -> DataFrame:
         F.first(col).alias("label"),
     )
     return runs.select(
-        KEY, "first_seq", "last_seq", "start_ts", "end_ts", F.col("label").cast("int").alias("label")
+        KEY, "first_seq", "last_seq", "start_ts", "end_ts", F.col("label").cast(kind).alias("label")
     )
 
 
@@ -83,8 +81,7 @@ def review_scope(annotations: DataFrame) -> DataFrame:
 
 def _ordered(df: DataFrame, order: tuple[str, ...], rows: int | None = None) -> DataFrame:
     """Chunk by the first order column (a timestamp) and number rows in ``order`` as ``seq``."""
-    stats = chunk_stats(df, KEY, order[0], rows)
-    return number_rows(assign_chunks(df, stats, KEY, order[0]), KEY, order)
+    return number_rows(add_chunks(df, KEY, order[0], rows), KEY, order)
 
 
 def resize_intervals(annotations: DataFrame, edits: DataFrame) -> DataFrame:
@@ -108,7 +105,7 @@ def resize_intervals(annotations: DataFrame, edits: DataFrame) -> DataFrame:
             F.max_by("at_ts", F.when(F.col("edge") == "end", F.col("edit_no"))).alias("_to_end"),
         )
     )
-    d = ann.join(moves, "interval_no", "left").join(broadcast_checked(review_scope(ann)), KEY)
+    d = ann.join(moves, "interval_no", "left").join(review_scope(ann), KEY)
     d = _ordered(d, ("start_ts", "interval_no"))
     d = with_carry(d, next_first=["start_ts"])
     limit_end = F.coalesce(following("start_ts"), F.col("scope_hi"))
@@ -159,8 +156,8 @@ def delete_intervals(annotations: DataFrame, edits: DataFrame) -> DataFrame:
     return ann.join(removed, "interval_no", "left_anti")
 
 
-def insert_intervals(annotations: DataFrame, edits: DataFrame) -> DataFrame:
-    """Intervals added by ``insert`` edits.
+def insert_intervals(annotations: DataFrame, edits: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+    """Intervals added by ``insert`` edits, within ``scope`` (by default that of ``annotations``).
 
     An insert is rejected when an interval of its well has
     ``start_ts <= at_ts <= end_ts``.  An accepted one runs from ``at_ts`` to the
@@ -187,7 +184,7 @@ def insert_intervals(annotations: DataFrame, edits: DataFrame) -> DataFrame:
     ).where(F.col("kind") == 1).drop("kind")
     accepted = pts.where(F.col("_covered").isNull() | (F.col("_covered") < F.col("at_ts")))
     accepted = accepted.join(ins.select("edit_no", "label"), "edit_no")
-    accepted = accepted.join(broadcast_checked(review_scope(ann)), KEY)
+    accepted = accepted.join(review_scope(ann) if scope is None else scope, KEY)
     accepted = _ordered(accepted, ("at_ts", "edit_no"))
     accepted = with_carry(accepted, next_first=["at_ts"])
     end = F.least(F.col("_next_start"), following("at_ts"), F.col("scope_hi"))
@@ -201,18 +198,18 @@ def insert_intervals(annotations: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def apply_intervals(clean: DataFrame, annotations: DataFrame, label_col: str = "rig_state",
-                    bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                    bucket_us: int = DEFAULT_BUCKET_US, scope: DataFrame | None = None) -> DataFrame:
     """Labels of samples after writing intervals back.
 
-    Inside a well's scope a sample takes the label of the interval with
+    ``scope`` is what was reviewed, by default from the first to the last of
+    ``annotations``.  Inside a well's scope a sample takes the label of the interval with
     ``start_ts <= ts < end_ts`` (the largest ``interval_no`` if several, NULL if
     none); outside the scope, or in a well without intervals, it keeps
     ``label_col``.  Returns ``clean``'s key columns with ``label``.
 
     The intervals overlapping each (well, time bucket) travel as one array,
-    joined to the samples on that key (broadcast after a size check), and
-    each sample picks its interval with array functions, so the samples are
-    not shuffled.
+    joined to the samples on that key, and each sample picks its interval with
+    array functions.
     """
     ann = annotations.select(*ANNOTATION_COLUMNS).where(F.col("end_ts") > F.col("start_ts"))
     b = F.lit(int(bucket_us))
@@ -227,13 +224,12 @@ def apply_intervals(clean: DataFrame, annotations: DataFrame, label_col: str = "
     s = clean.select("sample_id", KEY, "seq", "ts", F.col(label_col).alias("_own")).withColumn(
         "_bucket", F.floor(_us("ts") / b)
     )
-    d = s.join(broadcast_checked(per_bucket), [KEY, "_bucket"], "left")
+    d = s.join(per_bucket, [KEY, "_bucket"], "left")
     ts = F.col("ts")
     hits = F.filter("_ivs", lambda i: (i["s"] <= ts) & (ts < i["e"]))
     best = F.array_max(F.transform(hits, lambda i: F.struct(i["no"].alias("no"), i["l"].alias("l"))))
     d = d.withColumn("_lab", best["l"])
-    scope = broadcast_checked(review_scope(annotations))
-    d = d.join(scope, KEY, "left")
+    d = d.join(review_scope(annotations) if scope is None else scope, KEY, "left")
     inside = (F.col("ts") >= F.col("scope_lo")) & (F.col("ts") <= F.col("scope_hi"))
     label = F.when(inside, F.col("_lab")).otherwise(F.col("_own"))
     return d.select("sample_id", KEY, "seq", label.cast("int").alias("label"))
@@ -243,12 +239,13 @@ def review_annotations(annotations: DataFrame, edits: DataFrame) -> DataFrame:
     """Intervals after a set of reviewer edits: resizes, then deletes, then inserts.
 
     Inserts are placed against the resized and pruned intervals, so they never
-    overlap them.  An inserted interval gets ``interval_no = -edit_no``, which
+    overlap them, but may fill all that was reviewed, whatever edits left of it.
+    An inserted interval gets ``interval_no = -edit_no``, which
     keeps it apart from the numbers of existing intervals.
     """
     resized = materialize(resize_intervals(annotations, edits))
     kept = materialize(delete_intervals(resized, edits))
-    added = insert_intervals(kept, edits).select(
+    added = insert_intervals(kept, edits, review_scope(annotations)).select(
         (-F.col("edit_no")).alias("interval_no"), KEY, "start_ts", "end_ts", "label"
     )
     return kept.select(*ANNOTATION_COLUMNS).unionByName(added)

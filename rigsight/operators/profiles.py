@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigsight.functions.columns import CHANNELS, md5_prefix_int
-from rigsight.operators.series import KEY, broadcast_checked
+from rigsight.operators.series import KEY, materialize
 
 MICROS_PER_SECOND = 1_000_000.0
 
@@ -105,7 +105,7 @@ def hook_load_bins(clean: DataFrame, bins: int = 100, valid_max: float = 1000.0)
     evenly with the maximum in the last; a constant well uses [v - 0.5, v + 0.5].
     """
     x = F.when((F.col("hook_load") < 0) | (F.col("hook_load") > F.lit(valid_max)), F.lit(0.0)).otherwise(F.col("hook_load"))
-    vals = clean.where(F.col("hook_load").isNotNull()).select(KEY, x.alias("x"))
+    vals = clean.where(F.col("hook_load").isNotNull()).groupBy(KEY, x.alias("x")).agg(F.count(F.lit(1)).alias("_n"))
     rng = vals.groupBy(KEY).agg(F.min("x").alias("_mn"), F.max("x").alias("_mx"))
     same = F.col("_mn") == F.col("_mx")
     rng = rng.select(
@@ -113,10 +113,9 @@ def hook_load_bins(clean: DataFrame, bins: int = 100, valid_max: float = 1000.0)
         F.when(same, F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(same, F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     )
-    d = vals.join(broadcast_checked(rng), KEY)
     b = F.least(F.floor((F.col("x") - F.col("_lo")) * (F.lit(float(bins)) / (F.col("_hi") - F.col("_lo")))), F.lit(bins - 1))
-    d = d.withColumn("bin", b.cast("int"))
-    counts = d.groupBy(KEY, "bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("n"))
+    d = vals.join(rng, KEY).withColumn("bin", b.cast("int"))
+    counts = d.groupBy(KEY, "bin", "_lo", "_hi").agg(F.sum("_n").alias("n"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     return counts.select(KEY, "bin", (F.col("_lo") + F.col("bin") * width).alias("lo"), width.alias("width"), "n")
 
@@ -167,7 +166,7 @@ def rop_histogram(clean: DataFrame, width: float = 10.0, min_rop: float = 0.5) -
 def split_by_time(clean: DataFrame, hours: float = 6.0) -> DataFrame:
     """Add ``segment``: half-open time segments counted from each well's first sample."""
     first = clean.groupBy(KEY).agg(F.min("ts").alias("_t0"))
-    d = clean.join(broadcast_checked(first), KEY)
+    d = clean.join(materialize(first), KEY)
     span = F.lit(int(hours * 3_600_000_000))
     return d.withColumn("segment", F.floor((F.unix_micros("ts") - F.unix_micros("_t0")) / span).cast("long")).drop("_t0")
 
@@ -200,6 +199,6 @@ def sample_excerpts(clean: DataFrame, k: int = 100, length: int = 30, seed: int
     ex = ex.withColumn("_start", F.pmod(h, F.col("_n") - F.lit(length - 1)))
     ex = ex.select(KEY, "excerpt", "_start", F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("offset"))
     ex = ex.withColumn("seq", F.col("_start") + F.col("offset"))
-    return clean.select(KEY, "seq", "sample_id").join(broadcast_checked(ex), [KEY, "seq"]).select(
+    return clean.select(KEY, "seq", "sample_id").join(materialize(ex), [KEY, "seq"]).select(
         KEY, F.col("excerpt").cast("int"), F.col("offset").cast("int"), "sample_id"
     )

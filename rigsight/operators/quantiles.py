@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigsight.operators.series import broadcast_checked
+from rigsight.operators.series import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -34,7 +34,7 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: Sequenc
     meta = vals.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", probes, 10_000).alias("_cuts")
     )
-    meta = broadcast_checked(meta)
+    meta = materialize(meta)
     binned = vals.join(meta.select(*group, "_cuts"), group).withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
     ).drop("_cuts")

@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from rigsight.operators.series import (
     KEY,
-    broadcast_checked,
     filled,
     previous,
-    small_rows,
     with_carry,
 )
 
@@ -52,8 +50,8 @@ class RuleSet:
 
 def load_rule_set(rules: DataFrame, states: DataFrame, thresholds: Mapping[str, float] | None = None) -> RuleSet:
     """Read a rule table and the goal states (``rule_goal``) of a state catalog."""
-    rule_rows = small_rows(rules.select("rule_id", "premises", "conclusions").orderBy("rule_id"))
-    goal_rows = small_rows(states.where(F.col("rule_goal")).select("code").orderBy("code"))
+    rule_rows = rules.select("rule_id", "premises", "conclusions").orderBy("rule_id").collect()
+    goal_rows = states.where(F.col("rule_goal")).select("code").orderBy("code").collect()
     return RuleSet(
         rules=tuple((tuple(r["premises"]), tuple(r["conclusions"])) for r in rule_rows),
         goals=tuple(int(r["code"]) for r in goal_rows),
@@ -164,7 +162,7 @@ def label_samples(clean: DataFrame, block_weights: DataFrame, rule_set: RuleSet,
     six facts when ``keep_facts``).
     """
     table = decision_lookup(clean.sparkSession, rule_set)
-    bw = broadcast_checked(block_weights.select(KEY, F.col("block_weight").alias("_bw")))
+    bw = block_weights.select(KEY, F.col("block_weight").alias("_bw"))
     d = clean.join(bw, KEY, "left")
     d = d.withColumn("block_weight", F.coalesce(F.col("_bw"), F.lit(default_block_weight)))
     d = with_carry(d, last_non_null=FILLED_CHANNELS)

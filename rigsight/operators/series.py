@@ -2,9 +2,9 @@
 
 A well can hold a large share of all samples, so nothing here partitions a
 window by ``well_id`` alone.  Each well is cut into contiguous *chunks* of
-about ``rows_per_chunk`` samples (equal-width time buckets sized from the
-well's own count and span).  Work that needs history beyond a chunk is done
-as a two-level scan:
+about ``rows_per_chunk`` samples, from running counts per time bucket, so
+outages and stray timestamps do not make large chunks.  Work that needs history
+beyond a chunk is done as a two-level scan:
 
 1. a per-chunk summary (one row per chunk, partial aggregation),
 2. a window over those summaries per well (a few rows per chunk),
@@ -14,6 +14,10 @@ as a two-level scan:
 Row-exact windows (rolling statistics, sequences) use :func:`rechunk_by_seq`,
 which cuts on ``seq`` and copies the few rows a window needs from the
 previous chunk.
+
+Summaries of large tables are stored before they are joined back: Spark then
+knows their size in bytes, broadcasts small ones by its own threshold, and reads
+them instead of computing them again.
 """
 
 from __future__ import annotations
@@ -21,18 +25,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.functions.columns import CHANNELS, clean_value
-from rigsight.session import checkpoint_dir
+from rigsight.session import checkpoint_dir, delete_at_exit
 
 KEY = "well_id"
 DEFAULT_ROWS_PER_CHUNK = 250_000
 ROWS_PER_CHUNK_CONF = "rigsight.rowsPerChunk"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-BROADCAST_ROWS_CONF = "rigsight.maxBroadcastRows"
 
 
 def rows_per_chunk(df: DataFrame, value: int | None = None) -> int:
@@ -42,43 +43,21 @@ def rows_per_chunk(df: DataFrame, value: int | None = None) -> int:
     return max(1, int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK))))
 
 
-def broadcast_checked(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only if its row count is within the limit.
-
-    The table is persisted, counted, and then hinted for broadcast; beyond the
-    limit it is returned unhinted and joins fall back to a shuffle join (with
-    AQE's skew handling).
-    """
-    limit = max_rows or int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
-    Cuts the lineage so that several scans over the same intermediate (a
-    summary branch and the main branch of a two-level scan) do not each
-    recompute it, and the written copy survives the loss of an executor.
+    Cuts the lineage so that several scans over the same intermediate do not
+    each recompute it, and the written copy survives the loss of an executor.
     The folder is ``spark.checkpoint.dir`` as set for the cluster; each call
-    writes to a new subfolder.
+    writes to a new subfolder, which is deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/rigsight-{uuid.uuid4().hex}"
+    delete_at_exit(spark, path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def small_rows(df: DataFrame, max_rows: int = 100_000) -> list:
-    """Collect a catalog-sized table, refusing one that is not catalog-sized."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows in a catalog table")
-    return rows
-
-
 # ---------------------------------------------------------------------------
 # Cleaning and numbering
 # ---------------------------------------------------------------------------
@@ -106,22 +85,20 @@ def null_sentinels(df: DataFrame, channels: Iterable[str] = CHANNELS) -> DataFra
     return df.withColumns({c: clean_value(c) for c in present})
 
 
-def chunk_stats(df: DataFrame, key: str = KEY, order: str = "ts", rows: int | None = None) -> DataFrame:
-    """Per well: first microsecond and the chunk width that gives ~``rows`` per chunk."""
-    target = rows_per_chunk(df, rows)
-    t = F.unix_micros(F.col(order))
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi")
-    )
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.ceil(F.col("_n") / F.lit(target))
-    return stats.select(key, "_lo", width.alias("_width"))
-
+def add_chunks(df: DataFrame, key: str = KEY, order: str = "ts", rows: int | None = None) -> DataFrame:
+    """Add ``chunk``: contiguous slices of each well with about ``rows`` rows.
 
-def assign_chunks(df: DataFrame, stats: DataFrame, key: str = KEY, order: str = "ts") -> DataFrame:
-    """Add ``chunk``: contiguous time buckets within each well."""
-    d = df.join(broadcast_checked(stats), key)
-    chunk = F.floor((F.unix_micros(F.col(order)) - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
-    return d.withColumn("chunk", chunk).drop("_lo", "_width")
+    Rows are counted per well and time bucket, and a bucket belongs to the chunk
+    in which its well's running count stands.  A bucket spans a tenth of the
+    wanted rows in seconds, so samples at most a second apart fill chunks evenly.
+    """
+    target = rows_per_chunk(df, rows)
+    bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(max(1, target // 10) * 1_000_000)).alias("_bucket")
+    counts = df.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    chunk = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(target)).cast("long")
+    cuts = materialize(counts.select(key, "_bucket", chunk.alias("chunk")))
+    return df.withColumn("_bucket", bucket).join(cuts, [key, "_bucket"]).drop("_bucket")
 
 
 def number_in_chunks(df: DataFrame, key: str = KEY, order: Sequence[str] = ("ts",)) -> DataFrame:
@@ -139,7 +116,7 @@ def add_chunk_offsets(df: DataFrame, key: str = KEY) -> DataFrame:
     counts = df.groupBy(key, "chunk").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select(key, "chunk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_base"))
-    out = df.join(broadcast_checked(base), [key, "chunk"])
+    out = df.join(materialize(base), [key, "chunk"])
     return out.withColumn("seq", (F.col("_base") + F.col("_local")).cast("long")).drop("_base", "_local")
 
 
@@ -150,17 +127,15 @@ def number_rows(df: DataFrame, key: str = KEY, order: Sequence[str] = ("ts",)) -
     base = counts.select(key, "chunk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_base"))
     w = Window.partitionBy(key, "chunk").orderBy(*order)
     return (
-        df.join(broadcast_checked(base), [key, "chunk"])
+        df.join(materialize(base), [key, "chunk"])
         .withColumn("seq", (F.col("_base") + F.row_number().over(w) - F.lit(1)).cast("long"))
         .drop("_base")
     )
 
 
-def sequence_series(df: DataFrame, key: str = KEY, order: str = "ts", rows: int | None = None,
-                    stats_from: DataFrame | None = None) -> DataFrame:
+def sequence_series(df: DataFrame, key: str = KEY, order: str = "ts", rows: int | None = None) -> DataFrame:
     """Add ``chunk`` and ``seq`` to a table with one row per (well, ``order``)."""
-    stats = chunk_stats(stats_from if stats_from is not None else df, key, order, rows)
-    return number_rows(assign_chunks(df, stats, key, order), key, (order,))
+    return number_rows(add_chunks(df, key, order, rows), key, (order,))
 
 
 # ---------------------------------------------------------------------------
@@ -298,7 +273,7 @@ def runs_in_one_pass(df: DataFrame, col: str, starts, key: str = KEY) -> DataFra
     summary = summary.withColumn("_fs", starts(F.col("_first"), F.col("_prev_last")).cast("long"))
     earlier = cw.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_before", F.coalesce(F.sum(F.col("_nri") + F.col("_fs")).over(earlier), F.lit(0)))
-    d = d.join(broadcast_checked(summary.select(key, "chunk", "_fs", "_before", "_next_ts0")), [key, "chunk"])
+    d = d.join(materialize(summary.select(key, "chunk", "_fs", "_before", "_next_ts0")), [key, "chunk"])
     d = d.withColumn("new_run", F.when(F.col("_first_row"), F.col("_fs") == 1).otherwise(F.col("_nr_in") == 1))
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumns(

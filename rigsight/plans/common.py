@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rigsight.operators.cleaning import CLEAN_COLUMNS, clean_in_chunks, state_codes
+from rigsight.operators.cleaning import CLEAN_COLUMNS, clean_in_chunks, keep_latest, state_codes
 from rigsight.operators.series import add_chunk_offsets, materialize
-from rigsight.operators.rules import label_samples, load_rule_set, rig_block_weights
+from rigsight.operators.rules import FILLED_CHANNELS, label_samples, load_rule_set, rig_block_weights
 from rigsight.sources.tables import read_table
 
 
@@ -14,23 +16,42 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean, numbered samples of every well (with ``chunk``).
+_IDS = ("sample_id", "well_id", "ts")
+
+
+def _samples(spark: SparkSession, root: str, columns: Sequence[str] | None) -> tuple[DataFrame, list[int]]:
+    """Raw samples with the wanted columns only, and the valid label codes."""
+    wanted = [c for c in CLEAN_COLUMNS if c not in (*_IDS, "seq") and (columns is None or c in columns)]
+    raw = table(spark, root, "rig_samples").select(*_IDS, "ingested_at", *wanted)
+    return raw, state_codes(table(spark, root, "rig_states")) if "rig_state" in wanted else []
+
+
+def latest(spark: SparkSession, root: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Clean samples with the named columns in no order, for reports that need none; nothing is written."""
+    return keep_latest(*_samples(spark, root, columns)).drop("ingested_at")
+
+
+def clean(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean, numbered samples of every well (with ``chunk``) and the named columns, all by default.
 
     The deduplicated samples are written once with their position inside
     their chunk; sequence numbers are then added map-side from per-chunk
     offsets computed over the written table.
     """
-    codes = state_codes(table(spark, root, "rig_states"))
-    local = materialize(clean_in_chunks(table(spark, root, "rig_samples"), codes))
-    return add_chunk_offsets(local).select(*CLEAN_COLUMNS, "chunk")
+    raw, codes = _samples(spark, root, columns)
+    numbered = add_chunk_offsets(materialize(clean_in_chunks(raw, codes).drop("ingested_at")))
+    return numbered.select(*[c for c in CLEAN_COLUMNS if c in numbered.columns], "chunk")
 
 
-def labeled(spark: SparkSession, root: str, keep_facts: bool = False) -> DataFrame:
-    """Clean samples with the rule state, using supplied block weights or 45 klb."""
+def labeled(spark: SparkSession, root: str, columns: Sequence[str] | None = (), keep_facts: bool = False) -> DataFrame:
+    """Clean samples with the rule state, using supplied block weights or 45 klb.
+
+    Holds the channels that the rules use and the named ``columns``; None gives all.
+    """
     rule_set = load_rule_set(table(spark, root, "rig_rules"), table(spark, root, "rig_states"))
     weights = rig_block_weights(table(spark, root, "wells"))
-    return label_samples(clean(spark, root), weights, rule_set, keep_facts=keep_facts)
+    samples = clean(spark, root, None if columns is None else (*FILLED_CHANNELS, *columns))
+    return label_samples(samples, weights, rule_set, keep_facts=keep_facts)
 
 
 # Reference SQL (DuckDB) for the clean samples, used as the first CTEs of the
@@ -97,11 +118,11 @@ def block_weights(spark: SparkSession, root: str, samples: DataFrame | None = No
 
     from rigsight.operators.profiles import block_weight_histogram
 
-    samples = clean(spark, root) if samples is None else samples
+    samples = latest(spark, root, ["hook_load"]) if samples is None else samples
     inferred = block_weight_histogram(samples).select("well_id", F.col("block_weight").alias("_i"))
     supplied = table(spark, root, "wells").select("well_id", F.col("block_weight").alias("_s"))
-    return inferred.join(supplied, "well_id", "full").select(
-        "well_id", F.coalesce("_s", "_i").alias("block_weight")
+    return materialize(
+        inferred.join(supplied, "well_id", "full").select("well_id", F.coalesce("_s", "_i").alias("block_weight"))
     )
 
 

@@ -12,7 +12,7 @@ from rigsight.plans.common import CLEAN_SAMPLES_CTE, clean, table
 
 def manual_label_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Runs of equal manual labels per well as intervals, the table reviewers edit."""
-    return intervals.label_runs(clean(spark, root), "rig_state")
+    return intervals.label_runs(clean(spark, root, ["rig_state"]), "rig_state")
 
 
 def resize_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def insert_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Sample labels after writing the annotations back."""
-    return intervals.apply_intervals(clean(spark, root), table(spark, root, "annotations"))
+    return intervals.apply_intervals(clean(spark, root, ["rig_state"]), table(spark, root, "annotations"))
 
 
 def apply_annotation_review(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +44,8 @@ def apply_annotation_review(spark: SparkSession, root: str) -> DataFrame:
     """
     ann = table(spark, root, "annotations")
     reviewed = intervals.review_annotations(ann, table(spark, root, "annotation_edits"))
-    samples = clean(spark, root).join(ann.select("well_id").distinct(), "well_id", "left_semi")
-    return intervals.apply_intervals(samples, reviewed)
+    samples = clean(spark, root, ["rig_state"]).join(ann.select("well_id").distinct(), "well_id", "left_semi")
+    return intervals.apply_intervals(samples, reviewed, scope=intervals.review_scope(ann))
 
 
 def write_reviewed_labels(spark: SparkSession, root: str, out: str) -> None:

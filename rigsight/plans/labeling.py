@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigsight.operators import activity
 from rigsight.operators.cleaning import write_partitioned
+from rigsight.operators.intervals import label_runs
+from rigsight.operators.rules import RuleSet, hold_last_state, load_rule_set, lookup_state, decision_lookup
 from rigsight.plans.common import LABELED_CTE, labeled, table
 
 
@@ -17,7 +19,7 @@ def rule_label_wells(spark: SparkSession, root: str) -> DataFrame:
 
 def write_labeled_table(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> None:
     """Write clean samples with their raw channels and the rule state, partitioned by well."""
-    write_partitioned(labeled(spark, root).drop("speed"), out, fmt)
+    write_partitioned(labeled(spark, root, None).drop("speed"), out, fmt)
 
 
 def state_time_budget(spark: SparkSession, root: str) -> DataFrame:
@@ -32,14 +34,14 @@ def connection_time_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_speed(spark: SparkSession, root: str) -> DataFrame:
     """Tripping speed per well and direction in feet per hour."""
-    return activity.trip_speed(labeled(spark, root)).select(
+    return activity.trip_speed(labeled(spark, root, ["bit_depth"])).select(
         "well_id", "state", "runs", "distance_ft", "hours", "ft_per_hour"
     )
 
 
 def rop_by_depth(spark: SparkSession, root: str) -> DataFrame:
     """Mean ROP and rotary share per well and 100 ft of hole depth."""
-    return activity.rop_by_depth(labeled(spark, root))
+    return activity.rop_by_depth(labeled(spark, root, ["hole_depth"]))
 
 
 def daily_activity_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -55,6 +57,55 @@ def rule_fact_combinations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+PUMPED_STATE = 121  # pumping while the string hangs still
+
+
+def still_string_rules(spark: SparkSession, root: str) -> RuleSet:
+    """A changed rule set: a string that hangs still is no longer in slips, but pumps or keeps its state."""
+    current = load_rule_set(table(spark, root, "rig_rules"), table(spark, root, "rig_states"))
+    rules = [r for r in current.rules if r[0] != (105,)]
+    return RuleSet((*rules, ((-101, 105, 106, 102), (PUMPED_STATE,))), (*current.goals, PUMPED_STATE), current.thresholds)
+
+
+def relabeled(spark: SparkSession, root: str, changed: RuleSet) -> DataFrame:
+    """Every sample with its state under the current and under changed rules.
+
+    ``held`` tells that the changed rules reach no goal, so the well's last new
+    state goes on.  The facts are those of the current thresholds.
+    """
+    now = labeled(spark, root, keep_facts=True).withColumnRenamed("state", "old_state")
+    new = now.withColumn("state", lookup_state(decision_lookup(spark, changed)))
+    return hold_last_state(new.withColumn("held", F.col("state").isNull())).withColumnRenamed("state", "new_state").select(
+        "sample_id", "well_id", "seq", "old_state", "new_state", "held"
+    )
+
+
+def rule_change_impact(spark: SparkSession, root: str, changed: RuleSet | None = None) -> DataFrame:
+    """How many samples of each well a changed rule set would move from which state to which."""
+    rows = relabeled(spark, root, changed or still_string_rules(spark, root))
+    return rows.groupBy("well_id", "old_state", "new_state").agg(
+        F.count(F.lit(1)).alias("samples"), F.count_if("held").alias("held")
+    )
+
+
+def label_review_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches without a manual label or with one that the rules contradict, longest first in each well."""
+    samples = labeled(spark, root, ["rig_state"])
+    # One number per (label, suggested) pair, so that a change of either starts a new stretch.
+    pair = F.coalesce("rig_state", F.lit(-1)).cast("long") * F.lit(1 << 32) + F.col("state")
+    samples = samples.withColumn("pair", F.when(~F.col("rig_state").eqNullSafe(F.col("state")), pair))
+    runs = label_runs(samples, "pair", "long")
+    label = F.floor(F.col("label") / F.lit(1 << 32)).cast("int")
+    length = F.unix_micros("end_ts") - F.unix_micros("start_ts")
+    first_longest = Window.partitionBy("well_id").orderBy(length.desc(), "first_seq")
+    return runs.select(
+        "well_id", "first_seq", "last_seq", "start_ts", "end_ts", F.when(label >= 0, label).alias("label"),
+        (F.col("label") - label.cast("long") * F.lit(1 << 32)).cast("int").alias("suggested"),
+        (F.col("last_seq") - F.col("first_seq") + 1).alias("samples"),
+        F.row_number().over(first_longest).cast("long").alias("priority"),
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above, as used by the tests.
 RULE_LABEL_WELLS_SQL = LABELED_CTE + """
 SELECT sample_id, well_id, seq, ts, state FROM labeled"""
@@ -109,3 +160,29 @@ GROUP BY well_id, day, state, s.name HAVING hours > 0"""
 RULE_FACT_COMBINATIONS_SQL = LABELED_CTE + """
 SELECT drilling, pumping, rotating, down, static, loaded, count(*) AS samples, max(state) AS state
 FROM labeled GROUP BY ALL"""
+
+
+RULE_CHANGE_IMPACT_SQL = LABELED_CTE + """, changed AS (
+  SELECT *, CASE WHEN loaded AND static AND NOT drilling THEN CASE WHEN pumping THEN 121 END ELSE state END AS reached
+  FROM labeled
+), held AS (
+  SELECT *, coalesce(last_value(reached IGNORE NULLS) OVER (PARTITION BY well_id ORDER BY seq), 118) AS new_state FROM changed
+)
+SELECT well_id, state AS old_state, new_state, count(*) AS samples, count(*) FILTER (WHERE reached IS NULL) AS held
+FROM held GROUP BY ALL"""
+
+LABEL_REVIEW_WORKLIST_SQL = LABELED_CTE + """, marked AS (
+  SELECT *, coalesce(lead(ts) OVER w, ts + INTERVAL 1 MICROSECOND) AS following, rig_state IS DISTINCT FROM state AS needs
+  FROM labeled WINDOW w AS (PARTITION BY well_id ORDER BY seq)
+), cut AS (
+  SELECT *, CASE WHEN needs AND NOT coalesce(lag(needs) OVER w AND lag(rig_state) OVER w IS NOT DISTINCT FROM rig_state
+                                             AND lag(state) OVER w = state, false) THEN 1 ELSE 0 END AS starts
+  FROM marked WINDOW w AS (PARTITION BY well_id ORDER BY seq)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY well_id ORDER BY seq) AS stretch FROM cut
+), stretches AS (
+  SELECT well_id, min(seq) AS first_seq, max(seq) AS last_seq, min(ts) AS start_ts, max(following) AS end_ts,
+         any_value(rig_state) AS label, any_value(state) AS suggested, count(*) AS samples
+  FROM numbered WHERE needs GROUP BY well_id, stretch
+)
+SELECT *, row_number() OVER (PARTITION BY well_id ORDER BY end_ts - start_ts DESC, first_seq) AS priority FROM stretches"""

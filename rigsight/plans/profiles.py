@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rigsight.functions.columns import CHANNELS
 from rigsight.operators import profiles
-from rigsight.operators.cleaning import CLEAN_COLUMNS, dedupe_report, state_codes, write_partitioned
-from rigsight.operators.series import latest_per_timestamp, null_sentinels
-from rigsight.plans.common import CLEAN_SAMPLES_CTE, clean, table
+from rigsight.operators.cleaning import CLEAN_COLUMNS, dedupe_report, keep_latest, state_codes, write_partitioned
+from rigsight.operators.series import latest_per_timestamp, materialize, sequence_series
+from rigsight.plans.common import CLEAN_SAMPLES_CTE, clean, latest, table
 
 SLICE_START = "2026-03-01T00:00:00Z"
 SLICE_END = "2026-03-08T00:00:00Z"
@@ -34,26 +34,32 @@ def sample_dedupe_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """Samples with every training channel and a valid label present."""
-    return profiles.drop_incomplete(clean(spark, root), TRAINING_COLUMNS).select(
+    return profiles.drop_incomplete(clean(spark, root, TRAINING_COLUMNS), TRAINING_COLUMNS).select(
         "sample_id", "well_id", "seq", "rig_state"
     )
 
 
 def slice_range(spark: SparkSession, root: str) -> DataFrame:
-    """Samples in the week starting 2026-03-01 UTC (end excluded)."""
-    return profiles.slice_range(clean(spark, root), SLICE_START, SLICE_END).select(
-        "sample_id", "well_id", "seq", "ts", "hook_load"
-    )
+    """Samples in the week starting 2026-03-01 UTC (end excluded).
+
+    Only the week is cleaned; of earlier samples, distinct times are counted.
+    """
+    raw = table(spark, root, "rig_samples").select("sample_id", "well_id", "ts", "ingested_at", "hook_load")
+    week = sequence_series(keep_latest(profiles.slice_range(raw, SLICE_START, SLICE_END), []))
+    earlier = raw.where(F.col("ts") < F.lit(SLICE_START).cast("timestamp")).select("well_id", "ts").distinct()
+    earlier = materialize(earlier.groupBy("well_id").agg(F.count("ts").alias("_before")))
+    seq = (F.col("seq") + F.coalesce("_before", F.lit(0))).alias("seq")
+    return week.join(earlier, "well_id", "left").select("sample_id", "well_id", seq, "ts", "hook_load")
 
 
 def missing_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per well and channel, flagged over 10 percent."""
-    return profiles.missing_report(clean(spark, root), CHANNELS)
+    return profiles.missing_report(latest(spark, root, CHANNELS), CHANNELS)
 
 
 def channel_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Minimum, maximum and span per well and channel."""
-    return profiles.channel_ranges(clean(spark, root), CHANNELS).select(
+    return profiles.channel_ranges(latest(spark, root, CHANNELS), CHANNELS).select(
         "well_id", "channel", "min", "max", "span"
     )
 
@@ -80,45 +86,45 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def hook_load_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Hook-load counts in 100 equal bins per well."""
-    return profiles.hook_load_bins(clean(spark, root)).select(
+    return profiles.hook_load_bins(latest(spark, root, ["hook_load"])).select(
         "well_id", F.col("bin").cast("int"), "lo", F.col("n").cast("long")
     )
 
 
 def block_weight_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Block weight inferred from the fullest low hook-load bin."""
-    return profiles.block_weight_histogram(clean(spark, root))
+    return profiles.block_weight_histogram(latest(spark, root, ["hook_load"]))
 
 
 def block_weight_mode(spark: SparkSession, root: str) -> DataFrame:
     """Block weight inferred as the most frequent positive hook load."""
-    return profiles.block_weight_mode(clean(spark, root))
+    return profiles.block_weight_mode(latest(spark, root, ["hook_load"]))
 
 
 def well_block_weights(spark: SparkSession, root: str) -> DataFrame:
     """Supplied block weight per well, else the histogram estimate."""
-    inferred = profiles.block_weight_histogram(clean(spark, root))
+    inferred = profiles.block_weight_histogram(latest(spark, root, ["hook_load"]))
     return profiles.well_block_weights(table(spark, root, "wells"), inferred)
 
 
 def rop_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Drilling ROP counts in 10 ft/h bins per well."""
-    return profiles.rop_histogram(clean(spark, root))
+    return profiles.rop_histogram(latest(spark, root, ["rop"]))
 
 
 def split_by_time(spark: SparkSession, root: str) -> DataFrame:
     """Six-hour page number of every sample, counted from its well's first sample."""
-    return profiles.split_by_time(clean(spark, root), 6.0).select("sample_id", "well_id", "segment")
+    return profiles.split_by_time(latest(spark, root), 6.0).select("sample_id", "well_id", "segment")
 
 
 def split_by_rows(spark: SparkSession, root: str) -> DataFrame:
     """Segments of 3,600 consecutive samples per well."""
-    return profiles.split_by_rows(clean(spark, root), 3600).select("sample_id", "well_id", "segment")
+    return profiles.split_by_rows(clean(spark, root, ()), 3600).select("sample_id", "well_id", "segment")
 
 
 def sample_excerpts(spark: SparkSession, root: str) -> DataFrame:
     """100 reproducible 30-sample excerpts per well."""
-    return profiles.sample_excerpts(clean(spark, root), 100, 30, 0)
+    return profiles.sample_excerpts(clean(spark, root, ()), 100, 30, 0)
 
 
 # Reference SQL (DuckDB) of the jobs above, as used by the tests.

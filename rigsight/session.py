@@ -49,3 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="rigsight-ckpt-")
         spark.sparkContext.setCheckpointDir(_LOCAL_FALLBACK[key])
     return _LOCAL_FALLBACK[key]
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this session is about to write deleted when the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)

@@ -27,6 +27,37 @@ def _well_id() -> F.Column:
     return F.when(name != "", name).cast("bigint")
 
 
+def read_surveys(spark: SparkSession, path: str) -> DataFrame:
+    """One row per survey station from CSV files with the header MD, INCLINATION, AZIMUTH in any order or case."""
+    lines = spark.read.text(path).select(_well_id().alias("well_id"), F.split("value", ",").alias("v"), F.col("_metadata.file_path").alias("file"))
+    fields = F.transform("v", lambda x: F.upper(F.trim(x)))
+    lines = lines.select("well_id", "file", fields.alias("v"))
+    heads = lines.where(F.array_contains("v", "MD")).select("file", F.col("v").alias("head")).distinct()
+    number = lambda name: F.try_element_at("v", F.nullif(F.array_position("head", name), F.lit(0)).cast("int")).try_cast("double")
+    return lines.join(heads, "file").where(~F.array_contains("v", "MD")).select(
+        "well_id", number("MD").alias("md"), number("INCLINATION").alias("inclination"), number("AZIMUTH").alias("azimuth")
+    ).where(F.col("md").isNotNull())
+
+
+def document_problems(spark: SparkSession, folder: str, wells: DataFrame) -> DataFrame:
+    """Documents that a well lacks, or that lack a required field: ``well_id, document, problem``."""
+    required = {
+        "surveys": (read_surveys, ("md", "inclination", "azimuth")),
+        "strings": (read_drillstrings, ("md_bottom", "outer_diameter", "inner_diameter", "nominal_weight")),
+        "holes": (read_hole_sections, ("bottom_md", "friction", "is_fixed")),
+        "fluids": (read_fluids, ("mw_in", "mw_out")),
+    }
+    out = None
+    for name, (read, fields) in required.items():
+        lacks = [F.when(F.count_if(F.col(f).isNull()) > 0, F.lit(f"missing field: {f}")) for f in fields]
+        found = read(spark, f"{folder}/{name}").groupBy("well_id").agg(F.array_compact(F.array(*lacks)).alias("problems"))
+        rows = wells.select("well_id").distinct().join(found, "well_id", "left").select(
+            "well_id", F.lit(name).alias("document"), F.explode(F.coalesce("problems", F.array(F.lit("missing document")))).alias("problem")
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def read_drillstrings(spark: SparkSession, path: str) -> DataFrame:
     """One row per component: the columns of the ``string_parts`` table."""
     docs = spark.read.schema(DRILLSTRING_SCHEMA).option("multiLine", "true").json(path)

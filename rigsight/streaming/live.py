@@ -1,7 +1,7 @@
 """Live rig state: label a feed of sensor messages per well as they arrive.
 
-The feed is read as a stream.  Records are deduplicated on ``msg_offset``
-within a watermark on ``published_at``, decoded, and grouped by well into a
+The feed is read as a stream.  Records are deduplicated on ``msg_offset``,
+decoded, and grouped by well into a
 stateful Pandas function.  Per well the state holds the last processed
 ``(ts, seq)``, the last filled value of each channel and the last state, so
 the output equals labelling the well's messages in one pass, however they
@@ -15,6 +15,7 @@ not a per-row loop.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rigsight.operators.messages import MESSAGE_CHANNELS, decoded_channels, extras, parse_records
+from rigsight.operators.messages import CHANNEL_KEYS, JSON_OPTIONS, MESSAGE_CHANNELS, SIGNAL_TOPIC, decoded_channels, json_members, parse_records
 from rigsight.operators.rules import DEFAULT_BLOCK_WEIGHT, DEFAULT_THRESHOLDS, FACTS, HOLD_STATE, RuleSet, decision_lookup
-from rigsight.operators.series import broadcast_checked
 from rigsight.session import checkpoint_dir
 
 SENTINEL = -999.25
+FILES_PER_BATCH = 16
+# Keeps state on disk, as every offset ever seen is part of it.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -40,6 +43,7 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("state", T.IntegerType()),
     ]
     + [T.StructField(c, T.DoubleType()) for c in MESSAGE_CHANNELS]
+    + [T.StructField("signals", T.StringType())]
 )
 
 STATE_SCHEMA = T.StructType(
@@ -49,6 +53,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("last_state", T.IntegerType()),
     ]
     + [T.StructField(f"f_{c}", T.DoubleType()) for c in MESSAGE_CHANNELS]
+    + [T.StructField("last_numbers", T.StringType())]
 )
 
 
@@ -62,12 +67,33 @@ def _micros(ts):
     return t.to_numpy(dtype="datetime64[us]").astype(np.int64)
 
 
+def filtered_signals(value: str, channels: Mapping[str, float], last: dict[str, str]) -> str:
+    """A record's JSON object with cleaned numbers, for downstream consumers.
+
+    The five channels take their filled values.  Under any other key NaN and
+    -999.25 give way to the last good number in ``last``, which is kept up to
+    date, else 0.  Everything else stays as sent.
+    """
+    out = {}
+    for key, text in (json_members(value) or {}).items():
+        if key in channels:
+            text = repr(float(channels[key]))
+        elif text == "NaN" or text[0] in "-0123456789":
+            if text == "NaN" or (text != "-Infinity" and float(text) == SENTINEL):
+                text = last.get(key, "0")
+            else:
+                last[key] = text
+        out[key] = text
+    out["Delta Time"] = "1.0"
+    return "{" + ", ".join(f"{json.dumps(k)}: {v}" for k, v in out.items()) + "}"
+
+
 def label_well_batch(pdf, prior: tuple | None, table: Sequence[int | None], thresholds: Mapping[str, float],
                      hold: int = HOLD_STATE):
     """Label one well's messages of one micro-batch.
 
     ``pdf`` has ``msg_offset, published_at, well_id, ts, seq, block_weight`` and
-    the raw channels.  Returns ``(output frame, new state tuple or None)``.
+    the raw channels, and ``value`` if the filtered signals are wanted.  Returns ``(output frame, new state tuple or None)``.
     """
     import numpy as np
     import pandas as pd
@@ -77,10 +103,11 @@ def label_well_batch(pdf, prior: tuple | None, table: Sequence[int | None], thre
     floor = np.iinfo(np.int64).min
     if prior is None:
         last_ts, last_seq, last_state = floor, floor, None
-        last_vals = {c: 0.0 for c in MESSAGE_CHANNELS}
+        last_vals, last_numbers = {c: 0.0 for c in MESSAGE_CHANNELS}, {}
     else:
         last_ts, last_seq, last_state = prior[0], prior[1], prior[2]
         last_vals = {c: prior[3 + i] for i, c in enumerate(MESSAGE_CHANNELS)}
+        last_numbers = json.loads(prior[-1])
 
     ts = np.concatenate([[last_ts], _micros(pdf["ts"])])
     seq = np.concatenate([[last_seq], pdf["seq"].to_numpy(dtype=np.int64)])
@@ -100,6 +127,10 @@ def label_well_batch(pdf, prior: tuple | None, table: Sequence[int | None], thre
     chans = raw.copy()
     chans.loc[ok, list(MESSAGE_CHANNELS)] = filled
 
+    signals = pd.Series([None] * n, dtype=object)
+    if "value" in pdf:
+        by_key = filled.rename(columns={c: k for k, c in CHANNEL_KEYS}).to_dict("records")
+        signals[ok] = [filtered_signals(v, row, last_numbers) for v, row in zip(pdf.loc[ok, "value"], by_key, strict=True)]
     state = pd.array([None] * n, dtype="Int32")
     if ok.any():
         bp = filled["block_pos"].to_numpy()
@@ -122,12 +153,13 @@ def label_well_batch(pdf, prior: tuple | None, table: Sequence[int | None], thre
         state[ok] = held.to_numpy()
         last = np.flatnonzero(ok)[-1]
         new = (int(ts[1 + last]), int(seq[1 + last]), int(held.iloc[-1]),
-               *[float(filled[c].iloc[-1]) for c in MESSAGE_CHANNELS])
+               *[float(filled[c].iloc[-1]) for c in MESSAGE_CHANNELS], json.dumps(last_numbers))
     else:
         new = prior
     out["state"] = state
     for c in MESSAGE_CHANNELS:
         out[c] = chans[c].to_numpy()
+    out["signals"] = signals
     return out, new
 
 
@@ -146,22 +178,28 @@ def _state_function(table: Sequence[int | None], thresholds: Mapping[str, float]
     return run
 
 
-def decode_stream(records: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Accepted signal records of a stream with raw channels, deduplicated within the watermark."""
-    d = records.withWatermark("published_at", dedupe_delay).dropDuplicatesWithinWatermark(["msg_offset"])
-    d = parse_records(d).where(F.col("reason").isNull())
-    return d.select("msg_offset", "published_at", "well_id", "ts", "seq", *decoded_channels(raw=True), extras())
+def once(records: DataFrame) -> DataFrame:
+    """Signal records of a stream, each offset once, however late or often it is delivered.
 
+    Offsets seen are kept in the state store for good: a watermark would bound
+    them, but also drop records published long before the newest one.
+    """
+    return records.where(F.col("topic") == SIGNAL_TOPIC).dropDuplicates(["msg_offset"])
 
-def rejected_stream(records: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+
+def decode_stream(records: DataFrame) -> DataFrame:
+    """Accepted signal records of a stream with raw channels."""
+    d = parse_records(once(records)).where(F.col("reason").isNull())
+    return d.select("msg_offset", "published_at", "well_id", "ts", "seq", *decoded_channels(raw=True), "value")
+
+
+def rejected_stream(records: DataFrame) -> DataFrame:
     """Rejected signal records of a stream with their reason."""
-    d = records.withWatermark("published_at", dedupe_delay).dropDuplicatesWithinWatermark(["msg_offset"])
-    d = parse_records(d).where(F.col("reason").isNotNull())
+    d = parse_records(once(records)).where(F.col("reason").isNotNull())
     return d.select("msg_offset", "topic", "value", "published_at", "reason")
 
 
-def stream_rig_state(records: DataFrame, block_weights: DataFrame, rule_set: RuleSet, states: DataFrame,
-                     dedupe_delay: str = "1 day") -> DataFrame:
+def stream_rig_state(records: DataFrame, block_weights: DataFrame, rule_set: RuleSet, states: DataFrame) -> DataFrame:
     """Label a stream of broker records per well; one output row per accepted record.
 
     ``block_weights`` is a static ``(well_id, block_weight)`` table (missing
@@ -169,9 +207,9 @@ def stream_rig_state(records: DataFrame, block_weights: DataFrame, rule_set: Rul
     """
     spark = records.sparkSession
     table = decision_lookup(spark, rule_set)
-    decoded = decode_stream(records, dedupe_delay)
-    bw = broadcast_checked(block_weights.select("well_id", "block_weight"))
-    d = decoded.join(bw, "well_id", "left").drop("extras")
+    decoded = decode_stream(records)
+    bw = block_weights.select("well_id", "block_weight")
+    d = decoded.join(bw, "well_id", "left")
     labelled = d.groupBy("well_id").applyInPandasWithState(
         _state_function(table, dict(rule_set.thresholds)),
         OUTPUT_SCHEMA,
@@ -179,49 +217,71 @@ def stream_rig_state(records: DataFrame, block_weights: DataFrame, rule_set: Rul
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    names = broadcast_checked(states.select(F.col("code").alias("state"), "name"))
+    names = states.select(F.col("code").alias("state"), "name")
     return labelled.join(names, "state", "left").select(
-        "msg_offset", "well_id", "ts", "seq", "late", "state", "name", *MESSAGE_CHANNELS
+        "msg_offset", "well_id", "ts", "seq", "late", "state", "name", *MESSAGE_CHANNELS, "signals"
     )
 
 
 def state_topics(labelled: DataFrame) -> DataFrame:
-    """The three outgoing topics per labelled record: ``topic, key, value``.
+    """The three outgoing messages per labelled record: ``msg_offset, well_id, topic, key, value``.
 
-    ``rigstatus`` carries the code and name, ``filteredrigdata`` the filled
-    signals and ``jointrigdata`` the name with the filled signals.
+    ``rigstatus`` carries the code and name, ``filteredrigdata`` the filtered
+    signals and ``jointrigdata`` the name with the signals.  Late records give none.
     """
-    signals = F.struct(*[F.col(c) for c in MESSAGE_CHANNELS])
-    ids = [F.col("well_id"), F.col("ts"), F.col("seq")]
-    msgs = F.array(
-        F.struct(F.lit("rigstatus").alias("topic"), F.to_json(F.struct(*ids, F.col("state"), F.col("name").alias("description")), {"ignoreNullFields": "false"}).alias("value")),
-        F.struct(F.lit("filteredrigdata").alias("topic"), F.to_json(F.struct(*ids, signals.alias("data")), {"ignoreNullFields": "false"}).alias("value")),
-        F.struct(F.lit("jointrigdata").alias("topic"), F.to_json(F.struct(*ids, F.col("name").alias("state"), signals.alias("data")), {"ignoreNullFields": "false"}).alias("value")),
+    def message(topic: str, key: str, *members: str | F.Column) -> F.Column:
+        return F.struct(F.lit(topic).alias("topic"), F.lit(key).alias("key"), F.concat(F.lit("{"), *members, F.lit("}")).alias("value"))
+
+    name = F.coalesce(F.regexp_extract(F.to_json(F.struct("name"), JSON_OPTIONS), r"^\{\"name\":(.*)\}$", 1), F.lit("null"))
+    messages = F.array(
+        message("rigstatus", "state", F.lit('"state": '), F.col("state").cast("string"), F.lit(', "description": '), name),
+        message("filteredrigdata", "data", F.lit('"data": '), F.col("signals")),
+        message("jointrigdata", "joint", F.lit('"state": '), name, F.lit(', "data": '), F.col("signals")),
     )
-    return labelled.where(~F.col("late")).select(
-        "msg_offset", F.col("well_id").cast("string").alias("key"), F.explode(msgs).alias("_m")
-    ).select("msg_offset", "_m.topic", "key", "_m.value")
+    return labelled.where(F.col("state").isNotNull()).select("msg_offset", "well_id", F.inline(messages))
+
+
+def land_feed(records: DataFrame, out: str, checkpoint: str) -> None:
+    """Store every accepted and every rejected record of a stream and stop; rerunnable with the same checkpoint.
+
+    A batch that is replayed after a failure replaces its own output.
+    """
+    def write(name: str):
+        return lambda batch, number: batch.write.mode("overwrite").parquet(f"{out}/{name}/batch={number}")
+
+    parsed = parse_records(once(records))
+    accepted = parsed.where(F.col("reason").isNull()).select("msg_offset", "well_id", "ts", "seq", *decoded_channels())
+    rejected = parsed.where(F.col("reason").isNotNull()).select("msg_offset", "topic", "value", "published_at", "reason")
+    queries = [
+        d.writeStream.foreachBatch(write(name)).option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
+        for name, d in (("accepted", accepted), ("rejected", rejected))
+    ]
+    for query in queries:
+        query.awaitTermination()
+
+
+def read_feed(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A folder of broker records as a stream, ``files_per_batch`` files at a time."""
+    schema = spark.read.parquet(source if glob is None else f"{source.rstrip('/')}/{glob}").schema
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (reader if glob is None else reader.option("pathGlobFilter", glob)).parquet(source)
 
 
 def run_live(spark: SparkSession, source: str, out: str, block_weights: DataFrame, rule_set: RuleSet,
              states: DataFrame, glob: str | None = None, checkpoint: str | None = None,
-             dedupe_delay: str = "1 day", files_per_batch: int | None = None) -> None:
+             files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process everything available in ``source`` and stop; rerunnable with the same checkpoint.
 
     Writes ``out/labels`` (the labelled records), ``out/topics`` (the three
     outgoing topics) and ``out/rejected`` (quarantined records) as Parquet.
+    A backlog is worked off ``files_per_batch`` files at a time.
     Each micro-batch is written to its own ``batch=<id>`` folder with
     overwrite, so a batch replayed after a failure replaces its own output.
     """
     ckpt = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/rigsight-live-{uuid.uuid4().hex}"
-    schema = spark.read.parquet(source if glob is None else f"{source.rstrip('/')}/{glob}").schema
-    reader = spark.readStream.schema(schema)
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    records = reader.parquet(source)
-    labelled = stream_rig_state(records, block_weights, rule_set, states, dedupe_delay)
+    records = read_feed(spark, source, glob, files_per_batch)
+    labelled = stream_rig_state(records, block_weights, rule_set, states)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -236,7 +296,7 @@ def run_live(spark: SparkSession, source: str, out: str, block_weights: DataFram
         .start()
     )
     q2 = (
-        rejected_stream(records, dedupe_delay).writeStream.format("parquet")
+        rejected_stream(records).writeStream.format("parquet")
         .option("path", f"{out}/rejected")
         .option("checkpointLocation", f"{ckpt}/rejected")
         .trigger(availableNow=True)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from rigsight.operators.series import ROWS_PER_CHUNK_CONF
+from pyspark.sql import functions as F
+
+from rigsight.operators.series import ROWS_PER_CHUNK_CONF, add_chunks
 from rigsight.plans import intervals, labeling, profiles
 from tests.compare import assert_same
 
@@ -34,3 +36,13 @@ def tiny_chunks(spark):
 )
 def test_small_chunks_give_the_same_rows(spark, odd, tiny_chunks, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_stray_times_and_outages_leave_chunks_even(spark):
+    """20,000 one-second samples, one of them from 1970, with a month's outage halfway."""
+    second = F.when(F.col("id") == 0, 0).when(F.col("id") < 10_000, F.col("id") + 1_770_000_000).otherwise(F.col("id") + 1_772_600_000)
+    samples = spark.range(20_000).select(F.lit(1).alias("well_id"), second.cast("timestamp").alias("ts"))
+    chunks = add_chunks(samples, rows=100).groupBy("chunk").agg(F.count("*").alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    rows = chunks.orderBy("chunk").collect()
+    assert max(r.n for r in rows) <= 110 and len(rows) <= 220
+    assert all(a.hi < b.lo for a, b in zip(rows, rows[1:]))

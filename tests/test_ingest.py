@@ -77,3 +77,35 @@ def test_merge_in_two_batches_and_rerun(spark, odd):
     ingest.merge_into_table(spark, path, second, codes)
     ingest.merge_into_table(spark, path, second, codes)
     assert_same(ingest.read_stored_table(spark, path).select(*ingest.MERGED_COLUMNS), odd, ingest.MERGE_SAMPLE_BATCH_SQL)
+
+
+def test_stopped_merge_leaves_the_table_and_a_rerun_completes_it(spark, odd, monkeypatch):
+    raw = read_table(spark, odd, "rig_samples")
+    codes = cleaning.state_codes(read_table(spark, odd, "rig_states"))
+    path = tempfile.mkdtemp(prefix="rigsight-merge-test-") + "/table"
+    cut = F.lit(ingest.MERGE_CUTOFF).cast("timestamp")
+    ingest.write_stored_table(raw.where(F.col("ingested_at") < cut), codes, path)
+    before = sorted(map(tuple, ingest.read_stored_table(spark, path).select("sample_id", "seq").collect()))
+    late = raw.where(F.col("ingested_at") >= cut)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest.versions, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest.merge_into_table(spark, path, late, codes)
+    assert sorted(map(tuple, ingest.read_stored_table(spark, path).select("sample_id", "seq").collect())) == before
+    monkeypatch.setattr(ingest, "MOST_PARTS", 2)
+    for _ in range(3):  # the second run joins all parts into one
+        ingest.merge_into_table(spark, path, late, codes)
+        assert_same(ingest.read_stored_table(spark, path).select(*ingest.MERGED_COLUMNS), odd, ingest.MERGE_SAMPLE_BATCH_SQL)
+
+
+def test_only_full_times_are_times(spark):
+    """Made-up lines whose time is a clock time, a year, a date, and a full time with and without a zone."""
+    times = ["12:30", "2026", "2026-01-02", "2026-01-02T03:04:05.5Z", "2026-01-02 03:04:05+01:00"]
+    lines = [("1_a.csv", 1, "TIME,BPOS"), ("1_a.csv", 2, ",ft"), *(("1_a.csv", i, f"{t},1") for i, t in enumerate(times, 3))]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    assert {r.line_no for r in csv_logs.rejected_log_lines(df).collect()} == {3, 4, 5}
+    assert {r.line_no for r in csv_logs.ingest_log_lines(df).collect()} == {6, 7}

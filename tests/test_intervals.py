@@ -71,13 +71,46 @@ def test_review_equals_the_sql_steps_in_order(spark, odd):
     con.execute("CREATE OR REPLACE VIEW annotations AS SELECT * FROM resized")
     con.execute("CREATE TABLE kept AS " + intervals.DELETE_INTERVALS_SQL)
     con.execute("CREATE OR REPLACE VIEW annotations AS SELECT * FROM kept")
-    con.execute("CREATE TABLE added AS " + intervals.INSERT_INTERVALS_SQL)
+    reviewed_scope = lambda sql: sql.replace("FROM annotations GROUP BY", "FROM original GROUP BY")
+    con.execute("CREATE TABLE added AS " + reviewed_scope(intervals.INSERT_INTERVALS_SQL))
     con.execute(
         "CREATE OR REPLACE VIEW annotations AS SELECT * FROM kept UNION ALL "
         "SELECT -edit_no AS interval_no, well_id, start_ts, end_ts, label FROM added"
     )
     want = con.execute(
-        "SELECT * FROM (" + intervals.APPLY_INTERVALS_SQL + ") WHERE well_id IN (SELECT well_id FROM original)"
+        "SELECT * FROM (" + reviewed_scope(intervals.APPLY_INTERVALS_SQL) + ") WHERE well_id IN (SELECT well_id FROM original)"
     ).fetchall()
     got = [tuple(r) for r in intervals.apply_annotation_review(spark, odd).collect()]
     assert normalized(got) == normalized(want)
+
+
+HOUR = "2026-03-01 {:02}:00:00"
+
+
+@pytest.mark.parametrize(
+    ("intervals_of_well", "edits", "expected"),
+    [
+        # Delete the last interval: its samples lose their label.
+        ([(0, 2, 111), (2, 4, 112)], [("delete", 3, None)], [111, 111, None, None, None, 9]),
+        # Delete the first.
+        ([(0, 2, 111), (2, 4, 112)], [("delete", 0, None)], [None, None, 112, 112, None, 9]),
+        # Delete the only one.
+        ([(0, 4, 111)], [("delete", 1, None)], [None, None, None, None, None, 9]),
+        # Delete the last and put a corrected one in its place.
+        ([(0, 2, 111), (2, 4, 112)], [("delete", 3, None), ("insert", 3, 117)], [111, 111, None, 117, None, 9]),
+    ],
+    ids=["last", "first", "only", "replaced"],
+)
+def test_deleted_intervals_leave_their_samples_unlabelled(spark, intervals_of_well, edits, expected):
+    """One well with hourly samples from 0:00 to 5:00, all labelled 9; reviewed from 0:00 to 4:00."""
+    at = lambda c: F.to_timestamp(c)
+    annotations = spark.createDataFrame([(i, 1, HOUR.format(a), HOUR.format(b), x) for i, (a, b, x) in enumerate(intervals_of_well)],
+                                        "interval_no long, well_id long, s string, e string, label int")
+    annotations = annotations.select("interval_no", "well_id", at("s").alias("start_ts"), at("e").alias("end_ts"), "label")
+    edits = spark.createDataFrame([(i, 1, k, None, None, HOUR.format(t), x) for i, (k, t, x) in enumerate(edits, 1)],
+                                  "edit_no long, well_id long, action string, interval_no long, edge string, t string, label int").withColumn("at_ts", at("t"))
+    samples = spark.createDataFrame([(i, 1, i, HOUR.format(i), 9) for i in range(6)], "sample_id long, well_id long, seq long, t string, rig_state int")
+    samples = samples.withColumn("ts", at("t"))
+    reviewed = ops.review_annotations(annotations, edits)
+    labels = ops.apply_intervals(samples, reviewed, scope=ops.review_scope(annotations)).orderBy("seq").collect()
+    assert [r.label for r in labels] == expected

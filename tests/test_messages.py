@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 import shutil
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from rigsight.operators import messages
 from rigsight.operators.rules import DEFAULT_THRESHOLDS, FACTS, decision_lookup, load_rule_set, rig_block_weights
 from rigsight.plans import messages as jobs
-from rigsight.plans.common import clean
+from rigsight.plans.common import clean, latest
 from rigsight.sources.tables import read_table
 from rigsight.streaming import live
 
@@ -56,6 +57,34 @@ def test_decode_accepts_complete_objects_and_quarantines_the_rest(spark):
     assert bad == {2: "bad json", 3: "missing key: seq", 4: "bad json"}
 
 
+def test_only_single_objects_and_full_times_are_accepted(spark):
+    """Made-up records: text after the object, a clock time, and extras whose exact text matters."""
+    more = '"a": 2522.0, "b": 1e3, "c": {"z": 1, "a": [2, 3.0]}, "d": "x", "e": NaN}'
+    recs = _records(spark, [
+        (1, "rawrigdata", "7", PLAIN + " trailing"),
+        (2, "rawrigdata", "7", PLAIN + "{}"),
+        (3, "rawrigdata", "7", PLAIN.replace("2026-03-01T00:00:02.000Z", "12:30")),
+        (4, "rawrigdata", "7", PLAIN[:-1] + ", " + more),
+    ])
+    assert {r.msg_offset: r.reason for r in messages.quarantine(recs).collect()} == {1: "bad json", 2: "bad json", 3: "bad value: ts"}
+    (row,) = messages.decode_messages(recs).collect()
+    assert row.extras == {"Crew": '"B"', "Note": "null", "a": "2522.0", "b": "1e3", "c": '{"z": 1, "a": [2, 3.0]}', "d": '"x"', "e": "NaN"}
+
+
+def test_late_and_redelivered_records_are_labelled_once(spark, odd, tmp_path):
+    """Made-up feed: the second file holds a record published two days before the first, and a copy."""
+    def feed(name, rows):
+        rows = [(i, "rawrigdata", str(w), GOOD.replace('"well_id": 7', f'"well_id": {w}'), t) for i, w, t in rows]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+
+    rule_set = load_rule_set(read_table(spark, odd, "rig_rules"), read_table(spark, odd, "rig_states"))
+    args = (rig_block_weights(read_table(spark, odd, "wells")), rule_set, read_table(spark, odd, "rig_states"))
+    for rows in ([(1, 7, T0)], [(2, 8, T0 - dt.timedelta(days=2)), (1, 7, T0)]):
+        feed("in", rows)
+        live.run_live(spark, f"{tmp_path}/in", f"{tmp_path}/out", *args, checkpoint=f"{tmp_path}/ckpt")
+    assert sorted(r.msg_offset for r in spark.read.parquet(f"{tmp_path}/out/labels").collect()) == [1, 2]
+
+
 def test_published_records_decode_back_to_the_samples(spark, odd):
     samples = clean(spark, odd)
     recs = jobs.publish_log_stream(spark, odd).select(
@@ -123,7 +152,7 @@ def test_live_stream_resumes_after_a_stop(spark, odd):
     live.run_live(spark, src, out, *args, checkpoint=os.path.join(out, "_ckpt"))
     pq.write_table(table.slice(half), os.path.join(src, "part-1.parquet"))
     live.run_live(spark, src, out, *args, checkpoint=os.path.join(out, "_ckpt"))
-    split = spark.read.parquet(os.path.join(out, "labels")).drop("batch")
+    split = spark.read.parquet(os.path.join(out, "labels")).drop("batch", "signals")
     whole = jobs.live_rig_state(spark, odd)
     assert split.count() == whole.count()
     assert split.exceptAll(whole).count() == 0
@@ -133,6 +162,21 @@ def test_live_stream_resumes_after_a_stop(spark, odd):
     shutil.rmtree(out)
 
 
+def test_history_takes_the_log_first_and_loses_no_message(spark, odd, tmp_path):
+    log = {(r.well_id, r.ts): r for r in latest(spark, odd, messages.MESSAGE_CHANNELS).collect()}
+    feed = {}
+    accepted = messages.decode_messages(read_table(spark, odd, "signal_messages")).collect()
+    for r in sorted(accepted, key=lambda r: (r.seq, r.msg_offset)):
+        feed[r.well_id, r.ts] = r
+    for _ in range(2):  # the second run finds nothing new
+        rows = jobs.live_feed_history(spark, odd, f"{tmp_path}/history").collect()
+        got = {(r.well_id, r.ts): r for r in rows}
+        assert len(rows) == len(got) and set(got) == set(log) | set(feed)
+    for key, r in got.items():
+        assert r.source == ("log" if key in log else "live")
+        assert [r[c] for c in messages.MESSAGE_CHANNELS] == [log.get(key, feed.get(key))[c] for c in messages.MESSAGE_CHANNELS]
+
+
 def test_union_keeps_every_row(spark, odd):
     n_log = read_table(spark, odd, "rig_samples").count()
     n_live = messages.decode_messages(read_table(spark, odd, "signal_messages")).count()
@@ -141,17 +185,25 @@ def test_union_keeps_every_row(spark, odd):
     assert {r["source"] for r in got.select("source").distinct().collect()} == {"log", "live"}
 
 
-def test_outgoing_topics_carry_state_and_filled_signals(spark, odd):
-    labelled = jobs.live_rig_state(spark, odd).where(~F.col("late"))
-    topics = live.state_topics(labelled)
-    status = topics.where(F.col("topic") == "rigstatus").select(
-        "msg_offset", F.from_json("value", "state int, description string").alias("v")
-    ).select("msg_offset", "v.state", "v.description")
-    joined = status.join(labelled.select("msg_offset", F.col("state").alias("s"), "name"), "msg_offset")
-    assert joined.count() == labelled.count()
-    assert joined.where(~F.col("state").eqNullSafe(F.col("s")) | ~F.col("description").eqNullSafe(F.col("name"))).count() == 0
-    data = topics.where(F.col("topic") == "filteredrigdata").select(
-        "msg_offset", F.from_json("value", "data struct<rop double, hook_load double>").alias("v")
-    ).join(labelled.select("msg_offset", "rop", "hook_load"), "msg_offset")
-    assert data.where(~F.col("v.data.rop").eqNullSafe(F.col("rop")) | ~F.col("v.data.hook_load").eqNullSafe(F.col("hook_load"))).count() == 0
-    assert topics.where(F.col("topic") == "jointrigdata").count() == labelled.count()
+def test_outgoing_topics_carry_state_and_filled_signals(spark, odd, tmp_path):
+    """Every message of the stored feed against a plain pass over the labelled records in order."""
+    labelled = {r.msg_offset: r for r in jobs.live_rig_state(spark, odd, f"{tmp_path}/live").collect() if r.state is not None}
+    topics = spark.read.parquet(f"{tmp_path}/live/topics").drop("batch").collect()
+    got = {(r.msg_offset, r.topic): (r.well_id, r.key, json.loads(r.value)) for r in topics}
+    assert len(got) == len(topics) == 3 * len(labelled)
+    sent = {r.msg_offset: r for r in read_table(spark, odd, "signal_messages").collect()}
+    last: dict = {}
+    for r in sorted(labelled.values(), key=lambda r: (sent[r.msg_offset].published_at, r.msg_offset)):
+        signals = json.loads(sent[r.msg_offset].value)
+        for key, value in signals.items():
+            if key in dict(messages.CHANNEL_KEYS):
+                signals[key] = r[dict(messages.CHANNEL_KEYS)[key]]
+            elif isinstance(value, (int, float)) and not isinstance(value, bool):
+                if value == -999.25 or math.isnan(value):
+                    signals[key] = last.get((r.well_id, key), 0)
+                else:
+                    last[r.well_id, key] = value
+        signals["Delta Time"] = 1.0
+        assert got[r.msg_offset, "rigstatus"] == (r.well_id, "state", {"state": r.state, "description": r.name})
+        assert got[r.msg_offset, "filteredrigdata"] == (r.well_id, "data", {"data": signals})
+        assert got[r.msg_offset, "jointrigdata"] == (r.well_id, "joint", {"state": r.name, "data": signals})

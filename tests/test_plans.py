@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from rigsight.operators import features as fx
-from rigsight.plans import depth, labeling
+from rigsight.operators import series
+from rigsight.plans import common, depth, labeling, profiles
 from rigsight.plans.common import block_weights, clean
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -25,6 +30,33 @@ def test_features_run_without_python(spark, odd):
     assert not any(n in plan for n in PYTHON_NODES)
 
 
-def test_state_filter_reaches_the_scan(spark, odd):
+def test_state_filter_reaches_the_scan_of_the_clean_copy(spark, odd):
     plan = _plan(depth.back_calc_friction(spark, odd))
     assert "EqualTo(rig_state,112)" in plan
+
+
+def _columns_read(plan: str) -> set[str]:
+    return {c.split(":")[0] for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan) for c in schema.split(",")}
+
+
+@pytest.mark.parametrize(
+    ("report", "channels"),
+    [(profiles.rop_histogram, {"rop"}), (profiles.hook_load_histogram, {"hook_load"}), (profiles.block_weight_mode, {"hook_load"})],
+)
+def test_reports_without_an_order_read_their_column_and_write_nothing(spark, odd, monkeypatch, report, channels):
+    def fail(df):
+        raise AssertionError("a report wrote an intermediate table")
+
+    monkeypatch.setattr(series, "materialize", fail)
+    monkeypatch.setattr(common, "materialize", fail)
+    df = report(spark, odd)
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert _columns_read(plan) == {"sample_id", "well_id", "ts", "ingested_at", *channels}
+
+
+def test_ordered_jobs_copy_only_their_columns(spark, odd, monkeypatch):
+    written = []
+    keep = series.materialize
+    monkeypatch.setattr(common, "materialize", lambda df: written.append(set(df.columns)) or keep(df))
+    assert common.clean(spark, odd, ["rop"]).columns == ["sample_id", "well_id", "seq", "ts", "rop", "chunk"]
+    assert written == [{"sample_id", "well_id", "ts", "rop", "chunk", "_local"}]

@@ -49,3 +49,13 @@ def test_geometry_problems_finds_gaps_and_overlaps(spark):
     geo = spark.createDataFrame(rows, "well_id long, item string, idx int, name string, top double, bottom double")
     got = {(r["well_id"], r["problem"]) for r in depth_ops.geometry_problems(geo).collect()}
     assert got == {(1, "gap"), (2, "overlap")}
+
+
+def test_component_above_one_that_reaches_the_surface_overlaps(spark):
+    """Made-up drillstring: the second component has no length, so it reaches the surface below a third."""
+    parts = spark.createDataFrame([(1, 0, "bit", "100", 900.0), (1, 1, "pipe", "false", 900.0), (1, 2, "stand", "30 ft", 900.0), (2, 0, "bit", "100", 900.0), (2, 1, "pipe", None, 900.0)],
+                                  "well_id long, position int, name string, length_raw string, md_bottom double")
+    sections = spark.createDataFrame([(1, 0, "casing", "c", 500.0), (1, 1, "open_hole", "o", 900.0), (2, 0, "casing", "c", 500.0), (2, 1, "open_hole", "o", 400.0)],
+                                     "well_id long, position int, kind string, name string, bottom_md double")
+    got = {tuple(r) for r in depth_ops.geometry_problems(depth_ops.geometry_table(parts, sections)).collect()}
+    assert got == {(1, "component", 2, "overlap"), (2, "section", 1, "overlap")}
