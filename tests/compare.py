@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v + 0.0:.9g}")
+        return v + 0.0
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -57,7 +57,23 @@ def _norm(v):
     return v
 
 
+def _rounded(v):
+    """For sorting alone: the last digits must not decide which rows are compared."""
+    if isinstance(v, tuple):
+        return tuple(map(_rounded, v))
+    return float(f"{v:.9g}") if isinstance(v, float) else v
+
+
+def _equal(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_equal, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9)
+    return a == b
+
+
 def _key(row):
+    row = _rounded(row)
     return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
 
 
@@ -73,4 +89,4 @@ def assert_same(spark_df, root: str, sql: str) -> None:
     want = normalized(ref)
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: {g} != {w}"
+        assert _equal(g, w), f"first difference: {g} != {w}"
