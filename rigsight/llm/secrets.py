@@ -118,12 +118,12 @@ def assigned_literals(text: str) -> list[Secret]:
 
 
 def secrets_in(text: str) -> list[Secret]:
-    """All secrets of a text by start; a literal that a fixed pattern covers already is not repeated."""
+    """All secrets of a text by start; a literal that lies wholly in the value of a fixed pattern is not repeated."""
     found = [Secret("assign", *m.span(), *m.span(1), 1.0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [Secret("access", *m.span(), *m.span(), 1.0) for m in _ACCESS.finditer(text)]
     found += [Secret("hex", *m.span(), *m.span(), 1.0) for m in _HEX.finditer(text)]
     more = assigned_literals(text)
-    found += [x for x in more if not any(x.start < y.end and y.start < x.end for y in found)]
+    found += [x for x in more if not any(y.value_start <= x.start and x.end <= y.value_end for y in found)]
     return sorted(found, key=lambda x: (x.start, KINDS.index(x.kind)))
 
 
@@ -147,7 +147,7 @@ def span_list(secrets: Column | str, *kinds: str) -> Column:
 
 
 def masked(text: str) -> str:
-    """The text with every secret value replaced by a mark."""
+    """The text with every secret value replaced by a mark; values that overlap share one."""
     out, at = [], 0
     for start, end in sorted((x.value_start, x.value_end) for x in secrets_in(text)):
         if start >= at:

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from rigsight.llm.secrets import find_secrets, mask_secrets, secrets_in, span_list
+from rigsight.llm.secrets import find_secrets, mask_secrets, masked, secrets_in, span_list
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -46,6 +46,13 @@ def test_harmless_assignments(text):
     assert secrets_in(text) == []
 
 
+@pytest.mark.parametrize("value", ["Tr0ub4dor3xyz$%9kQ", "Zq!0123456789abcdef?Lm"])
+def test_literals_longer_than_a_fixed_match_are_hidden_whole(value):
+    text = f'db_password = "{value}"; x = 1'
+    assert value in [text[x.start : x.end] for x in secrets_in(text) if x.kind == "literal"]
+    assert masked(text) == 'db_password = "[secret]"; x = 1'
+
+
 def test_sum_of_constants_points_at_each_part():
     text = "a = 'Qx7!'\nb = 'Lp2?vv'\nsecretKey = a + b"
     assert [text[x.start : x.end] for x in secrets_in(text)] == ["Qx7!", "Lp2?vv"]
