@@ -49,7 +49,12 @@ SENSITIVE = {
 }
 #: Last words of names that describe a secret but don't hold it.
 HARMLESS_ENDINGS = {"url", "uri", "path", "file", "name", "type", "id", "length", "size", "count", "hint", "label", "field", "policy", "expiry", "limit", "limits"}
-_PLACEHOLDER = re.compile(r"(?i)^(change|replace|insert|your|my|example|sample|dummy|test|todo|none|null|true|false|undefined|default)|^[<$%{]|^(.)\2*$|\*{3}|\.{3}|x{4}")
+#: Placeholders start with one of the first words and hold nothing but such words, the second ones and separators.
+_PLACEHOLDER_WORDS = "change|replace|insert|your|my|example|sample|dummy|test|todo|none|null|true|false|undefined|default"
+_FILLER_WORDS = "me|this|with|here|the|real|own|value|string|password|passwd|passphrase|secret|token|api|access|private|key|user|name"
+_PLACEHOLDER = re.compile(rf"(?i)^(?:{_PLACEHOLDER_WORDS})(?:[ _.!-]*(?:{_PLACEHOLDER_WORDS}|{_FILLER_WORDS}))*[ _.!-]*$")
+#: Values that stand for another one, such as ``${NAME}``, and values already made unreadable.
+_REFERENCE = re.compile(r"^(?:\$?\{.*\}|\$\(.*\)|\$\w+(?:(?:\.|->|::)\w+)*|<.*>|%\w+%|%\(\w+\)s)$|^(.)\1*$|\*{3}|\.{3}|x{4}", re.I | re.S)
 
 
 class Secret(NamedTuple):
@@ -73,7 +78,7 @@ def name_score(name: str) -> float:
 
 def value_score(value: str) -> float:
     """How much a value looks like a secret rather than a placeholder, word or sentence."""
-    if len(value) < 8 or len(set(value)) < 5 or _PLACEHOLDER.search(value):
+    if len(value) < 8 or len(set(value)) < 5 or _PLACEHOLDER.search(value) or _REFERENCE.search(value):
         return 0.0
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"))
     return (0.3, 0.5, 0.8, 1.0, 1.0)[kinds] * (0.5 if " " in value else 1.0)

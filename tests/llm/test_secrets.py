@@ -53,6 +53,16 @@ def test_literals_longer_than_a_fixed_match_are_hidden_whole(value):
     assert masked(text) == 'db_password = "[secret]"; x = 1'
 
 
+@pytest.mark.parametrize("value", ["MyDogR3x!2024", "Test!ng4Fun", "trueN0rth#7", "Changel1ng?", "$%9kQ!zasP"])
+def test_values_that_only_begin_like_a_placeholder(value):
+    assert masked(f'pwd = "{value}"') == 'pwd = "[secret]"'
+
+
+@pytest.mark.parametrize("value", ["ChangeMe", "Your_API_Key_Here", "My-Secret-Token", "<Your-Passw0rd>", "${DB_PWD_2}", "%(Db_Pwd2)s", "replace.with.Your.Own.Key"])
+def test_placeholders(value):
+    assert secrets_in(f'pwd = "{value}"') == []
+
+
 def test_sum_of_constants_points_at_each_part():
     text = "a = 'Qx7!'\nb = 'Lp2?vv'\nsecretKey = a + b"
     assert [text[x.start : x.end] for x in secrets_in(text)] == ["Qx7!", "Lp2?vv"]
