@@ -156,7 +156,7 @@ def site_subtrees(page: str) -> set[int]:
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The article's text: blocks in page order, one space between them."""
+    """The text of all articles on the page: blocks in page order, one space between them."""
     nodes, pieces, codes = parse(page)
     articles, holders, inside = _articles(nodes)
     hashes = subtree_hashes(nodes, codes) if template else [0] * len(nodes)
@@ -172,7 +172,7 @@ def main_text(page: str, template: set[int]) -> str:
         gone = bytearray(len(pieces))
         for node in deleted:
             gone[node.first : node.end] = b"\1" * (node.end - node.first)
-        text = max((_join(pieces, gone, nodes[i]) for i in articles), key=len)
+        text = " ".join(filter(None, (_join(pieces, gone, nodes[i]) for i in articles)))
         if text:
             break  # a page that is nothing but template keeps its text
     return text

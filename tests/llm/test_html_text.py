@@ -17,6 +17,7 @@ ARTICLE = "<article><h1>T &amp; t</h1><p>One&nbsp;<b>t</b>wo\n three<br>four<p>f
         (f"<html><head><title>no</title></head><body><nav>no</nav>{ARTICLE}<footer>no</footer>", "T & t One two three four five"),
         ('<div class="page with-sidebar"><main><p>yes</p><aside>no</aside><div id="comments"><p>no</p></div></main></div>', "yes"),
         ("<article><header><h1>Title</h1></header>text<footer>by</footer></article><article class='comment'>no, a longer comment</article>", "Title text"),
+        ("<article><p>Part one</p></article><nav>no</nav><article>Two<article>nested</article></article><article><p>3</p></article>", "Part one Two nested 3"),
         ('<body><script>var a="</p>";</script><style>p{}</style><!-- <p>no</p> --><p>a<p>b<ul><li>c<li>d</ul><div class="ad">no</div>', "a b c d"),
         ("<p>x &lt;b&gt; &#233;&copy &am", "x <b> é© &am"),
         ("<p>kept<p class='x", "kept"),
