@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,18 +27,19 @@ from pyspark.sql import functions as F
 from rigsight.llm.words import map_texts
 from rigsight.operators.series import materialize
 
-#: A subtree is template if at least this many pages of the host, and this share of them, have it.
-#: The share also bounds how many subtrees a host's template can hold.
+#: A subtree is template if at least this many different pages of the host have it, however large the host is.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.05
 
 _TAG = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[!?/][^>]*(?:>|\Z)|[a-zA-Z/][^>]*\Z)""", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARK_WORDS = re.compile(r"[a-z]+")
+_WORD = re.compile(r"\w")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Parts of sentences, lists and tables.  Equal ones occur on unrelated pages, so they only go with what holds them.
+PARTS = INLINE | {"li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "option"}
 CONTENT = ("article", "main")
 #: Elements that are never part of the text.
 SITE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
@@ -147,27 +147,46 @@ def subtree_hashes(nodes: list[Node], codes: list[int]) -> list[int]:
     return [(total[n.end] - total[n.first] * power[n.end - n.first]) % modulus ^ xxhash.xxh32_intdigest(n.tag) for n in nodes]
 
 
-def site_subtrees(page: str) -> set[int]:
-    """Hashes of the elements with text that may belong to the site's template."""
+def _separate(nodes: list[Node], pieces: list[str | None], holders: set[int], inside: set[int]) -> list[int]:
+    """Elements outside the article that can be template on their own; of parts, only those in lists and rows of links."""
+    linked = bytearray(len(pieces))
+    for node in nodes:
+        if node.tag == "a":
+            linked[node.first : node.end] = b"\1" * (node.end - node.first)
+    said, loose = [0], [0]  # pieces so far with text, and with words outside links
+    for piece, link in zip(pieces, linked, strict=True):
+        said.append(said[-1] + bool(piece and not piece.isspace()))
+        loose.append(loose[-1] + bool(piece and not link and _WORD.search(piece)))
+
+    def alone(node: Node) -> bool:
+        around = nodes[node.parent]
+        return node.tag not in PARTS or loose[around.first] == loose[around.end]
+
+    return [i for i, n in enumerate(nodes) if i not in holders and i not in inside and said[n.first] < said[n.end] and alone(n)]
+
+
+def site_subtrees(page: str) -> dict[int, int]:
+    """Hashes of the elements that may belong to the site's template, each with a hash of the page."""
     nodes, pieces, codes = parse(page)
     _, holders, inside = _articles(nodes)
     hashes = subtree_hashes(nodes, codes)
-    return {hashes[i] for i, n in enumerate(nodes) if i not in holders and i not in inside and any(p and not p.isspace() for p in pieces[n.first : n.end])}
+    return {hashes[i]: hashes[0] for i in _separate(nodes, pieces, holders, inside)}
 
 
 def main_text(page: str, template: set[int]) -> str:
     """The text of all articles on the page: blocks in page order, one space between them."""
     nodes, pieces, codes = parse(page)
     articles, holders, inside = _articles(nodes)
-    hashes = subtree_hashes(nodes, codes) if template else [0] * len(nodes)
-    marked, recurring = [], []
+    recurring = []
+    if template:
+        hashes = subtree_hashes(nodes, codes)
+        recurring = [nodes[i] for i in _separate(nodes, pieces, holders, inside) if hashes[i] in template]
+    marked = []
     for i, node in enumerate(nodes):
         if i in holders:
             continue
         if node.tag in SITE_TAGS or node.marks & SITE_MARKS or (i not in inside and (node.tag == "header" or node.marks & HEADER_MARKS)):
             marked.append(node)
-        elif i not in inside and hashes[i] in template:
-            recurring.append(node)
     for deleted in (marked + recurring, marked):
         gone = bytearray(len(pieces))
         for node in deleted:
@@ -189,27 +208,32 @@ def host(url: Column) -> Column:
     return F.when(found != "", found)
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``(host, template)``: hashes of the subtrees that recur on many pages of the host.  ``pages`` has host and html."""
+def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """``(page, template)``: hashes of the subtrees of each page that recur on its host.
+
+    ``pages`` has page, host and html; ``page`` is the same for equal pages of a host.
+    """
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
-        seen: Counter = Counter()
-        for site, page in zip(part["host"].to_pylist(), part["html"].to_pylist(), strict=True):
-            seen.update((site, subtree) for subtree in (site_subtrees(page or "") | {-1}))  # -1 counts the pages
-        sites, subtrees = zip(*seen, strict=True)
-        return pa.record_batch({"host": pa.array(sites, pa.string()), "subtree": pa.array(subtrees, pa.int64()), "pages": pa.array(list(seen.values()), pa.int64())})
+        rows = [
+            (page, site, subtree, source)
+            for page, site, html in zip(*(part[c].to_pylist() for c in ("page", "host", "html")), strict=True)
+            for subtree, source in site_subtrees(html or "").items()
+        ]
+        page, site, subtree, source = zip(*rows, strict=True) if rows else ((), (), (), ())
+        return pa.record_batch({"page": pa.array(page, pa.int64()), "host": pa.array(site, pa.string()), "subtree": pa.array(subtree, pa.int64()), "source": pa.array(source, pa.int64())})
 
-    counts = map_texts(pages.where("host is not null"), "html", run, "host string, subtree long, pages long").groupBy("host", "subtree").agg(F.sum("pages").alias("pages"))
-    counts = materialize(counts.where(F.col("pages") >= least_pages))
-    sites = counts.where("subtree = -1").select("host", F.col("pages").alias("site_pages"))
-    often = counts.where("subtree <> -1").join(sites, "host").where(F.col("pages") >= least_share * F.col("site_pages"))
-    return materialize(often.groupBy("host").agg(F.sort_array(F.collect_list("subtree")).alias("template")))
+    found = materialize(map_texts(pages.where("host is not null"), "html", run, "page long, host string, subtree long, source long"))
+    often = found.select("host", "subtree", "source").distinct().groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
+    recurring = found.join(materialize(often.select("host", "subtree")), ["host", "subtree"], "left_semi")
+    return materialize(recurring.groupBy("page").agg(F.collect_set("subtree").alias("template")))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per row of ``pages``: the id, the address, and the main ``text``."""
     given = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host(F.col(url_col)).alias("host"))
-    joined = given.join(site_templates(given.select("host", "html")), "host", "left").select("id", "url", "html", "template")
+    given = given.withColumn("page", F.xxhash64("host", "html"))
+    joined = given.join(site_templates(given.select("page", "host", "html")), "page", "left").select("id", "url", "html", "template")
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         texts = [main_text(page or "", set(template or ())) for page, template in zip(part["html"].to_pylist(), part["template"].to_pylist(), strict=True)]

@@ -43,6 +43,12 @@ def test_recurring_subtrees_go_and_repeated_articles_stay(spark):
     assert got == sorted(expected)
 
 
+def test_notices_go_on_hosts_of_any_size_and_common_words_stay(spark):
+    rows = [(i, "http://a.example/", f"<p>Closed on Sundays</p><p>text {i} in <b>bold</b></p><ul><li>salt<li>item {i}</ul>" if i < 6 else f"<p>other {i}</p>") for i in range(300)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"text {i} in bold salt item {i}" if i < 6 else f"other {i}" for i in range(300)}
+
+
 def test_whole_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     rows = extract_text(pages).join(pages.select("page_id", "html"), "page_id").collect()
