@@ -4,8 +4,9 @@ Every element is hashed with all it holds, and Spark counts on how many pages of
 a host each such subtree occurs.  Subtrees that recur on many pages of their
 host are the site's template and are deleted.  What is marked as a menu, notice,
 advert and the like is deleted as well, so that hosts with few pages are cleaned
-too.  The element that holds the article is never taken for template, even if
-the article or parts of it appear on many pages.
+too.  Inside articles a subtree counts once per different article, so that
+notices repeated across articles go while an article repeated on many pages
+stays whole.
 
 Null and empty pages have an empty text.  Broken markup is read as browsers do:
 open elements end with their parents, and a tag that never ends is dropped.
@@ -38,8 +39,12 @@ _WORD = re.compile(r"\w")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: An article that would lose more text than this, and more than it keeps, is an edited copy of others and stays whole.
+LONGEST_NOTICES = 1000
 #: Parts of sentences, lists and tables.  Equal ones occur on unrelated pages, so they only go with what holds them.
 PARTS = INLINE | {"li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "option"}
+#: Articles on different things may share these too.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTENT = ("article", "main")
 #: Elements that are never part of the text.
 SITE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
@@ -119,16 +124,18 @@ def parse(page: str) -> tuple[list[Node], list[str | None], list[int]]:
     return [Node(*n) for n in nodes], pieces, codes
 
 
-def _articles(nodes: list[Node]) -> tuple[list[int], set[int], set[int]]:
-    """The outermost article elements, all elements that hold one, and all elements inside one."""
+def _articles(nodes: list[Node]) -> tuple[list[int], set[int], dict[int, int]]:
+    """The outermost article elements, all elements that hold one, and all elements inside one with the article they are in."""
     kind = next((k for k in CONTENT if any(n.tag == k and not n.marks & SITE_MARKS for n in nodes)), None)
     articles: list[int] = []
-    inside: set[int] = set()
+    inside: dict[int, int] = {}
+    within: dict[int, int] = {}  # as ``inside``, with the articles themselves
     for number, node in enumerate(nodes):
-        if node.parent in inside or node.parent in articles:
-            inside.add(number)
+        if node.parent in within:
+            inside[number] = within[number] = within[node.parent]
         elif node.tag == kind and not node.marks & SITE_MARKS:
             articles.append(number)
+            within[number] = number
     holders = {i for i, n in enumerate(nodes) if n.tag in ("", "html", "body")}
     for number in articles:
         while number not in holders:
@@ -147,8 +154,8 @@ def subtree_hashes(nodes: list[Node], codes: list[int]) -> list[int]:
     return [(total[n.end] - total[n.first] * power[n.end - n.first]) % modulus ^ xxhash.xxh32_intdigest(n.tag) for n in nodes]
 
 
-def _separate(nodes: list[Node], pieces: list[str | None], holders: set[int], inside: set[int]) -> list[int]:
-    """Elements outside the article that can be template on their own; of parts, only those in lists and rows of links."""
+def _separate(nodes: list[Node], pieces: list[str | None], holders: set[int], inside: dict[int, int]) -> list[int]:
+    """Elements that can be template on their own; of parts, only those in lists and rows of links outside articles."""
     linked = bytearray(len(pieces))
     for node in nodes:
         if node.tag == "a":
@@ -158,19 +165,25 @@ def _separate(nodes: list[Node], pieces: list[str | None], holders: set[int], in
         said.append(said[-1] + bool(piece and not piece.isspace()))
         loose.append(loose[-1] + bool(piece and not link and _WORD.search(piece)))
 
-    def alone(node: Node) -> bool:
+    def alone(number: int, node: Node) -> bool:
+        if number in inside:
+            return node.tag not in PARTS and node.tag not in HEADINGS
         around = nodes[node.parent]
         return node.tag not in PARTS or loose[around.first] == loose[around.end]
 
-    return [i for i, n in enumerate(nodes) if i not in holders and i not in inside and said[n.first] < said[n.end] and alone(n)]
+    return [i for i, n in enumerate(nodes) if i not in holders and said[n.first] < said[n.end] and alone(i, n)]
 
 
 def site_subtrees(page: str) -> dict[int, int]:
-    """Hashes of the elements that may belong to the site's template, each with a hash of the page."""
+    """Hashes of the elements that may belong to the site's template, each with a hash of the article it is in, or else of the page."""
     nodes, pieces, codes = parse(page)
     _, holders, inside = _articles(nodes)
     hashes = subtree_hashes(nodes, codes)
-    return {hashes[i]: hashes[0] for i in _separate(nodes, pieces, holders, inside)}
+    found: dict[int, int] = {}
+    for i in _separate(nodes, pieces, holders, inside):
+        source = hashes[inside.get(i, 0)]
+        found[hashes[i]] = min(source, found.get(hashes[i], source))  # a page counts once, however many articles it has
+    return found
 
 
 def main_text(page: str, template: set[int]) -> str:
@@ -187,14 +200,17 @@ def main_text(page: str, template: set[int]) -> str:
             continue
         if node.tag in SITE_TAGS or node.marks & SITE_MARKS or (i not in inside and (node.tag == "header" or node.marks & HEADER_MARKS)):
             marked.append(node)
-    for deleted in (marked + recurring, marked):
-        gone = bytearray(len(pieces))
+    whole, rest = bytearray(len(pieces)), bytearray(len(pieces))
+    for gone, deleted in ((whole, marked), (rest, marked + recurring)):
         for node in deleted:
             gone[node.first : node.end] = b"\1" * (node.end - node.first)
-        text = " ".join(filter(None, (_join(pieces, gone, nodes[i]) for i in articles)))
-        if text:
-            break  # a page that is nothing but template keeps its text
-    return text
+    texts = []
+    for i in articles:
+        text, full = _join(pieces, rest, nodes[i]), _join(pieces, whole, nodes[i]) if recurring else ""
+        lost = len(full) - len(text)
+        # What is nothing but template keeps its text.
+        texts.append(full if not text or (i and lost > max(LONGEST_NOTICES, len(text))) else text)
+    return " ".join(filter(None, texts))
 
 
 def _join(pieces: list[str | None], gone: bytearray, node: Node) -> str:

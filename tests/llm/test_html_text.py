@@ -49,6 +49,21 @@ def test_notices_go_on_hosts_of_any_size_and_common_words_stay(spark):
     assert got == {i: f"text {i} in bold salt item {i}" if i < 6 else f"other {i}" for i in range(300)}
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_notices_inside_articles_go_and_repeated_articles_stay(spark, tag):
+    page = f"<nav>no</nav><{tag}><p>Welcome to our site</p><h2>Summary</h2><p>text {{}} <b>in bold</b></p><div><p>Subscribe for more</p></div></{tag}>"
+    story = "".join(f"<p>{f'sentence {i} ' * 20}</p>" for i in range(9))
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(8)]
+    rows += [(10 + i, "http://b.example/", f"{i}<{tag}><p>The same</p><p>words</p></{tag}>") for i in range(8)]
+    rows += [(20 + i, "http://c.example/", f"<{tag}>{story}<p>version {i}</p></{tag}>") for i in range(8)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        assert got[i] == f"Summary text {i} in bold"
+        assert got[10 + i] == "The same words"
+        assert got[20 + i] == main_text(rows[16 + i][2], set())
+        assert got[20 + i].startswith("sentence 0 sentence 0")
+
+
 def test_whole_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     rows = extract_text(pages).join(pages.select("page_id", "html"), "page_id").collect()
