@@ -14,8 +14,9 @@ of neighbouring windows with the same anchor.
    Backward search gives how far each window matches elsewhere.
 4. Repeated windows go back to the documents that hold the segments.
 
-An anchor with very many different segments, such as a common phrase, is spread
-over shards by whole windows.
+An anchor with very many different segments, such as a phrase in a passage that
+many documents quote, has no shard.  Its windows are cut out one by one, and Spark
+adds up the copies of equal ones, so no task has to hold them all.
 
 Null and empty texts have no words.  Repeated rows repeat each other's windows.
 Rows are told apart by id and text, so ids may be null or repeat.
@@ -125,29 +126,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pick = F.struct("anchor", "content", "copies", F.col("at.first").alias("first"), F.col("at.windows").alias("windows"), F.coalesce("common", F.lit(False)).alias("common"))
     wanted = distinct.join(common, "anchor", "left").groupBy(F.col("at.id").alias("row_id"), F.col("at.tag").alias("row_tag")).agg(F.collect_list(pick).alias("wanted"))
     wanted = materialize(wanted)
-
-    def spell(part: pa.RecordBatch) -> pa.RecordBatch | None:
-        """The words of the wanted segments, one row per segment, or per window where the anchor is common."""
-        data, offsets = text_bytes(part["text"])
-        words = split_words(data, offsets)
-        lists, items = part["wanted"], part["wanted"].flatten()
-        row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
-        first, count, is_common = (items.field(f).to_numpy(zero_copy_only=False) for f in ("first", "windows", "common"))
-        each = np.where(is_common, count, 1)
-        item = np.repeat(np.arange(len(row)), each)
-        offset = np.arange(len(item)) - np.repeat(np.cumsum(each) - each, each)
-        start = words.first[row[item]] + first[item] + offset
-        size = np.where(is_common, window, count + window - 1)[item]
-        anchor, content, copies = (items.field(f).take(pa.array(item)) for f in ("anchor", "content", "copies"))
-        shard = np.where(is_common[item], stretch_hashes(words.hash, start, size).view(np.int64), anchor.to_numpy())
+    chosen = lambda which: wanted.withColumn("wanted", F.filter("wanted", which)).where(F.size("wanted") > 0)
+    indexed, spread = chosen(lambda x: ~x["common"]), materialize(chosen(lambda x: x["common"]))
+
+    def places_of(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, pa.StructArray]:
+        """The words of the texts, and the first word and number of windows of each wanted segment."""
+        words = split_words(*text_bytes(part["text"]))
+        items = part["wanted"].flatten()
+        row = np.repeat(np.arange(len(part)), part["wanted"].value_lengths().to_numpy())
+        return words, words.first[row] + items.field("first").to_numpy(), items.field("windows").to_numpy(), items
+
+    def spell(part: pa.RecordBatch) -> pa.RecordBatch:
+        """The words of the wanted segments."""
+        words, start, count, items = places_of(part)
+        size = count + window - 1
         ends = np.concatenate([[0], np.cumsum(size)])
         picked = words.hash[np.repeat(start - ends[:-1], size) + np.arange(int(ends[-1]))]
         spelled = np.ascontiguousarray(picked.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES])
-        binary = pa.BinaryArray.from_buffers(pa.binary(), len(item), [None, pa.py_buffer((ends * _WORD_BYTES).astype(np.int32)), pa.py_buffer(spelled)])
-        return pa.record_batch({"shard": shard, "anchor": anchor, "content": content, "copies": copies, "offset": offset.astype(np.int32), "words": binary})
+        binary = pa.BinaryArray.from_buffers(pa.binary(), len(items), [None, pa.py_buffer((ends * _WORD_BYTES).astype(np.int32)), pa.py_buffer(spelled)])
+        return pa.record_batch({**{f: items.field(f) for f in ("anchor", "content", "copies")}, "words": binary})
+
+    def single(part: pa.RecordBatch) -> pa.RecordBatch:
+        """Every window of the wanted segments, with a hash of its words."""
+        words, start, count, items = places_of(part)
+        item = np.repeat(np.arange(len(items)), count)
+        begin = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+        code = stretch_hashes(words.hash, start[item] + begin, window).view(np.int64)
+        return pa.record_batch({**{f: items.field(f).take(pa.array(item)) for f in ("anchor", "content", "copies")}, "begin": begin.astype(np.int32), "code": code})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_keys(batches, "shard", shard_segments):
+        for table in whole_keys(batches, "anchor", shard_segments):
             spelled = table["words"].combine_chunks()
             sizes = np.asarray(pa.compute.binary_length(spelled)) // _WORD_BYTES
             hashes = np.zeros((int(sizes.sum()), 8), np.uint8)
@@ -157,14 +165,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             segment, place = segment[order], place[order]
             new = np.flatnonzero(np.concatenate([np.ones(min(len(place), 1), bool), (segment[1:] != segment[:-1]) | (place[1:] != place[:-1] + 1)]))
             of = pa.array(segment[new])
-            begin = place[new] + table["offset"].to_numpy()[segment[new]]
             count = np.diff(np.append(new, len(place)))
-            yield pa.record_batch({"anchor": table["anchor"].take(of).combine_chunks(), "content": table["content"].take(of).combine_chunks(), "begin": begin.astype(np.int32), "count": count.astype(np.int32)})
-
-    spelled = map_texts(
-        texts.join(wanted, same_row(texts, wanted)).select("text", "wanted"), "text", spell, "shard long, anchor long, content long, copies long, offset int, words binary"
-    )
-    again = spelled.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "anchor long, content long, begin int, count int")
+            yield pa.record_batch({"anchor": table["anchor"].take(of).combine_chunks(), "content": table["content"].take(of).combine_chunks(), "begin": place[new].astype(np.int32), "count": count.astype(np.int32)})
+
+    texts_with = lambda rows: texts.join(rows, same_row(texts, rows)).select("text", "wanted")
+    spelled = map_texts(texts_with(indexed), "text", spell, "anchor long, content long, copies long, words binary")
+    again = spelled.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "anchor long, content long, begin int, count int")
+    singles = materialize(map_texts(texts_with(spread), "text", single, "anchor long, content long, copies long, begin int, code long"))
+    repeated = materialize(singles.groupBy("code").agg(F.sum("copies").alias("copies")).where("copies > 1").select("code"))
+    again = again.unionByName(singles.join(repeated, "code", "left_semi").select("anchor", "content", "begin", F.lit(1).alias("count")))
     again = again.groupBy("anchor", "content").agg(F.collect_set(F.struct("begin", "count")).alias("ranges"))
     places = found.join(again, ["anchor", "content"]).select("id", "tag", F.transform("ranges", lambda r: F.struct((F.col("first") + r["begin"]).alias("first"), r["count"].alias("count"))).alias("ranges"))
     places = materialize(places.groupBy(F.col("id").alias("row_id"), F.col("tag").alias("row_tag")).agg(F.flatten(F.collect_list("ranges")).alias("ranges")))

@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from rigsight.llm import repeats
 from rigsight.llm.fm_index import FMIndex
+from rigsight.llm.groups import whole_keys
 from rigsight.llm.repeats import remove_repeats
 
 
@@ -50,6 +52,19 @@ def test_equal_to_brute_force(spark, window, shard):
     assert got == sorted(plain(texts, window))
 
 
+def test_no_task_holds_all_copies_of_a_common_passage(spark, monkeypatch):
+    def checked(batches, key, rows):
+        for table in whole_keys(batches, key, rows):
+            assert max(Counter(table[key].to_pylist()).values()) <= rows
+            yield table
+
+    monkeypatch.setattr(repeats, "whole_keys", checked)
+    passage = " ".join(f"p{i}" for i in range(50))
+    texts = [f"{' '.join(f'a{i}.{k}' for k in range(40))} {passage} b{i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r)[1:] for r in remove_repeats(docs, shard_segments=10).collect()) == sorted(plain(texts, 35))
+
+
 def test_whole_table_and_empty_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = docs.select("doc_id", "text").collect()
