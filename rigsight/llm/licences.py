@@ -1,9 +1,12 @@
 """Licence notices in texts, whole or in part.
 
-All licence templates go into one suffix automaton over words.  Reading a text
+All licence templates go into suffix automata over words, notices and whole texts
+apart, so that a long match with a text doesn't hide a notice inside it.  Reading a text
 through it gives, at every word, the longest stretch ending there that occurs
 in some template.  Long stretches that follow each other in the same template
-are chained, across small changes, into a span that covers a share of it.
+are chained, across small changes, into a span that covers a share of it.  The
+templates are short notices and whole licence texts, of which excerpts count too.
+Where licences share a passage, the one that covers more of the text counts.
 
 Only words in an unbroken row of word pairs known from the templates are read;
 no match of the least length can lie elsewhere.
@@ -14,6 +17,8 @@ alike.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -58,9 +63,17 @@ TEMPLATES = {
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
+#: Whole texts that differ from another licence's text mostly by a name: the other label, its name, and the new name.
+RENAMED = {"agpl-3": ("gpl-3", "GNU General Public", "GNU Affero General Public"), "cc-by": ("cc-by-sa", "Attribution-ShareAlike", "Attribution")}
+
 LEAST_MATCH = 4
+#: Templates of this many words are whole texts; shorter matches with them are common phrases.
+LONG_TEMPLATE = 100
+LEAST_LONG_MATCH = 8
 WIDEST_GAP = 12
+#: A span counts if it covers this share of its template, or this many words.
 LEAST_SHARE = 0.75
+LEAST_EXCERPT = 30
 _PAIR_BITS = 20
 
 
@@ -73,6 +86,16 @@ class Span(NamedTuple):
     share: float
 
 
+def known_templates() -> dict[str, list[str]]:
+    """The notices and the whole texts of all licences, by label."""
+    found = {label: list(texts) for label, texts in TEMPLATES.items()}
+    for file in sorted(files("rigsight.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        label, text = file.name.split(".")[0], " ".join(file.read_text("utf-8").split())
+        found[label].append(text)
+        found |= {new: [*found[new], re.sub(old_name, name, text, flags=re.I)] for new, (old, old_name, name) in RENAMED.items() if old == label}
+    return found
+
+
 def _words(texts: list[str]) -> list[np.ndarray]:
     data, offsets = text_bytes(pa.array(texts, pa.string()))
     words = split_words(LOWER[data], offsets, NOT_ALNUM)
@@ -149,7 +172,8 @@ class Scanner:
         # Phrases come first in ``labels`` and ``sizes``; a template's number is at least ``phrases``.
         sequences = _words([*phrases, *(text for texts in templates.values() for text in texts)])
         self.sizes, self.phrases = [len(s) for s in sequences], len(phrases)
-        self.automaton = SuffixAutomaton([s.tolist() for s in sequences])
+        self.automaton = SuffixAutomaton([s.tolist() if len(s) < LONG_TEMPLATE else [] for s in sequences])
+        self.long = SuffixAutomaton([s.tolist() if len(s) >= LONG_TEMPLATE else [] for s in sequences])
         self.least = min([LEAST_MATCH, *self.sizes[: self.phrases]])
         self.heard: list[list[int]] = [[] for _ in self.automaton.next]  # phrases that end where a state's stretches end
         for number, sequence in enumerate(sequences[: self.phrases]):
@@ -173,12 +197,14 @@ class Scanner:
     def scan(self, words: list[int], offset: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, int, int]]]:
         """Phrase places (phrase, first word) and maximal matches (template, its word, first word, length) in a stretch."""
         places, matches = [], []
-        steps = list(self.automaton.read(words))
-        for at, (state, length) in enumerate(steps):
-            places += [(n, offset + at - self.sizes[n] + 1) for n in self.heard[state] if self.sizes[n] <= length]
-            if length >= LEAST_MATCH and not (at + 1 < len(steps) and steps[at + 1][1] == length + 1):
-                found = [(n, end - length + 1) for n, end in self.automaton.ends[state] if n >= self.phrases]
-                matches += [(n, there, offset + at - length + 1, length) for n, there in found]
+        for automaton, least in ((self.automaton, LEAST_MATCH), (self.long, LEAST_LONG_MATCH)):
+            steps = list(automaton.read(words)) if automaton is self.automaton or len(words) >= least else []
+            for at, (state, length) in enumerate(steps):
+                if automaton is self.automaton:
+                    places += [(n, offset + at - self.sizes[n] + 1) for n in self.heard[state] if self.sizes[n] <= length]
+                if length >= least and not (at + 1 < len(steps) and steps[at + 1][1] == length + 1):
+                    found = [(n, end - length + 1) for n, end in automaton.ends[state] if n >= self.phrases]
+                    matches += [(n, there, offset + at - length + 1, length) for n, there in found]
         return places, matches
 
     def chain(self, matches: list[tuple[int, int, int, int]]) -> list[Span]:
@@ -188,19 +214,43 @@ class Scanner:
             size = self.sizes[number]
             first, end, reached, covered = open_.get(number, (here, here, there, 0))
             skip = max(0, end - here, reached - there)  # words that the chain has already
-            if covered and (here - end > WIDEST_GAP or skip >= length or there + skip - reached > size // 2):
+            if covered and (here - end > WIDEST_GAP or skip >= length or there + skip - reached > min(size, LONG_TEMPLATE) // 2):
                 if skip >= length and here < end:
                     continue
                 spans.append((number, first, end, covered))
                 first, covered, skip = here, 0, 0
             open_[number] = first, here + length, there + length, covered + length - skip
         spans += [(number, first, end, covered) for number, (first, end, _, covered) in open_.items()]
-        return sorted({Span(self.labels[n], first, end, covered / self.sizes[n]) for n, first, end, covered in spans if covered >= LEAST_SHARE * self.sizes[n]}, key=lambda s: (s.first_word, s.label, -s.share))
+        return self._best([(first, end, covered, n) for n, first, end, covered in spans if covered >= min(LEAST_SHARE * self.sizes[n], LEAST_EXCERPT)])
+
+    def _best(self, spans: list[tuple[int, int, int, int]]) -> list[Span]:
+        """One span per licence and place, without those that lie mostly in a span of another licence that covers more."""
+        spans.sort()
+        beaten = set()
+        for i, (_, end, covered, number) in enumerate(spans):
+            for j in range(i + 1, len(spans)):
+                first, other_end, other_covered, other = spans[j]
+                if first >= end:
+                    break
+                less = i if covered < other_covered else j
+                if self.labels[number] != self.labels[other] and covered != other_covered and 2 * (min(end, other_end) - first) > spans[less][1] - spans[less][0]:
+                    beaten.add(less)
+        merged: dict[str, list[Span]] = {}
+        for i, (first, end, covered, number) in enumerate(spans):
+            if i in beaten:
+                continue
+            label, share = self.labels[number], covered / self.sizes[number]
+            known = merged.setdefault(label, [])
+            if known and first < known[-1].end_word:
+                last = known.pop()
+                first, end, share = last.first_word, max(end, last.end_word), max(share, last.share)
+            known.append(Span(label, first, end, share))
+        return sorted((s for known in merged.values() for s in known), key=lambda s: (s.first_word, s.label))
 
 
 def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, list[str]] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: the id, ``n_words``, ``places`` of the phrases, and ``spans`` that follow a template."""
-    phrases, templates = PHRASES if phrases is None else phrases, TEMPLATES if templates is None else templates
+    phrases, templates = PHRASES if phrases is None else phrases, known_templates() if templates is None else templates
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(Scanner(phrases, templates))
     place = pa.struct([("label", pa.string()), ("first_word", pa.int64())])
