@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsight.llm.bpe import encode_texts
+from rigsight.llm.collocations import collocations
 from rigsight.llm.html_text import extract_text
 from rigsight.llm.leaks import find_leaks
 from rigsight.llm.licences import scan_licences
@@ -21,6 +22,7 @@ from rigsight.llm.repeats import remove_repeats
 from rigsight.llm.secrets import find_secrets, span_list
 from rigsight.llm.simhash import near_duplicates
 from rigsight.llm.token_counts import count_tokens
+from rigsight.llm.top_scores import top_scores
 from rigsight.llm.warc import page_records, read_archives, write_archives
 from rigsight.session import checkpoint_dir, delete_at_exit
 from rigsight.sources.tables import read_table
@@ -115,3 +117,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     delete_at_exit(spark, path)
     write_archives(read_table(spark, root, "pages"), path)
     return page_records(read_archives(spark, path))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The most typical phrases of every language in the documents."""
+    return collocations(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, to measure approximate indexes against."""
+    return top_scores(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
