@@ -4,19 +4,22 @@ The corpus is read as a weighted de Bruijn graph: nodes are pairs of words, and
 an edge from its first pair to its last.  Every word starts one edge.  Where its piece of
 text ends too early, the missing words are left open; these are the piece-end corrections.
 
-1. Equal edges are added up.
-2. The flow through a node, which is the sum of its edges and open ends, is the count of its
-   pair.  The flow through all pairs that begin with a word is the count of the word.
+1. Words are counted.  The most frequent ones get short codes, at most ``MOST_CODES``, so that an
+   edge between them is one number; the others keep their 64-bit hash.
+2. Equal edges are added up.  The flow through a node, which is the sum of its edges and open
+   ends, is the count of its pair.
 3. A node that one edge alone enters and leaves is folded into the unary path it lies on.
    Such a pair never stands without the longer phrase, so it is no result of its own.
-4. Phrases are scored by their weakest cut, and the words behind the hashes are spelled out.
+4. Phrases are scored by their weakest cut and spelled out.
 
-Words are 64-bit hashes until then, other for each language.  Null texts have no words; a
-null language counts as ``und``.  Repeated rows count again.  Other columns are ignored.
+The same word counts as another one in each language.  Null texts have no words; a null
+language counts as ``und``.  Repeated rows count again.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,60 +31,90 @@ from rigsight.operators.series import materialize
 
 NO_LANGUAGE = "und"
 RANKED_TOGETHER = 100_000
+CODE_BITS = 21
+MOST_CODES = 2**CODE_BITS - 1
+_SIGN = np.uint64(1 << 63)
 _PIECE_END = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _NO_WORD = _PIECE_END | np.isin(np.arange(256), [0x20, 0x09])
 
 
 def read_words(part: pa.RecordBatch) -> tuple[np.ndarray, Words, np.ndarray]:
-    """The lower-case bytes of the texts, their words, and each word's key, which also depends on the language."""
+    """The lower-case bytes of the texts, their words, and each word's key, a negative number that also depends on the language."""
     data, offsets = text_bytes(part["text"])
     data = LOWER[data]
     words = split_words(data, offsets, _NO_WORD)
     seed = part["seed"].to_numpy().view(np.uint64)
-    return data, words, np.maximum(mix(words.hash ^ seed[words.text]), np.uint64(1)).view(np.int64)
+    return data, words, (mix(words.hash ^ seed[words.text]) | _SIGN).view(np.int64)
+
+
+def word_list(part: pa.RecordBatch) -> pa.RecordBatch:
+    """Every different word of the texts with its number of places."""
+    data, words, key = read_words(part)
+    different, at, count = np.unique(key, return_index=True, return_counts=True)
+    text = data.tobytes()
+    spelled = pa.array([text[a:b].decode() for a, b in zip(words.start[at], words.end[at])], pa.string())
+    return pa.record_batch({"key": different, "lang": part["lang"].take(pa.array(words.text[at])), "word": spelled, "n": count})
+
+
+def short_codes(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each key in the sorted ``known`` ones, from 1; other keys stay as they are."""
+    if not len(known):
+        return keys
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at + 1, keys)
+
 
+def edges(part: pa.RecordBatch, known: np.ndarray) -> pa.RecordBatch:
+    """One edge per word: itself and the next two words of its piece, 0 behind the end.
 
-def edges(part: pa.RecordBatch) -> pa.RecordBatch:
-    """One edge per word: its own key and those of the next two words of its piece, 0 behind the end."""
+    ``x`` holds the codes side by side.  If only the last word has none, ``z`` holds its key.
+    Otherwise ``x`` is negative, and ``x``, ``y`` and ``z`` hold the keys of one word each.
+    """
     data, words, key = read_words(part)
+    code = short_codes(key, known)
     piece = np.cumsum(_PIECE_END[data])[words.start] if len(words.start) else words.start
     follow = []
     for ahead in (1, 2):
         same = np.zeros(len(key), bool)
         same[:-ahead] = (piece[ahead:] == piece[:-ahead]) & (words.text[ahead:] == words.text[:-ahead])
-        follow.append(np.where(same, np.roll(key, -ahead), 0))
-    return pa.record_batch({"a": key, "b": follow[0], "c": follow[1]})
-
-
-def spelled(part: pa.RecordBatch) -> pa.RecordBatch:
-    """Every different word of the texts once."""
-    data, words, key = read_words(part)
-    different, at = np.unique(key, return_index=True)
-    text = data.tobytes()
-    return pa.record_batch({"key": different, "lang": part["lang"].take(pa.array(words.text[at])), "word": pa.array([text[a:b].decode() for a, b in zip(words.start[at], words.end[at])], pa.string())})
-
-
-def word_totals(part: pa.RecordBatch) -> pa.RecordBatch:
-    """The number of words of each text."""
-    data, offsets = text_bytes(part["text"])
-    inside = ~_NO_WORD[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    first = offsets[:-1][offsets[:-1] < offsets[1:]]
-    begins[first] = inside[first]
-    total = np.concatenate([[0], np.cumsum(begins)])
-    return pa.record_batch({"lang": part["lang"], "n": total[offsets[1:]] - total[offsets[:-1]]})
-
-
-def count_phrases(texts: DataFrame, least_count: int) -> DataFrame:
-    """Words ``(a, 0, 0)``, pairs ``(a, b, 0)`` and triples ``(a, b, c)`` that occur ``least_count`` times or more."""
-    graph = map_texts(texts.select("text", "seed"), "text", edges, "a long, b long, c long").groupBy("a", "b", "c").agg(F.count("*").alias("n"))
-    flow = graph.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    words = flow.groupBy("a").agg(F.sum("n").alias("n"))
-    none = F.lit(0).cast("long")
-    levels = [graph.where("c <> 0"), flow.where("b <> 0").withColumn("c", none), words.withColumns({"b": none, "c": none})]
-    often = [level.where(F.col("n") >= least_count).select("a", "b", "c", "n") for level in levels]
-    return materialize(often[0].unionByName(often[1]).unionByName(often[2]))
+        follow.append(np.where(same, np.arange(len(key)) + ahead, len(key)))
+    code, key = np.append(code, 0), np.append(key, 0)
+    a, b, c = code[:-1], code[follow[0]], code[follow[1]]
+    short = (a >= 0) & (b >= 0)
+    packed = (a << 2 * CODE_BITS) | (b << CODE_BITS) | np.maximum(c, 0)
+    return pa.record_batch({"x": np.where(short, packed, key[:-1]), "y": np.where(short, 0, key[follow[0]]), "z": np.where(short, np.minimum(c, 0), key[follow[1]])})
+
+
+def count_phrases(texts: DataFrame, words: DataFrame, least_count: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b, n)`` and triples ``(a, b, c, n)`` that occur ``least_count`` times or more, as keys of ``words``."""
+    common = words.where(F.col("n") >= least_count).orderBy(F.desc("n")).select("key").limit(MOST_CODES)
+    known = np.sort(common.toArrow()["key"].to_numpy())
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    graph = map_texts(texts.select("text", "seed"), "text", lambda part: edges(part, shared.value), "x long, y long, z long")
+    graph = graph.groupBy("x", "y", "z").agg(F.count("*").alias("n"))
+    # An edge of codes loses its last one by a shift; what is left still tells the pair.
+    pair = [F.when(F.col("x") >= 0, F.shiftright("x", CODE_BITS)).otherwise(F.col("x")).alias("x"), "y"]
+    flow = graph.select(*pair, "n").groupBy("x", "y").agg(F.sum("n").alias("n"))
+    often = F.col("n") >= least_count
+    none = F.lit(None).cast("long")
+    # Both levels read one shuffle: conditions on words alone would be pushed below it and make two.
+    found = materialize(graph.where(often).unionByName(flow.where(often).withColumn("z", none)))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.append(0, shared.value)
+        for batch in batches:
+            x, y = batch["x"].to_numpy(), batch["y"].to_numpy()
+            is_pair = batch["z"].is_null().to_numpy(zero_copy_only=False)
+            z = batch["z"].fill_null(0).to_numpy()
+            whole = np.where(is_pair, x << CODE_BITS, x)
+            word = lambda place: table[np.where(x >= 0, whole >> place * CODE_BITS & (1 << CODE_BITS) - 1, 0)]
+            a, b = (np.where(x >= 0, word(place), other) for place, other in ((2, x), (1, y)))
+            c = np.where((x >= 0) & (z == 0), word(0), z)
+            yield pa.record_batch({"a": a, "b": b, "c": c, "n": batch["n"], "is_pair": is_pair})
+
+    found = found.mapInArrow(keys, "a long, b long, c long, n long, is_pair boolean").where("b <> 0")
+    found = materialize(found.where("is_pair or c <> 0"))
+    return found.where("is_pair").select("a", "b", "n"), found.where("not is_pair").select("a", "b", "c", "n")
 
 
 def passages(triples: DataFrame) -> DataFrame:
@@ -110,14 +143,15 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     lang = F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE))
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("seed"))
-    totals = materialize(map_texts(texts.select("text", "lang"), "text", word_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")))
-    often = count_phrases(texts, least_count)
-    words = materialize(often.where("b = 0").select("a", "n"))
-    pairs = materialize(often.where("b <> 0 and c = 0").select("a", "b", "n"))
+    listed = map_texts(texts, "text", word_list, "key long, lang string, word string, n long")
+    listed = materialize(listed.groupBy("key").agg(F.any_value("lang").alias("lang"), F.any_value("word").alias("word"), F.sum("n").alias("n")))
+    totals = materialize(listed.groupBy("lang").agg(F.sum("n").alias("n")))
+    pairs, triples = count_phrases(texts, listed, least_count)
+    words = materialize(listed.where(F.col("n") >= least_count).withColumnRenamed("key", "a"))
     word_count = lambda c, name: words.select(F.col("a").alias(c), F.col("n").alias(name))
     pair_count = lambda c, d, name: pairs.select(F.col("a").alias(c), F.col("b").alias(d), F.col("n").alias(name))
 
-    triples = often.where("c <> 0").join(pair_count("a", "b", "first_pair"), ["a", "b"]).join(pair_count("b", "c", "last_pair"), ["b", "c"])
+    triples = triples.join(pair_count("a", "b", "first_pair"), ["a", "b"]).join(pair_count("b", "c", "last_pair"), ["b", "c"])
     triples = materialize(triples.join(word_count("a", "first"), "a").join(word_count("c", "last"), "c"))
     longer = triples.withColumn("edge", F.xxhash64("a", "b", "c")).join(passages(triples), "edge", "left")
     cut = lambda k, first, rest: F.struct(cut_score("n", first, rest).alias("score"), F.lit(k).alias("k"), F.col(first).alias("l"), F.col(rest).alias("r"))
@@ -129,10 +163,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     shorter = shorter.select("a", "b", F.lit(0).cast("long").alias("c"), "n", cut(1, "first", "last").alias("cut"), F.lit(2).cast("long").alias("passage_words"))
 
     found = materialize(longer.unionByName(shorter))
-    spell = map_texts(texts, "text", spelled, "key long, lang string, word string")
-    spell = materialize(spell.join(words.select(F.col("a").alias("key")), "key", "left_semi").dropDuplicates(["key"]))
     for c in "abc":
-        word = spell.select(F.col("key").alias(c), F.col("word").alias(f"word_{c}"), *(["lang"] if c == "a" else []))
+        word = words.select(F.col("a").alias(c), F.col("word").alias(f"word_{c}"), *(["lang"] if c == "a" else []))
         found = found.join(word, c, "left")
     found = materialize(found.select("lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"), F.col("n").alias("a"), "cut.l", "cut.r", "cut.score", "passage_words"))
 

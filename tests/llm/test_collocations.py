@@ -36,9 +36,11 @@ def plain(rows: list[tuple], least: int, top: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("together", [100_000, 7])
-def test_equal_to_plain_counting(spark, monkeypatch, together):
+@pytest.mark.parametrize(("together", "codes"), [(100_000, 2**21 - 1), (7, 4)])
+def test_equal_to_plain_counting(spark, monkeypatch, together, codes):
+    """Also with fewer codes than words, and with a language ranked in parts."""
     monkeypatch.setattr(module, "RANKED_TOGETHER", together)
+    monkeypatch.setattr(module, "MOST_CODES", codes)
     rng = np.random.default_rng(1)
     words = ["The", "thE", "oil", "É", "é", "a\x0cb", "x.", "rig,", "x", "\x85", "pump\n"]
     rows = [(" ".join(rng.choice(words, int(rng.integers(0, 40)))), ["en", "de", None, "und"][int(rng.integers(4))]) for _ in range(300)]
