@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigsight.operators import activity
 from rigsight.operators.cleaning import write_partitioned
+from rigsight.operators.decisions import Fact, Rule, label_by_own_rules
 from rigsight.operators.intervals import label_runs
-from rigsight.operators.rules import RuleSet, hold_last_state, load_rule_set, lookup_state, decision_lookup
+from rigsight.operators.rules import FACT_IDS, RuleSet, hold_last_state, load_rule_set, lookup_state, decision_lookup
 from rigsight.plans.common import LABELED_CTE, labeled, table
 
 
@@ -17,6 +20,27 @@ def rule_label_wells(spark: SparkSession, root: str) -> DataFrame:
     return labeled(spark, root).select("sample_id", "well_id", "seq", "ts", "state")
 
 
+#: Facts on weight on bit and pump pressure tell circulating (121) and static (124) off slips, which the standard rules lack.
+OWN_FACTS = (Fact(107, "wob", ">", 5), Fact(108, "spp", ">", 500))
+OWN_RULES: tuple[Rule, ...] = (
+    ((107, 103), (119,)),
+    ((107, -103), (120,)),
+    ((-101, -107, 105, 106, 102, 108), (121,)),
+    ((-101, -107, 105, 106, -102), (124,)),
+)
+OWN_GOALS = (119, 120, 121, 124)
+
+
+def label_with_own_facts(spark: SparkSession, root: str, facts: Sequence[Fact] = OWN_FACTS, rules: Sequence[Rule] = OWN_RULES,
+                         goals: Sequence[int] = OWN_GOALS) -> DataFrame:
+    """Rig state of every sample, with a user's own facts and rules taking precedence over the standard ones."""
+    channels = sorted({c for f in facts for c in (f.channel, f.minus) if c} - {"speed", "block_weight"})
+    samples = labeled(spark, root, channels, keep_facts=True)
+    samples = label_by_own_rules(samples, facts, rules, goals, {number: F.col(name) for name, number in FACT_IDS.items()})
+    names = table(spark, root, "rig_states").select(F.col("code").alias("state"), "name")
+    return samples.select("sample_id", "well_id", "seq", "state").join(names, "state", "left").select("sample_id", "well_id", "seq", "state", "name")
+
+
 def write_labeled_table(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> None:
     """Write clean samples with their raw channels and the rule state, partitioned by well."""
     write_partitioned(labeled(spark, root, None).drop("speed"), out, fmt)
@@ -186,3 +210,16 @@ LABEL_REVIEW_WORKLIST_SQL = LABELED_CTE + """, marked AS (
   FROM numbered WHERE needs GROUP BY well_id, stretch
 )
 SELECT *, row_number() OVER (PARTITION BY well_id ORDER BY end_ts - start_ts DESC, first_seq) AS priority FROM stretches"""
+
+LABEL_WITH_OWN_FACTS_SQL = LABELED_CTE + """, own AS (
+  SELECT l.*, coalesce(last_value(wob IGNORE NULLS) OVER so_far, 0) > 5 AS weighted, coalesce(last_value(spp IGNORE NULLS) OVER so_far, 0) > 500 AS pressed
+  FROM labeled l WINDOW so_far AS (PARTITION BY well_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), decided AS (
+  SELECT sample_id, well_id, seq, CASE
+      WHEN weighted THEN CASE WHEN rotating THEN 119 ELSE 120 END
+      WHEN NOT drilling AND static AND loaded AND pumping AND pressed THEN 121
+      WHEN NOT drilling AND static AND loaded AND NOT pumping THEN 124
+      ELSE state END AS state
+  FROM own
+)
+SELECT sample_id, well_id, seq, state, name FROM decided LEFT JOIN rig_states ON code = state"""
