@@ -4,9 +4,12 @@ Every element is hashed with all it holds, and Spark counts on how many pages of
 a host each such subtree occurs.  Subtrees that recur on many pages of their
 host are the site's template and are deleted.  What is marked as a menu, notice,
 advert and the like is deleted as well, so that hosts with few pages are cleaned
-too.  Inside articles a subtree counts once per different article, so that
-notices repeated across articles go while an article repeated on many pages
-stays whole.
+too.
+
+Inside articles less is deleted, since articles may share sentences: of recurring
+subtrees only those that look like the site's, which are containers with a class, id or role
+and blocks that hold links alone, and of marked ones only those whose class or role as a
+whole names a part of a site.  A subtree there counts once per different article.
 
 Null and empty pages have an empty text.  Broken markup is read as browsers do:
 open elements end with their parents, and a tag that never ends is dropped.
@@ -32,19 +35,17 @@ from rigsight.operators.series import materialize
 LEAST_PAGES = 5
 
 _TAG = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[!?/][^>]*(?:>|\Z)|[a-zA-Z/][^>]*\Z)""", re.S)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARK_WORDS = re.compile(r"[a-z]+")
 _WORD = re.compile(r"\w")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: An article that would lose more text than this, and more than it keeps, is an edited copy of others and stays whole.
-LONGEST_NOTICES = 1000
 #: Parts of sentences, lists and tables.  Equal ones occur on unrelated pages, so they only go with what holds them.
 PARTS = INLINE | {"li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "option"}
-#: Articles on different things may share these too.
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that hold an article's parts.  With a class, id or role, a recurring one belongs to the site.
+CONTAINERS = {"div", "section", "figure", "details", "header", "center", "fieldset"}
 CONTENT = ("article", "main")
 #: Elements that are never part of the text.
 SITE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
@@ -54,6 +55,10 @@ SITE_MARKS = {
     "notices", "popup", "modal", "overlay", "newsletter", "subscribe", "signup", "sidebar", "complementary", "menu", "nav", "navbar", "navigation",
     "breadcrumb", "breadcrumbs", "footer", "contentinfo", "masthead", "comment", "comments", "respond", "disqus", "share", "sharing", "social", "related", "search",
 }
+#: Sections of an article may be about these, and their ids are then named so.
+TOPICS = {"ad", "ads", "advertisement", "banner", "consent", "cookie", "cookies", "gdpr", "menu", "navigation", "notice", "notices", "promotion", "related", "search", "share", "sharing", "social"}
+#: With these, a site mark still names a part of the site, as in ``share-buttons``.
+MARK_ENDINGS = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "links", "list", "section", "slot", "widget", "wrapper"}
 #: These mark a site's header only outside the article, which may have a header of its own.
 HEADER_MARKS = {"header"}
 #: Elements that end an open paragraph or list item of the same kind.
@@ -61,18 +66,32 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 class Node(NamedTuple):
-    """An element: its tag, marks, parent, and the range of pieces inside it."""
+    """An element: its tag, all words in its class, id and role, whether its class or role names a site part, its parent, and the pieces inside it."""
 
     tag: str
     marks: set[str]
+    is_site: bool
     parent: int
     first: int
     end: int
 
 
+def _marks(attributes: str) -> tuple[set[str], bool]:
+    """All words in an element's class, id and role, and whether a whole class or role names a part of a site."""
+    marks: set[str] = set()
+    is_site = False
+    for found in _MARKS.finditer(attributes):
+        for name in (found[2] or found[3] or found[4] or "").lower().split():
+            words = set(_MARK_WORDS.findall(name))
+            marks |= words
+            heading = found[1].lower() == "id" and words & TOPICS
+            is_site |= bool(words & SITE_MARKS) and words <= SITE_MARKS | MARK_ENDINGS and not heading
+    return marks, is_site
+
+
 def parse(page: str) -> tuple[list[Node], list[str | None], list[int]]:
     """Elements in order of their opening tags, pieces (text, or None where a block begins or ends), and the pieces' hashes."""
-    nodes: list[list] = [["", set(), -1, 0, 0]]
+    nodes: list[list] = [["", set(), False, -1, 0, 0]]
     pieces: list[str | None] = []
     codes: list[int] = []
     stack = [0]
@@ -84,7 +103,7 @@ def parse(page: str) -> tuple[list[Node], list[str | None], list[int]]:
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            nodes[stack.pop()][4] = len(pieces)
+            nodes[stack.pop()][5] = len(pieces)
 
     while at < len(page):
         found = _TAG.search(page, at)
@@ -117,25 +136,37 @@ def parse(page: str) -> tuple[list[Node], list[str | None], list[int]]:
                 depth -= 1
             if depth and nodes[stack[depth]][0] in ends:
                 close(depth)
-        marks = {w for m in _MARKS.finditer(found[3]) for w in _MARK_WORDS.findall((m[1] or m[2] or m[3] or "").lower())} if found[3] else set()
-        nodes.append([tag, marks, stack[-1], len(pieces), 0])
+        marks, is_site = _marks(found[3]) if found[3] else (set(), False)
+        nodes.append([tag, marks, is_site, stack[-1], len(pieces), 0])
         stack.append(len(nodes) - 1)
     close(0)
     return [Node(*n) for n in nodes], pieces, codes
 
 
-def _articles(nodes: list[Node]) -> tuple[list[int], set[int], dict[int, int]]:
-    """The outermost article elements, all elements that hold one, and all elements inside one with the article they are in."""
+def _articles(nodes: list[Node], pieces: list[str | None]) -> tuple[list[int], set[int], dict[int, int]]:
+    """The outermost article elements, all elements that hold one, and all elements inside one with the article they are in.
+
+    If more text stands in plain paragraphs elsewhere, the articles are teasers and the page is read as a whole.
+    """
     kind = next((k for k in CONTENT if any(n.tag == k and not n.marks & SITE_MARKS for n in nodes)), None)
     articles: list[int] = []
     inside: dict[int, int] = {}
     within: dict[int, int] = {}  # as ``inside``, with the articles themselves
+    site: set[int] = set()
+    elsewhere = 0
+    size = lambda n: sum(len(p) for p in pieces[n.first : n.end] if p)
     for number, node in enumerate(nodes):
         if node.parent in within:
             inside[number] = within[number] = within[node.parent]
         elif node.tag == kind and not node.marks & SITE_MARKS:
             articles.append(number)
             within[number] = number
+        elif node.parent in site or node.tag in SITE_TAGS or node.marks & SITE_MARKS:
+            site.add(number)
+        elif node.tag == "p":
+            elsewhere += size(node)
+    if articles and elsewhere > sum(size(nodes[i]) for i in articles):
+        articles, inside = [], {}
     holders = {i for i, n in enumerate(nodes) if n.tag in ("", "html", "body")}
     for number in articles:
         while number not in holders:
@@ -167,7 +198,7 @@ def _separate(nodes: list[Node], pieces: list[str | None], holders: set[int], in
 
     def alone(number: int, node: Node) -> bool:
         if number in inside:
-            return node.tag not in PARTS and node.tag not in HEADINGS
+            return node.tag not in PARTS and (loose[node.first] == loose[node.end] or (node.tag in CONTAINERS and bool(node.marks)))
         around = nodes[node.parent]
         return node.tag not in PARTS or loose[around.first] == loose[around.end]
 
@@ -177,7 +208,7 @@ def _separate(nodes: list[Node], pieces: list[str | None], holders: set[int], in
 def site_subtrees(page: str) -> dict[int, int]:
     """Hashes of the elements that may belong to the site's template, each with a hash of the article it is in, or else of the page."""
     nodes, pieces, codes = parse(page)
-    _, holders, inside = _articles(nodes)
+    _, holders, inside = _articles(nodes, pieces)
     hashes = subtree_hashes(nodes, codes)
     found: dict[int, int] = {}
     for i in _separate(nodes, pieces, holders, inside):
@@ -189,7 +220,7 @@ def site_subtrees(page: str) -> dict[int, int]:
 def main_text(page: str, template: set[int]) -> str:
     """The text of all articles on the page: blocks in page order, one space between them."""
     nodes, pieces, codes = parse(page)
-    articles, holders, inside = _articles(nodes)
+    articles, holders, inside = _articles(nodes, pieces)
     recurring = []
     if template:
         hashes = subtree_hashes(nodes, codes)
@@ -198,19 +229,14 @@ def main_text(page: str, template: set[int]) -> str:
     for i, node in enumerate(nodes):
         if i in holders:
             continue
-        if node.tag in SITE_TAGS or node.marks & SITE_MARKS or (i not in inside and (node.tag == "header" or node.marks & HEADER_MARKS)):
+        if node.tag in SITE_TAGS or node.is_site or (i not in inside and (node.tag == "header" or node.marks & (SITE_MARKS | HEADER_MARKS))):
             marked.append(node)
     whole, rest = bytearray(len(pieces)), bytearray(len(pieces))
     for gone, deleted in ((whole, marked), (rest, marked + recurring)):
         for node in deleted:
             gone[node.first : node.end] = b"\1" * (node.end - node.first)
-    texts = []
-    for i in articles:
-        text, full = _join(pieces, rest, nodes[i]), _join(pieces, whole, nodes[i]) if recurring else ""
-        lost = len(full) - len(text)
-        # What is nothing but template keeps its text.
-        texts.append(full if not text or (i and lost > max(LONGEST_NOTICES, len(text))) else text)
-    return " ".join(filter(None, texts))
+    # What is nothing but template keeps its text.
+    return " ".join(filter(None, (_join(pieces, rest, nodes[i]) or _join(pieces, whole, nodes[i]) for i in articles)))
 
 
 def _join(pieces: list[str | None], gone: bytearray, node: Node) -> str:

@@ -24,6 +24,8 @@ ARTICLE = "<article><h1>T &amp; t</h1><p>One&nbsp;<b>t</b>wo\n three<br>four<p>f
         ("<p>kept<script>lost", "kept"),
         ("</p></div>a<b>b</i>c", "abc"),
         ("<article>" + "<div>" * 3000 + "deep", "deep"),
+        ('<article><section id="search"><p>How to search</p></section><p class="social-history">It began</p><div class="share-buttons">no</div></article>', "How to search It began"),
+        ("<div><p>A long story that is told here</p></div><article>teaser 1</article><article>teaser 2</article>", "A long story that is told here teaser 1 teaser 2"),
     ],
 )
 def test_one_page(page, text):
@@ -50,15 +52,15 @@ def test_notices_go_on_hosts_of_any_size_and_common_words_stay(spark):
 
 
 @pytest.mark.parametrize("tag", ["article", "main"])
-def test_notices_inside_articles_go_and_repeated_articles_stay(spark, tag):
-    page = f"<nav>no</nav><{tag}><p>Welcome to our site</p><h2>Summary</h2><p>text {{}} <b>in bold</b></p><div><p>Subscribe for more</p></div></{tag}>"
-    story = "".join(f"<p>{f'sentence {i} ' * 20}</p>" for i in range(9))
+def test_site_markup_inside_articles_goes_and_shared_text_stays(spark, tag):
+    page = f"<nav>no</nav><{tag}><p><a href=/>All news</a></p><h2>Summary</h2><p>text {{}} <b>in bold</b></p><p>Released under the MIT License.</p><div class=x7><p>Subscribe for more</p></div></{tag}>"
+    story = "".join(f"<p>{f'sentence {i} ' * 20}</p>" for i in range(4))
     rows = [(i, "http://a.example/", page.format(i)) for i in range(8)]
     rows += [(10 + i, "http://b.example/", f"{i}<{tag}><p>The same</p><p>words</p></{tag}>") for i in range(8)]
     rows += [(20 + i, "http://c.example/", f"<{tag}>{story}<p>version {i}</p></{tag}>") for i in range(8)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     for i in range(8):
-        assert got[i] == f"Summary text {i} in bold"
+        assert got[i] == f"Summary text {i} in bold Released under the MIT License."
         assert got[10 + i] == "The same words"
         assert got[20 + i] == main_text(rows[16 + i][2], set())
         assert got[20 + i].startswith("sentence 0 sentence 0")
