@@ -13,6 +13,7 @@ texts are scanned, however long.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,9 +24,8 @@ from rigsight.llm.words import map_column, map_texts
 
 KINDS = ("assign", "access", "hex", "literal")
 LEAST_SCORE = 0.6
-LONGEST_NAME = 100
-#: A value put together from more literals than this counts as text, not as a secret.
-MOST_PIECES = 50
+#: Whether a value looks like a secret is judged by its first characters; all its literals are reported.
+JUDGED = 4096
 MASK = "[secret]"
 
 _ASSIGN = re.compile(r"""(?ai:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -33,7 +33,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _OPERATOR = re.compile(r":=|=>|[=:](?![=:/])")
-_NAME_BEFORE = re.compile(r"""([A-Za-z_$][\w$.-]*)["']?\]?(?::[ \t]*[A-Za-z][\w\[\].]*)?[ \t]*$""")
+#: The name before an operator, and perhaps its type, read backwards from the operator.
+_NAME_BACKWARDS = re.compile(r"""[ \t]*(?:[\w\[\].]*[A-Za-z][ \t]*:)?\]?["']?([\w$.-]*[A-Za-z_$])""")
 _QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`""")
 _IDENTIFIER = re.compile(r"[A-Za-z_$][\w$.]*(?![\w$(\[-])")
 _BARE = re.compile(r"""([^\s"'`,;#(){}\[\]<>]+)[ \t]*(?=[;#\n]|$)""")
@@ -84,41 +85,69 @@ def value_score(value: str) -> float:
     return (0.3, 0.5, 0.8, 1.0, 1.0)[kinds] * (0.5 if " " in value else 1.0)
 
 
-def _value(text: str, at: int, constants: dict[str, list[tuple[int, int]]]) -> list[tuple[int, int]]:
-    """Spans of the literals that make up the value at ``at``."""
-    spans: list[tuple[int, int]] = []
+class Value:
+    """A value put together from literals (spans) and earlier values, which it shares and doesn't copy."""
+
+    __slots__ = ("parts", "start", "reported")
+
+    def __init__(self, parts: list[tuple[int, int] | Value], start: str):
+        self.parts, self.start, self.reported = parts, start[:JUDGED], 0.0
+
+    def report(self, score: float, found: dict[tuple[int, int], float]) -> None:
+        """Note the score of all literals in the value; what is noted with this score already is not visited again."""
+        waiting = [self]
+        while waiting:
+            value = waiting.pop()
+            if value.reported >= score:
+                continue
+            value.reported = score
+            for part in value.parts:
+                if isinstance(part, Value):
+                    waiting.append(part)
+                else:
+                    found[part] = max(score, found.get(part, 0.0))
+
+
+def _value(text: str, at: int, constants: dict[str, Value]) -> Value | None:
+    """The value at ``at``."""
+    parts: list[tuple[int, int] | Value] = []
+    start = ""
     while True:
         at = _BLANK.match(text, at).end()
         if found := _QUOTED.match(text, at):
-            spans.append(found.span(found.lastindex))
+            parts.append(found.span(found.lastindex))
         elif (found := _IDENTIFIER.match(text, at)) and found[0] in constants:
-            spans += constants[found[0]]
-        elif not spans and (found := _BARE.match(text, at)):
-            return [found.span(1)]
+            parts.append(constants[found[0]])
+        elif not parts and (found := _BARE.match(text, at)):
+            return Value([found.span(1)], found[1])
         else:
-            return spans
-        if len(spans) > MOST_PIECES:
-            return []
+            break
+        if len(start) < JUDGED:
+            start += parts[-1].start if isinstance(parts[-1], Value) else text[slice(*parts[-1])]
         more = _PLUS.match(text, found.end())
         if not more:
-            return spans
+            break
         at = more.end()
+    return Value(parts, start) if parts else None
 
 
 def assigned_literals(text: str) -> list[Secret]:
     """Literals that reach a sensitive name, by place."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, Value] = {}
     found: dict[tuple[int, int], float] = {}
+    before = last = 0  # ends of the two operators before; a name with its type holds one at most
     for operator in _OPERATOR.finditer(text):
-        line = max(text.rfind("\n", 0, operator.start()) + 1, operator.start() - LONGEST_NAME)
-        name = _NAME_BEFORE.search(text[line : operator.start()])
-        spans = _value(text, operator.end(), constants) if name else []
-        if not spans:
+        ahead = text[max(before, text.rfind("\n", before, operator.start()) + 1) : operator.start()]
+        before, last = last, operator.end()
+        name = _NAME_BACKWARDS.match(ahead[::-1])
+        value = _value(text, operator.end(), constants) if name else None
+        if not value:
             continue
-        constants[name[1]] = spans
-        score = name_score(name[1])
-        if score and (score := score * value_score("".join(text[a:b] for a, b in spans))) >= LEAST_SCORE:
-            found |= {s: max(score, found.get(s, 0.0)) for s in spans}
+        name = name[1][::-1]
+        constants[name] = value
+        score = name_score(name)
+        if score and (score := score * value_score(value.start)) >= LEAST_SCORE:
+            value.report(score, found)
     return [Secret("literal", a, b, a, b, s) for (a, b), s in found.items()]
 
 
@@ -127,8 +156,12 @@ def secrets_in(text: str) -> list[Secret]:
     found = [Secret("assign", *m.span(), *m.span(1), 1.0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [Secret("access", *m.span(), *m.span(), 1.0) for m in _ACCESS.finditer(text)]
     found += [Secret("hex", *m.span(), *m.span(), 1.0) for m in _HEX.finditer(text)]
-    more = assigned_literals(text)
-    found += [x for x in more if not any(y.value_start <= x.start and x.end <= y.value_end for y in found)]
+    starts, reach = [], []  # of the fixed values by start, and the furthest end so far
+    for start, end in sorted((x.value_start, x.value_end) for x in found):
+        starts.append(start)
+        reach.append(max(end, reach[-1] if reach else end))
+    covered = lambda x: (i := bisect_right(starts, x.start)) and reach[i - 1] >= x.end
+    found += [x for x in assigned_literals(text) if not covered(x)]
     return sorted(found, key=lambda x: (x.start, KINDS.index(x.kind)))
 
 

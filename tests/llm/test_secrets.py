@@ -68,6 +68,24 @@ def test_sum_of_constants_points_at_each_part():
     assert [text[x.start : x.end] for x in secrets_in(text)] == ["Qx7!", "Lp2?vv"]
 
 
+@pytest.mark.parametrize("pieces", [60, 5000])
+def test_secrets_of_many_pieces(pieces):
+    """Joined in one sum, and added up line by line."""
+    parts = [f'"{"aB3$xY9!"[i % 8]}{i}"' for i in range(pieces)]
+    text = "password = " + " + ".join(parts)
+    assert len([x for x in secrets_in(text) if x.kind == "literal"]) == pieces
+    assert masked(text) == "password = " + " + ".join(['"[secret]"'] * pieces)
+    text = "".join(f"k = k + {p}\n" if i else f"k = {p}\n" for i, p in enumerate(parts)) + "secretKey = k"
+    assert len([x for x in secrets_in(text) if x.kind == "literal"]) == pieces
+
+
+def test_long_names_and_shared_values_end_quickly():
+    name = "x" * 50_000 + "Password"
+    assert masked(f"{name} = 'aB3$xY9!kQ'") == f"{name} = '[secret]'"
+    assert masked("k = 'aB3$xY9!kQ'\n" + "k = k + k\n" * 99 + "pwd = k") == "k = '[secret]'\n" + "k = k + k\n" * 99 + "pwd = k"
+    assert secrets_in("x" * 200_000 + "(= 1") == []
+
+
 def test_rows_and_masking(spark):
     texts = [None, "", 'x token = "0123456789abcdefABCD" y', "é 0123456789abcdef", "plain"]
     docs = spark.createDataFrame([*enumerate(texts), (None, "a"), (1, "")], "doc_id long, text string")
