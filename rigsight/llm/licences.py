@@ -17,7 +17,6 @@ alike.
 
 from __future__ import annotations
 
-import re
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -31,7 +30,7 @@ from rigsight.llm.words import LOWER, NOT_ALNUM, map_texts, mix, split_words, te
 #: Phrases that name a licence wherever their words stand together, and its label.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Opening or header notices of common licences, by label.
+#: Opening or header notices of common licences, and clauses that only they have, by label.
 TEMPLATES = {
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -55,17 +54,30 @@ TEMPLATES = {
         "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
     ],
     "lgpl": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
-    "agpl-3": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "agpl-3": [
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+        # Section 13, which sets this licence apart from gpl-3.
+        "Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this License, if you modify the "
+        "Program, your modified version must prominently offer all users interacting with it remotely through a computer network (if your version "
+        "supports such interaction) an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding "
+        "Source from a network server at no charge, through some standard or customary means of facilitating copying of software. This Corresponding "
+        "Source shall include the Corresponding Source for any work covered by version 3 of the GNU General Public License that is incorporated "
+        "pursuant to the following paragraph. Notwithstanding any other provision of this License, you have permission to link or combine any covered "
+        "work with a work licensed under version 3 of the GNU General Public License into a single combined work, and to convey the resulting work. "
+        "The terms of this License will continue to apply to the part which is the covered work, but the work with which it is combined will remain "
+        "governed by version 3 of the GNU General Public License.",
+    ],
     "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "cc-by": [
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        # The clause that stands in place of share-alike.
+        "If You Share Adapted Material You produce, the Adapter's License You apply must not prevent recipients of the Adapted Material from complying with this Public License",
+    ],
     "cc-by-sa": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
-#: Whole texts that differ from another licence's text mostly by a name: the other label, its name, and the new name.
-RENAMED = {"agpl-3": ("gpl-3", "GNU General Public", "GNU Affero General Public"), "cc-by": ("cc-by-sa", "Attribution-ShareAlike", "Attribution")}
-
 LEAST_MATCH = 4
 #: Templates of this many words are whole texts; shorter matches with them are common phrases.
 LONG_TEMPLATE = 100
@@ -90,9 +102,7 @@ def known_templates() -> dict[str, list[str]]:
     """The notices and the whole texts of all licences, by label."""
     found = {label: list(texts) for label, texts in TEMPLATES.items()}
     for file in sorted(files("rigsight.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
-        label, text = file.name.split(".")[0], " ".join(file.read_text("utf-8").split())
-        found[label].append(text)
-        found |= {new: [*found[new], re.sub(old_name, name, text, flags=re.I)] for new, (old, old_name, name) in RENAMED.items() if old == label}
+        found[file.name.split(".")[0]].append(" ".join(file.read_text("utf-8").split()))
     return found
 
 
