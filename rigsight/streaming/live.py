@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from rigsight.operators.messages import CHANNEL_KEYS, JSON_OPTIONS, MESSAGE_CHANNELS, SIGNAL_TOPIC, decoded_channels, json_members, parse_records
 from rigsight.operators.rules import DEFAULT_BLOCK_WEIGHT, DEFAULT_THRESHOLDS, FACTS, HOLD_STATE, RuleSet, decision_lookup
@@ -30,7 +31,8 @@ from rigsight.session import checkpoint_dir
 
 SENTINEL = -999.25
 FILES_PER_BATCH = 16
-# Keeps state on disk, as every offset ever seen is part of it.
+OFFSETS_PER_BLOCK = 100_000
+# Keeps state on disk: it holds every well's last signals.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 OUTPUT_SCHEMA = T.StructType(
@@ -43,7 +45,7 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("state", T.IntegerType()),
     ]
     + [T.StructField(c, T.DoubleType()) for c in MESSAGE_CHANNELS]
-    + [T.StructField("signals", T.StringType())]
+    + [T.StructField("signals", T.StringType()), T.StructField("nan_channels", T.IntegerType())]
 )
 
 STATE_SCHEMA = T.StructType(
@@ -119,7 +121,7 @@ def label_well_batch(pdf, prior: tuple | None, table: Sequence[int | None], thre
     late = rank[1:] <= before
     ok = ~late
 
-    out = pdf[["msg_offset", "well_id", "ts", "seq"]].copy()
+    out = pdf[[c for c in ("msg_offset", "well_id", "ts", "seq", "nan_channels") if c in pdf]].copy()
     out["late"] = late
     raw = pdf[list(MESSAGE_CHANNELS)].astype(float)
     good = raw[ok].where(~(raw[ok].isna() | (raw[ok] == SENTINEL)))
@@ -178,19 +180,63 @@ def _state_function(table: Sequence[int | None], thresholds: Mapping[str, float]
     return run
 
 
+def add_offsets(ranges: list[list[int]], offsets: Iterable[int]) -> list[list[int]]:
+    """Sorted ranges ``[first, last]`` of whole numbers with more numbers added; ranges that touch become one."""
+    out: list[list[int]] = []
+    for first, last in sorted([*ranges, *([x, x] for x in offsets)]):
+        if out and first <= out[-1][1] + 1:
+            out[-1][1] = max(out[-1][1], last)
+        else:
+            out.append([first, last])
+    return out
+
+
+class _NewOffsets(StatefulProcessor):
+    """Passes on the records of a block of offsets that were not seen before."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.ranges = handle.getValueState("ranges", "ranges string")
+
+    def handleInputRows(self, key, rows, timerValues):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pd.concat(rows, ignore_index=True).drop_duplicates("msg_offset")
+        ranges = json.loads(self.ranges.get()[0]) if self.ranges.exists() else []
+        offsets = pdf["msg_offset"].to_numpy()
+        if ranges:
+            first, last = np.array(ranges).T
+            at = np.searchsorted(first, offsets, "right") - 1
+            pdf = pdf[(at < 0) | (offsets > last[at])]
+        self.ranges.update((json.dumps(add_offsets(ranges, pdf["msg_offset"].tolist())),))
+        yield pdf.drop(columns="block")
+
+    def close(self) -> None:
+        pass
+
+
 def once(records: DataFrame) -> DataFrame:
     """Signal records of a stream, each offset once, however late or often it is delivered.
 
-    Offsets seen are kept in the state store for good: a watermark would bound
-    them, but also drop records published long before the newest one.
+    Offsets seen are kept for good as ranges, one per block of offsets once the block is
+    complete.  A watermark would bound them too, but also drop records published long
+    before the newest one.
     """
-    return records.where(F.col("topic") == SIGNAL_TOPIC).dropDuplicates(["msg_offset"])
+    columns = ("msg_offset", "topic", "value", "published_at")
+    signals = records.where(F.col("topic") == SIGNAL_TOPIC).select(*columns)
+    blocks = signals.withColumn("block", F.floor(F.col("msg_offset") / OFFSETS_PER_BLOCK)).groupBy("block")
+    return blocks.transformWithStateInPandas(_NewOffsets(), signals.schema, "Append", "None")
 
 
 def decode_stream(records: DataFrame) -> DataFrame:
-    """Accepted signal records of a stream with raw channels."""
+    """Accepted signal records of a stream with raw channels.
+
+    ``nan_channels`` has a bit for each channel sent as NaN, since pandas can't tell NaN from null.
+    """
     d = parse_records(once(records)).where(F.col("reason").isNull())
-    return d.select("msg_offset", "published_at", "well_id", "ts", "seq", *decoded_channels(raw=True), "value")
+    d = d.select("msg_offset", "published_at", "well_id", "ts", "seq", *decoded_channels(raw=True), "value")
+    bits = [F.when(F.isnan(c), 1 << i).otherwise(0) for i, c in enumerate(MESSAGE_CHANNELS)]
+    return d.withColumn("nan_channels", sum(bits[1:], bits[0]))
 
 
 def rejected_stream(records: DataFrame) -> DataFrame:
@@ -217,6 +263,8 @@ def stream_rig_state(records: DataFrame, block_weights: DataFrame, rule_set: Rul
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    as_sent = {c: F.when(F.col("late") & (F.col("nan_channels").bitwiseAND(1 << i) != 0), F.lit(float("nan"))).otherwise(F.col(c)) for i, c in enumerate(MESSAGE_CHANNELS)}
+    labelled = labelled.withColumns(as_sent)
     names = states.select(F.col("code").alias("state"), "name")
     return labelled.join(names, "state", "left").select(
         "msg_offset", "well_id", "ts", "seq", "late", "state", "name", *MESSAGE_CHANNELS, "signals"

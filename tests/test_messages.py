@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 import shutil
 import tempfile
 
@@ -85,6 +86,29 @@ def test_late_and_redelivered_records_are_labelled_once(spark, odd, tmp_path):
     assert sorted(r.msg_offset for r in spark.read.parquet(f"{tmp_path}/out/labels").collect()) == [1, 2]
 
 
+def test_late_records_keep_nan_and_null_as_sent(spark, odd, tmp_path):
+    """Made-up feed: the second record is older than the first, and holds a NaN, a null and a sentinel."""
+    older = GOOD.replace("2026-03-01", "2026-02-01")
+    for key, value in (("ROP [fph]", "NaN"), ("Flow In [gpm]", "null"), ("Hook Load [klb]", "-999.25")):
+        older = re.sub(re.escape(f'"{key}": ') + r"[^,}]+", f'"{key}": {value}', older)
+    rows = [(1, "rawrigdata", "7", GOOD, T0), (2, "rawrigdata", "7", older, T0 + dt.timedelta(seconds=1))]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/in")
+    rule_set = load_rule_set(read_table(spark, odd, "rig_rules"), read_table(spark, odd, "rig_states"))
+    args = (rig_block_weights(read_table(spark, odd, "wells")), rule_set, read_table(spark, odd, "rig_states"))
+    live.run_live(spark, f"{tmp_path}/in", f"{tmp_path}/out", *args, checkpoint=f"{tmp_path}/ckpt")
+    late = spark.read.parquet(f"{tmp_path}/out/labels").where("late").select("*", F.isnan("rop").alias("rop_nan")).first()
+    assert (late.msg_offset, late.rop_nan, late.flow_in, late.hook_load, late.state) == (2, True, None, -999.25, None)
+
+
+def test_offsets_are_kept_as_ranges():
+    ranges, seen = [], set()
+    for batch in ([5], [1, 2, 3], [9, 7], [4], [8, 6, 12], []):
+        ranges, seen = live.add_offsets(ranges, batch), seen | set(batch)
+        assert {x for a, b in ranges for x in range(a, b + 1)} == seen
+    assert ranges == [[1, 9], [12, 12]]
+    assert live.add_offsets([], range(100_000)) == [[0, 99_999]]
+
+
 def test_published_records_decode_back_to_the_samples(spark, odd):
     samples = clean(spark, odd)
     recs = jobs.publish_log_stream(spark, odd).select(
