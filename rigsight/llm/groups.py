@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigsight.llm.words import cut_lineage
+from rigsight.operators.series import materialize
 
 
 def whole_keys(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
@@ -54,18 +55,19 @@ def connected(links: DataFrame) -> DataFrame:
 
     Every round hangs each node's larger neighbours on its smallest one, then
     does the same with the smaller neighbours, until every component is a star
-    around its smallest node.  A round aggregates before it joins, so a node
-    with very many links needs no task of its own; the number of rounds grows
-    with the logarithm of the longest chain.
+    around its smallest node.  What a round aggregates is stored before it is joined,
+    so that Spark can split the links of a node with very many between tasks; the number
+    of rounds grows with the logarithm of the longest chain.
     """
     edges = cut_lineage(_downward(links))
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a"))
+        low = materialize(both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a")))
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = _downward(large)
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = materialize(large)
+        low = materialize(large.groupBy("a").agg(F.min("b").alias("low")))
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = cut_lineage(_downward(small.unionByName(low.select("a", F.col("low").alias("b")))))
         now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

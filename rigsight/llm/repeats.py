@@ -174,7 +174,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     singles = materialize(map_texts(texts_with(spread), "text", single, "anchor long, content long, copies long, begin int, code long"))
     repeated = materialize(singles.groupBy("code").agg(F.sum("copies").alias("copies")).where("copies > 1").select("code"))
     again = again.unionByName(singles.join(repeated, "code", "left_semi").select("anchor", "content", "begin", F.lit(1).alias("count")))
-    again = again.groupBy("anchor", "content").agg(F.collect_set(F.struct("begin", "count")).alias("ranges"))
+    # Stored first: Spark splits the copies of a common segment between tasks only if nothing is aggregated in the join's stage.
+    again = materialize(again.groupBy("anchor", "content").agg(F.collect_set(F.struct("begin", "count")).alias("ranges")))
     places = found.join(again, ["anchor", "content"]).select("id", "tag", F.transform("ranges", lambda r: F.struct((F.col("first") + r["begin"]).alias("first"), r["count"].alias("count"))).alias("ranges"))
     places = materialize(places.groupBy(F.col("id").alias("row_id"), F.col("tag").alias("row_tag")).agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rigsight.llm import repeats
 from rigsight.llm.fm_index import FMIndex
@@ -71,3 +72,24 @@ def test_whole_table_and_empty_table(spark, sf001):
     expected = dict(zip((r.doc_id for r in rows), plain([r.text for r in rows], 35)))
     assert {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs).collect()} == expected
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_common_segment_are_split_between_tasks(spark):
+    """Limits for skew are low here, so that a few thousand copies count as many."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in limits}
+    rng = np.random.default_rng(3)
+    found = spark.createDataFrame([(int(x), i) for i, x in enumerate(rng.integers(0, 40, 4000) * (rng.random(4000) < 0.3))], "anchor long, row int").repartition(8)
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        again = repeats.materialize(found.groupBy("anchor").agg(F.collect_set("row").alias("ranges")))
+        joined = found.join(again, "anchor")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
