@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -205,43 +206,76 @@ def _separate(nodes: list[Node], pieces: list[str | None], holders: set[int], in
     return [i for i, n in enumerate(nodes) if i not in holders and said[n.first] < said[n.end] and alone(i, n)]
 
 
-def site_subtrees(page: str) -> dict[int, int]:
-    """Hashes of the elements that may belong to the site's template, each with a hash of the article it is in, or else of the page."""
-    nodes, pieces, codes = parse(page)
-    _, holders, inside = _articles(nodes, pieces)
-    hashes = subtree_hashes(nodes, codes)
-    found: dict[int, int] = {}
-    for i in _separate(nodes, pieces, holders, inside):
-        source = hashes[inside.get(i, 0)]
-        found[hashes[i]] = min(source, found.get(hashes[i], source))  # a page counts once, however many articles it has
-    return found
+class Outline(NamedTuple):
+    """A page without what is marked as the site's.
+
+    ``text`` holds the articles, and ``starts`` where each begins.  ``cuts`` are the places of the
+    subtrees in it that go if they turn out to recur: (subtree, start, end, whether it holds blocks).
+    ``subtrees`` are all subtrees of the page that may be template, each with a hash of
+    the article it is in, or else of the page.
+    """
 
+    text: str
+    starts: list[int]
+    cuts: list[tuple[int, int, int, bool]]
+    subtrees: dict[int, int]
 
-def main_text(page: str, template: set[int]) -> str:
-    """The text of all articles on the page: blocks in page order, one space between them."""
+
+def outline(page: str) -> Outline:
+    """Read a page once, before it is known what recurs on its host."""
     nodes, pieces, codes = parse(page)
     articles, holders, inside = _articles(nodes, pieces)
-    recurring = []
-    if template:
-        hashes = subtree_hashes(nodes, codes)
-        recurring = [nodes[i] for i in _separate(nodes, pieces, holders, inside) if hashes[i] in template]
-    marked = []
+    gone = bytearray(len(pieces))
     for i, node in enumerate(nodes):
         if i in holders:
             continue
         if node.tag in SITE_TAGS or node.is_site or (i not in inside and (node.tag == "header" or node.marks & (SITE_MARKS | HEADER_MARKS))):
-            marked.append(node)
-    whole, rest = bytearray(len(pieces)), bytearray(len(pieces))
-    for gone, deleted in ((whole, marked), (rest, marked + recurring)):
-        for node in deleted:
             gone[node.first : node.end] = b"\1" * (node.end - node.first)
-    # What is nothing but template keeps its text.
-    return " ".join(filter(None, (_join(pieces, rest, nodes[i]) or _join(pieces, whole, nodes[i]) for i in articles)))
+    hashes = subtree_hashes(nodes, codes)
+    separate = _separate(nodes, pieces, holders, inside)
+    subtrees: dict[int, int] = {}
+    for i in separate:
+        source = hashes[inside.get(i, 0)]
+        subtrees[hashes[i]] = min(source, subtrees.get(hashes[i], source))  # a page counts once, however many articles it has
+    texts: list[str] = []
+    starts: list[int] = []
+    place = [-1] * (len(pieces) + 1)  # of each piece in the text
+    size = 0
+    for i in articles:
+        starts.append(size)
+        for k in range(nodes[i].first, nodes[i].end):
+            place[k] = size
+            if pieces[k] is None or not gone[k]:
+                texts.append(" " if pieces[k] is None else pieces[k])
+                size += len(texts[-1])
+        place[nodes[i].end] = size
+    blocks = [0, *accumulate(piece is None for piece in pieces)]
+    cuts = [(hashes[i], place[n.first], place[n.end], blocks[n.first] < blocks[n.end]) for i in separate if (n := nodes[i]) and 0 <= place[n.first] < place[n.end]]
+    return Outline("".join(texts), starts, cuts, subtrees)
+
+
+def finish(text: str, starts: list[int], cuts: list[tuple[int, int, int, bool]], template: set[int]) -> str:
+    """The text of all articles without recurring subtrees: blocks in page order, one space between them."""
+    gone = sorted((start, end, blank) for subtree, start, end, blank in cuts if subtree in template)
+    out, number = [], 0
+    for start, end in zip(starts, [*starts[1:], len(text)], strict=True):
+        kept, at = [], start
+        while number < len(gone) and gone[number][0] < end:
+            first, last, blank = gone[number]
+            if first >= at:
+                kept += [text[at:first], " " if blank else ""]
+            at = max(at, last)
+            number += 1
+        kept.append(text[at:end])
+        # What is nothing but template keeps its text.
+        out.append(" ".join("".join(kept).split()) or " ".join(text[start:end].split()))
+    return " ".join(filter(None, out))
 
 
-def _join(pieces: list[str | None], gone: bytearray, node: Node) -> str:
-    kept = (" " if pieces[i] is None else pieces[i] for i in range(node.first, node.end) if pieces[i] is None or not gone[i])
-    return " ".join("".join(kept).split())
+def main_text(page: str, template: set[int]) -> str:
+    """The text of one page, given the hashes of the subtrees that recur on its host."""
+    found = outline(page)
+    return finish(found.text, found.starts, found.cuts, template)
 
 
 def host(url: Column) -> Column:
@@ -250,35 +284,43 @@ def host(url: Column) -> Column:
     return F.when(found != "", found)
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """``(page, template)``: hashes of the subtrees of each page that recur on its host.
-
-    ``pages`` has page, host and html; ``page`` is the same for equal pages of a host.
-    """
-
-    def run(part: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [
-            (page, site, subtree, source)
-            for page, site, html in zip(*(part[c].to_pylist() for c in ("page", "host", "html")), strict=True)
-            for subtree, source in site_subtrees(html or "").items()
-        ]
-        page, site, subtree, source = zip(*rows, strict=True) if rows else ((), (), (), ())
-        return pa.record_batch({"page": pa.array(page, pa.int64()), "host": pa.array(site, pa.string()), "subtree": pa.array(subtree, pa.int64()), "source": pa.array(source, pa.int64())})
-
-    found = materialize(map_texts(pages.where("host is not null"), "html", run, "page long, host string, subtree long, source long"))
-    often = found.select("host", "subtree", "source").distinct().groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
-    recurring = found.join(materialize(often.select("host", "subtree")), ["host", "subtree"], "left_semi")
+def site_templates(outlines: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """``(page, template)``: for pages with cuts, the hashes of the cuts that recur on their host."""
+    known = outlines.where("host is not null")
+    often = known.select("host", F.inline("subtrees")).distinct().groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
+    cuts = known.select("page", "host", F.explode("cuts.subtree").alias("subtree"))
+    recurring = cuts.join(materialize(often.select("host", "subtree")), ["host", "subtree"], "left_semi")
     return materialize(recurring.groupBy("page").agg(F.collect_set("subtree").alias("template")))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Per row of ``pages``: the id, the address, and the main ``text``."""
+    """Per row of ``pages``: the id, the address, and the main ``text``.
+
+    Pages are read once; after that, only texts that may hold template are moved.
+    """
     given = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host(F.col(url_col)).alias("host"))
     given = given.withColumn("page", F.xxhash64("host", "html"))
-    joined = given.join(site_templates(given.select("page", "host", "html")), "page", "left").select("id", "url", "html", "template")
-
-    def run(part: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [main_text(page or "", set(template or ())) for page, template in zip(part["html"].to_pylist(), part["template"].to_pylist(), strict=True)]
+    key = f"id {given.schema['id'].dataType.simpleString()}, url string"
+    cut = pa.struct([("subtree", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("blank", pa.bool_())])
+    subtree = pa.struct([("subtree", pa.int64()), ("source", pa.int64())])
+
+    def read(part: pa.RecordBatch) -> pa.RecordBatch:
+        found = [outline(page or "") for page in part["html"].to_pylist()]
+        named = lambda kind, rows: [dict(zip(kind.names, row, strict=True)) for row in rows]
+        return pa.record_batch({
+            **{c: part[c] for c in ("id", "url", "host", "page")}, "text": pa.array([x.text for x in found], pa.string()), "starts": pa.array([x.starts for x in found], pa.list_(pa.int32())),
+            "cuts": pa.array([named(cut, x.cuts) for x in found], pa.list_(cut)), "subtrees": pa.array([named(subtree, x.subtrees.items()) for x in found], pa.list_(subtree)),
+        })
+
+    def end(part: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(*(part[c].to_pylist() for c in ("text", "starts", "cuts", "template")), strict=True)
+        texts = [finish(text, starts, [tuple(c.values()) for c in cuts], set(template or ())) for text, starts, cuts, template in rows]
         return pa.record_batch({"id": part["id"], "url": part["url"], "text": pa.array(texts, pa.string())})
 
-    return map_texts(joined, "html", run, f"id {given.schema['id'].dataType.simpleString()}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})
+    fields = "starts array<int>, cuts array<struct<subtree long, start int, end int, blank boolean>>, subtrees array<struct<subtree long, source long>>"
+    outlines = materialize(map_texts(given, "html", read, f"{key}, host string, page long, text string, {fields}"))
+    columns = ["id", "url", "text", "starts", "cuts"]
+    open_ = (F.size("cuts") > 0) & F.col("host").isNotNull()
+    joined = outlines.where(open_).join(site_templates(outlines), "page", "left").select(*columns, "template")
+    settled = outlines.where(~open_).select(*columns, F.lit(None).cast("array<long>").alias("template"))
+    return map_texts(joined.unionByName(settled), "text", end, f"{key}, text string").withColumnsRenamed({"id": id_col, "url": url_col})
