@@ -7,7 +7,11 @@ gzip member, which readers skip.
 The reader checks every record: that it unpacks, that its lengths agree, and that
 its payload has the digest it names.  After a failed check it searches for the
 next member or version line that passes, so later records are recovered, and
-reports the bytes between as a gap.
+reports the bytes between as a gap.  Archives from elsewhere may hold many records
+in one gzip member: there the search goes on in the unpacked content.  What a
+damaged member gave before its damage is kept and marked.
+
+A file is read by one task.  Written files are bounded by bytes for that reason.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import quote
@@ -29,10 +34,11 @@ from pyspark.sql import functions as F
 from rigsight.llm.words import map_texts
 from rigsight.operators.series import materialize
 
-RECORDS_PER_FILE = 5000
+SLICES_PER_FILE = 256  # a slice is about 1 MB of payloads, or one longer payload
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _CHUNK = 1 << 16
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _ID = "urn:x-page:"
@@ -79,10 +85,10 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         rows = zip(*(part[c].to_pylist() for c in ("id", "url", "payload", "original")), strict=True)
         members = [gzip.compress(record(i, url, payload.encode(), original, written), 1, mtime=0) for i, url, payload, original in rows]
-        return pa.record_batch({"member": pa.array(members, pa.binary())})
+        return pa.record_batch({"members": pa.array([b"".join(members)], pa.binary())})
 
-    members = map_texts(joined, "payload", run, "member binary").select(F.col("member").cast("string"))
-    members.write.options(encoding="ISO-8859-1", lineSep=_EMPTY_MEMBER.decode("latin-1"), maxRecordsPerFile=RECORDS_PER_FILE).text(path)
+    members = map_texts(joined, "payload", run, "members binary").select(F.col("members").cast("string"))
+    members.write.options(encoding="ISO-8859-1", lineSep=_EMPTY_MEMBER.decode("latin-1"), maxRecordsPerFile=SLICES_PER_FILE).text(path)
 
 
 class Damaged(Exception):
@@ -90,27 +96,47 @@ class Damaged(Exception):
 
 
 class Entry(NamedTuple):
-    """A record, or a gap with its ``problem``, and its bytes in the file."""
+    """A record or a gap, and its bytes in the file.
+
+    A gap has a ``problem`` and no payload.  A record with a ``problem`` comes from
+    a damaged member: its payload passed its own check, its headers have none.
+    ``inner`` is the place in the unpacked content, if that holds more than this.
+    """
 
     start: int
     end: int
     problem: str | None
     headers: dict[str, str] | None
     payload: bytes | None
+    inner: tuple[int, int] | None = None
+
 
+_NOTHING = [Entry(0, 0, None, None, None)]
 
-def _unpack(data: memoryview, start: int) -> tuple[bytes, int]:
-    """Content of the gzip member at ``start``, and where it ends."""
+
+def _unpack(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at ``start`` up to its end or damage, where that is, and what is wrong."""
     unpacker, out, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpacker.eof:
-            if at >= len(data):
-                raise Damaged("member is cut off")
+    while not unpacker.eof:
+        if at >= len(data):
+            return b"".join(out), at, "member is cut off"
+        try:
             out.append(unpacker.decompress(data[at : at + _CHUNK]))
-            at = min(at + _CHUNK, len(data))
-    except zlib.error as error:
-        raise Damaged("member does not unpack") from error
-    return b"".join(out), at - len(unpacker.unused_data)
+        except zlib.error:
+            return b"".join(out) + _before_damage(data, start, at), at, "member does not unpack"
+        at = min(at + _CHUNK, len(data))
+    return b"".join(out), at - len(unpacker.unused_data), None
+
+
+def _before_damage(data: memoryview, start: int, at: int) -> bytes:
+    """What the chunk at ``at`` gives byte by byte until it fails."""
+    unpacker, out = zlib.decompressobj(31), []
+    for chunk in range(start, at, _CHUNK):
+        unpacker.decompress(data[chunk : chunk + _CHUNK])
+    with suppress(zlib.error):
+        for byte in range(at, min(at + _CHUNK, len(data))):
+            out.append(unpacker.decompress(data[byte : byte + 1]))
+    return b"".join(out)
 
 
 def _read(data: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes, int]:
@@ -135,41 +161,78 @@ def _read(data: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes,
     return headers, payload, end + 4
 
 
-def salvage(content: bytes) -> Iterator[Entry]:
-    """All sound records of an archive file in order, and the gaps between them."""
-    data = memoryview(content)
-    at = 0
-    gap: tuple[int, str] | None = None
-    while at < len(data):
+def _records(plain: bytes) -> Iterator[Entry]:
+    """Sound records of unpacked content in order, and the gaps between them."""
+    at, gap = 0, None
+    while at < len(plain):
         try:
-            if data[at : at + 3] == b"\x1f\x8b\x08":
-                plain, end = _unpack(data, at)
-                found, inner = [], 0
-                while inner < len(plain):
-                    headers, payload, inner = _read(plain, inner)
-                    found.append(Entry(at, end, None, headers, payload))
-            else:
-                headers, payload, end = _read(data, at)
-                found = [Entry(at, end, None, headers, payload)]
+            headers, payload, end = _read(plain, at)
         except Damaged as problem:
             gap = gap or (at, str(problem))
-            following = _START.search(data, at + 1)
-            at = following.start() if following else len(data)
+            following = _VERSION.search(plain, at + 1)
+            at = following.start() if following else len(plain)
             continue
         if gap:
             yield Entry(gap[0], at, gap[1], None, None)
             gap = None
-        yield from found
+        yield Entry(at, end, None, headers, payload)
         at = end
     if gap:
-        yield Entry(gap[0], len(data), gap[1], None, None)
+        yield Entry(gap[0], at, gap[1], None, None)
+
+
+def _in_file(found: list[Entry], start: int, end: int, problem: str | None) -> Iterator[Entry]:
+    """Entries of a member's content with the member's bytes in the file."""
+    for e in found:
+        yield Entry(start, end, problem or e.problem, e.headers, e.payload, (e.start, e.end) if len(found) > 1 else None)
+
+
+def salvage(content: bytes) -> Iterator[Entry]:
+    """All records of an archive file that can be recovered, in order, and the gaps between them."""
+    data = memoryview(content)
+    at = 0
+    gap: tuple[int, str] | None = None
+    partial: list[Entry] = []  # what damaged members in the gap held
+    while True:
+        found, problem = [], None
+        if at < len(data):
+            try:
+                if data[at : at + 3] == b"\x1f\x8b\x08":
+                    plain, end, problem = _unpack(data, at)
+                    found = list(_records(plain))
+                    if not problem and plain and all(e.problem for e in found):
+                        problem = found[0].problem
+                else:
+                    headers, payload, end = _read(data, at)
+                    found = [Entry(at, end, None, headers, payload)]
+            except Damaged as damage:
+                problem = str(damage)
+        if problem:
+            if any(e.payload is not None for e in found):
+                if gap:
+                    yield from _in_file(partial or _NOTHING, gap[0], at, gap[1])
+                gap, partial = (at, problem), found
+            gap = gap or (at, problem)
+            following = _START.search(data, at + 1)
+            at = following.start() if following else len(data)
+            continue
+        if gap:
+            yield from _in_file(partial or _NOTHING, gap[0], at, gap[1])
+            gap, partial = None, []
+        if at >= len(data):
+            return
+        yield from _in_file(found, at, end, None)
+        at = end
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of all archive files in a folder.
 
     Columns: ``file``, ``start`` and ``end`` in bytes, ``problem`` (null for a
-    sound record), ``headers`` with lower-case names, and ``payload``.
+    sound record), ``headers`` with lower-case names, ``payload``, and
+    ``inner_start`` and ``inner_end``, the place in the unpacked member if that
+    holds several records.  A gap has no payload; a record with a problem comes
+    from a damaged member, and only its payload was checked.
     """
     kind = pa.map_(pa.string(), pa.string())
 
@@ -187,14 +250,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield table(file.as_py(), held)
 
     def table(file: str, entries: list[Entry]) -> pa.RecordBatch:
-        start, end, problem, headers, payload = zip(*entries, strict=True)
+        start, end, problem, headers, payload, inner = zip(*entries, strict=True)
         return pa.record_batch({
             "file": pa.array([file] * len(entries), pa.string()), "start": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64()), "problem": pa.array(problem, pa.string()),
             "headers": pa.array([None if h is None else list(h.items()) for h in headers], kind), "payload": pa.array(payload, pa.binary()),
+            "inner_start": pa.array([i and i[0] for i in inner], pa.int64()), "inner_end": pa.array([i and i[1] for i in inner], pa.int64()),
         })
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(run, "file string, start long, end long, problem string, headers map<string,string>, payload binary")
+    return files.mapInArrow(run, "file string, start long, end long, problem string, headers map<string,string>, payload binary, inner_start long, inner_end long")
 
 
 def page_records(archives: DataFrame) -> DataFrame:

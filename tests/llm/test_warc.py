@@ -63,3 +63,38 @@ def test_cut_off_file_and_junk():
     part = gzip.compress(record(1, None, b"x", None, DATE), mtime=0)
     assert [(e.start, e.end, e.problem is None) for e in salvage(b"junk" + part + part[:-5])] == [(0, 4, False), (4, 4 + len(part), True), (4 + len(part), 4 + 2 * len(part) - 5, False)]
     assert list(salvage(b"")) == []
+
+
+def test_one_member_with_many_records():
+    parts = [record(i, "http://a", f"page {i}".encode() * 50, None, DATE) for i in range(8)]
+    ids = [f"<urn:x-page:{i}>" for i in range(8)]
+    starts = [sum(map(len, parts[:i])) for i in range(9)]
+    bad = bytearray(b"".join(parts))
+    bad[starts[4] - 20] ^= 1  # damaged on purpose: the payload of page 3
+    packed = gzip.compress(bytes(bad), mtime=0)
+    tail = gzip.compress(record(9, None, b"x", None, DATE), mtime=0)
+    entries = list(salvage(packed + tail))
+    assert [e.headers["warc-record-id"] for e in entries if not e.problem] == [*ids[:3], *ids[4:], "<urn:x-page:9>"]
+    assert [(e.start, e.end, e.inner, e.payload) for e in entries if e.problem] == [(0, len(packed), (starts[3], starts[4]), None)]
+    assert entries[-1].start == len(packed) and entries[-1].inner is None
+
+
+def test_records_before_the_damage_of_a_member_are_kept():
+    rng = random.Random(2)
+    parts = [record(i, "http://a", rng.randbytes(30_000), None, DATE) for i in range(10)]
+    packed = bytearray(gzip.compress(b"".join(parts), mtime=0))
+    tail = gzip.compress(record(10, None, b"x", None, DATE), mtime=0)
+    cut = list(salvage(bytes(packed[: len(packed) * 3 // 4]) + tail))
+    ids = [e.headers["warc-record-id"] for e in cut if e.headers]
+    assert ids == [*(f"<urn:x-page:{i}>" for i in range(7)), "<urn:x-page:10>"]
+    assert all(e.problem for e in cut[:-1]) and cut[-1].problem is None
+    assert sum(e.payload is None for e in cut) == 1
+
+
+def test_files_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rigsight.llm.warc.SLICES_PER_FILE", 1)
+    pages = spark.range(6).selectExpr("id AS page_id", "'u' AS url", "repeat(char(65 + id), 3000000) AS html").coalesce(1)
+    write_archives(pages, f"{tmp_path}/w")
+    found = read_archives(spark, f"{tmp_path}/w")
+    assert found.select("file").distinct().count() > 1
+    assert sorted(r.page_id for r in page_records(found).collect()) == list(range(6))
