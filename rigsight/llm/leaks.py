@@ -12,6 +12,9 @@ Hashes of a few sampled steps then bring likely pairs together, and repeated
 walks reach the wanted recall.  Each pair found is checked by exact edit
 distance.
 
+Long items are embedded in parts.  If an item is close enough to a stretch, so is
+at least one of its parts, and the check then takes the whole item.
+
 Null and empty texts and items have no words and never match.  Items with equal
 texts are all reported.  Repeated documents each get their own rows.
 """
@@ -37,6 +40,7 @@ WALKS = 16
 TABLES_PER_WALK = 4
 SAMPLED_STEPS = 3
 BLOCK_BYTES = 8 << 20
+PART_WORDS = 256
 _PAIR_BITS = 22
 
 
@@ -54,6 +58,7 @@ class SizeClass(NamedTuple):
 class ItemIndex(NamedTuple):
     ids: list
     words: list[np.ndarray]
+    reach: np.ndarray  # how far apart places of an item may be to share one check; 1 for items of one part
     pairs: list[frozenset[int]]
     known_pairs: np.ndarray
     classes: list[SizeClass]
@@ -93,26 +98,36 @@ def index_items(ids: Sequence, texts: Sequence[str | None], edit_share: float =
     known = np.zeros(1 << _PAIR_BITS, bool)
     for words in items:
         known[_pairs(words)] = True
-    order = sorted((i for i in range(len(items)) if len(items[i])), key=lambda i: len(items[i]))
+    sizes = np.array([len(w) for w in items], np.int64)
+    reach = np.where(sizes > PART_WORDS, np.maximum((edit_share * sizes).astype(np.int64), 1), 1)
+    parts = []  # item, first word, number of words
+    for i, size in enumerate(sizes.tolist()):
+        cuts = np.linspace(0, size, math.ceil(size / PART_WORDS) + 1).astype(int).tolist()
+        parts += [(i, a, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
+    parts = np.array(sorted(parts, key=lambda part: part[2]), np.int64).reshape(-1, 3)
     rng = np.random.default_rng(7)
     classes = []
-    while order:
-        size = len(items[order[0]])
-        members = [i for i in order if len(items[i]) <= 1.25 * size]
-        order = order[len(members) :]
+    while len(parts):
+        size = int(parts[0, 2])
+        count = int(np.searchsorted(parts[:, 2], 1.25 * size, "right"))
+        members, parts = parts[:count], parts[count:]
         stride = max(1, size // 4)
         seen = size - stride + 1
-        edits = int(edit_share * len(items[members[-1]]))
+        edits = int(edit_share * members[-1, 2])
         length = max(1, int(1.5 * seen))
         steps = np.stack([rng.permutation(length)[:SAMPLED_STEPS] for _ in range(walks * TABLES_PER_WALK)])
-        owner = np.array([(i, o) for i in members for o in range(stride)])
-        sizes = np.array([len(items[i]) for i in members])
-        base = np.repeat(np.cumsum(sizes) - sizes, stride)
-        joined = np.concatenate([items[i] for i in members])
-        hashes = _embed(joined, base + owner[:, 1], base + np.repeat(sizes, stride), steps)
-        sort = [np.argsort(h) for h in hashes]
-        classes.append(SizeClass(stride, seen, seen - 1 - 2 * edits, steps, [h[s] for h, s in zip(hashes, sort, strict=True)], [owner[s] for s in sort]))
-    return ItemIndex(list(ids), items, [frozenset(_pairs(w).tolist()) for w in items], known, classes)
+        item = np.repeat(members[:, 0], stride)
+        offset = np.repeat(members[:, 1], stride) + np.tile(np.arange(stride), count)
+        hashes = _embed(split.hash, split.first[item] + offset, split.first[item + 1], steps)
+        place = offset // reach[item]
+        tables = []
+        for h in hashes:
+            sort = np.lexsort((place, item, h))
+            keys = np.stack([h[sort], item[sort].astype(np.uint64), place[sort].astype(np.uint64)])
+            sort = sort[np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])]  # a repetitive item has many equal hashes
+            tables.append((h[sort], np.stack([item[sort], offset[sort]], axis=1)))
+        classes.append(SizeClass(stride, seen, seen - 1 - 2 * edits, steps, *map(list, zip(*tables, strict=True))))
+    return ItemIndex(list(ids), items, reach, [frozenset(_pairs(w).tolist()) for w in items], known, classes)
 
 
 def _candidates(words: Words, pairs: np.ndarray, index: ItemIndex) -> np.ndarray:
@@ -143,14 +158,18 @@ def closest(item: list[int], text: list[int]) -> tuple[int, int]:
 
     One integer holds a whole column of the distance table as up and down steps.
     """
-    where: dict[int, int] = {}
+    places: dict[int, list[int]] = {}
     for k, word in enumerate(item):
-        where[word] = where.get(word, 0) | 1 << k
+        places.setdefault(word, []).append(k)
+    bits = lambda word: reduce(lambda mask, k: mask | 1 << k, places.get(word, ()), 0)
+    # In long items only frequent words keep their bits, as those of all words would take memory by the square of the length.
+    where = {word: bits(word) for word, at in places.items() if len(at) > len(item) // 2000}
+    same_places = where.get if len(where) == len(places) else lambda word, _: where.get(word) or bits(word)
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, distance = full, 0, len(item)
     best = (distance, 0)
     for at, word in enumerate(text, 1):
-        same = where.get(word, 0)
+        same = same_places(word, 0)
         zero = (((same & up) + up) ^ up) | same | down
         rise, fall = (down | ~(zero | up)) & full, zero & up
         distance += bool(rise & top) - bool(fall & top)
@@ -164,17 +183,24 @@ def _matches(words: Words, index: ItemIndex, edit_share: float) -> list[tuple[in
     """The closest occurrence of each item in each text: text, item, distance, first word, end word."""
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     pairs = _pairs(words.hash)
-    for text, number, begin in _candidates(words, pairs, index).tolist():
+    found = _candidates(words, pairs, index)
+    group = np.column_stack([found[:, :2], found[:, 2] // index.reach[found[:, 1]]])
+    cuts = np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(found)], strict=True) if len(found) else ():
+        text, number, begin = found[a].tolist()
+        last = int(found[b - 1, 2])
         item = index.words[number]
         edits = int(edit_share * len(item))
         low, high = words.first[text], words.first[text + 1]
-        if begin >= low and np.array_equal(words.hash[begin : min(begin + len(item), high)], item):
-            match = (0, begin - low, begin - low + len(item))
+        equal = [x for x in found[a:b, 2].tolist() if x >= low and np.array_equal(words.hash[x : min(x + len(item), high)], item)]
+        if equal:
+            match = (0, equal[0] - low, equal[0] - low + len(item))
         elif best.get((text, number), (edits + 1,))[0] == 0:
             continue
         else:
-            a = max(low, begin - edits)
-            near = words.hash[a : min(high, begin + len(item) + 2 * edits)].tolist()
+            slack = int(index.reach[number]) - 1
+            a = max(low, begin - edits - slack)
+            near = words.hash[a : min(high, last + len(item) + 2 * edits + slack)].tolist()
             wanted = item.tolist()
             if sum(map(index.pairs[number].__contains__, pairs[a : a + len(near) - 1].tolist())) < len(item) - 1 - 2 * edits:
                 continue  # an edit breaks two of the item's word pairs at most

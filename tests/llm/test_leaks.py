@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
-from rigsight.llm.leaks import closest, find_leaks
+import pyarrow as pa
+import pytest
+
+from rigsight.llm.leaks import _search, closest, find_leaks, index_items
 
 WORDS = [f"w{i}" for i in range(400)] + ["the", "of", "and"] * 60
 
@@ -66,3 +71,33 @@ def test_odd_rows(spark):
     assert rows == [(0, 1, 0, 0, 10), (0, 2, 0, 0, 10), *[(1, i, 0, 1, 11) for i in (1, 1, 2, 2)], (5, 1, 0, 200_000, 200_010), (5, 2, 0, 200_000, 200_010), (7, 0, 0, 1, 2)]
     assert find_leaks(docs.limit(0), items).count() == 0
     assert find_leaks(docs, items.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [260, 1500, 6000])
+def test_long_items_are_found_whole(size):
+    rng = np.random.default_rng(size)
+    items = [rng.choice(WORDS, size).tolist() for _ in range(12)]
+    index = index_items(range(12), [" ".join(i) for i in items])
+    texts = [" ".join([*rng.choice(WORDS, 300), *edited(rng, item, int(0.19 * size)), *rng.choice(WORDS, 300)]) for item in items]
+    texts.append(" ".join(items[0][: size // 2] + ["other"] * size))  # half an item is no leak
+    found = _search(pa.array(texts), index, 0.2)
+    assert {(text, item) for text, item, *_ in found} == {(i, i) for i in range(12)}
+    assert all(distance <= 0.2 * size and abs(first - 300) <= 0.2 * size for _, _, distance, first, _ in found)
+
+
+def test_distance_of_items_with_many_different_words():
+    rng = np.random.default_rng(5)
+    item = rng.integers(0, 900, 4500).tolist()
+    text = [*item[:2000], *item[2010:3000], 7, 7, 7, *item[3000:]]
+    assert closest(item, [1, 2, *text, 3]) == (13, 2 + len(text))
+
+
+def test_very_long_and_repetitive_items():
+    rng = np.random.default_rng(6)
+    long = [f"v{i}" for i in rng.integers(0, 30_000, 200_000)]
+    started = time.monotonic()
+    index = index_items([1, 2], [" ".join(long), "z " * 20_000])
+    assert time.monotonic() - started < 60
+    assert _search(pa.array([" ".join(["a", *long, "a"]), "b " + "z " * 25_000]), index, 0.2) == [(0, 0, 0, 1, 200_001), (1, 1, 0, 1, 20_001)]
+    part = long[:20_000]
+    assert _search(pa.array([" ".join(["a", *part[:7_000], "new", *part[7_001:]])]), index_items([1], [" ".join(part)]), 0.2) == [(0, 0, 1, 1, 20_001)]
