@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rigsight.llm.words import LOWER, NOT_ALNUM, Words, map_column, map_texts, mix, powers, split_words, text_bytes
+from rigsight.llm.words import LOWER, NOT_ALNUM, Words, map_column, map_texts, mix, powers, split_words, stretch_hashes, text_bytes
 
 EDIT_SHARE = 0.2
 WALKS = 16
@@ -186,17 +186,23 @@ def _matches(words: Words, index: ItemIndex, edit_share: float) -> list[tuple[in
     found = _candidates(words, pairs, index)
     group = np.column_stack([found[:, :2], found[:, 2] // index.reach[found[:, 1]]])
     cuts = np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1
+    groups = []
     for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(found)], strict=True) if len(found) else ():
         text, number, begin = found[a].tolist()
-        last = int(found[b - 1, 2])
+        item, low, high = index.words[number], words.first[text], words.first[text + 1]
+        equal = [x for x in found[a:b, 2].tolist() if x >= low and np.array_equal(words.hash[x : min(x + len(item), high)], item)]
+        groups.append((equal, text, number, begin, int(found[b - 1, 2])))
+    for equal, text, number, begin, last in sorted(groups, key=lambda group: not group[0]):  # an exact copy spares the other checks
         item = index.words[number]
         edits = int(edit_share * len(item))
         low, high = words.first[text], words.first[text + 1]
-        equal = [x for x in found[a:b, 2].tolist() if x >= low and np.array_equal(words.hash[x : min(x + len(item), high)], item)]
+        if best.get((text, number), (edits + 1,))[0] == 0:
+            continue
         if equal:
+            if index.reach[number] > 1:  # not every place of a repetitive item is a candidate
+                start = np.arange(low, equal[0] + 1)
+                equal = start[stretch_hashes(words.hash, start, len(item)) == stretch_hashes(item, np.zeros(1, np.int64), len(item))]
             match = (0, equal[0] - low, equal[0] - low + len(item))
-        elif best.get((text, number), (edits + 1,))[0] == 0:
-            continue
         else:
             slack = int(index.reach[number]) - 1
             a = max(low, begin - edits - slack)
