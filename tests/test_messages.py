@@ -8,6 +8,8 @@ import math
 import os
 import re
 import shutil
+import subprocess
+import sys
 import tempfile
 
 import pyarrow.parquet as pq
@@ -100,6 +102,28 @@ def test_late_records_keep_nan_and_null_as_sent(spark, odd, tmp_path):
     assert (late.msg_offset, late.rop_nan, late.flow_in, late.hook_load, late.state) == (2, True, None, -999.25, None)
 
 
+def test_feed_lands_where_only_workers_get_the_package(tmp_path):
+    """The package comes as an archive added to the session, as on a cluster; the record is made up and comes twice."""
+    package = shutil.make_archive(f"{tmp_path}/package", "zip", os.path.dirname(os.path.dirname(__file__)), "rigsight")
+    code = f"""
+import sys
+sys.path.insert(0, {package!r})
+from rigsight.session import local_session
+from rigsight.streaming import live
+spark = local_session(2, 2)
+spark.sparkContext.addPyFile({package!r})
+rows = spark.createDataFrame([(1, "rawrigdata", "7", {GOOD!r})] * 2, "msg_offset long, topic string, msg_key string, value string")
+rows.selectExpr("*", "timestamp'2026-03-01' AS published_at").write.parquet("in")
+live.land_feed(live.read_feed(spark, "in"), "out", "checkpoint")
+assert spark.read.parquet("out/accepted").count() == 1
+live.decode_stream(live.read_feed(spark, "in")).writeStream.format("parquet").option("path", "decoded").option("checkpointLocation", "more").trigger(availableNow=True).start().awaitTermination()
+assert spark.read.parquet("decoded").count() == 1
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+
+
 def test_offsets_are_kept_as_ranges():
     ranges, seen = [], set()
     for batch in ([5], [1, 2, 3], [9, 7], [4], [8, 6, 12], []):
