@@ -124,6 +124,13 @@ assert spark.read.parquet("decoded").count() == 1
     assert done.returncode == 0, done.stderr[-2000:]
 
 
+def test_feed_may_be_a_folder_of_files(spark, tmp_path):
+    """Made-up records in two files of one table."""
+    _records(spark, [(i, "rawrigdata", "7", GOOD) for i in range(6)]).repartition(2).write.parquet(f"{tmp_path}/feed.parquet")
+    live.land_feed(live.read_feed(spark, str(tmp_path), "feed.parquet"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert spark.read.parquet(f"{tmp_path}/out/accepted").count() == 6
+
+
 def test_offsets_are_kept_as_ranges():
     ranges, seen = [], set()
     for batch in ([5], [1, 2, 3], [9, 7], [4], [8, 6, 12], []):
