@@ -131,6 +131,18 @@ def test_feed_may_be_a_folder_of_files(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/accepted").count() == 6
 
 
+def test_stored_feed_has_a_log_of_its_finished_files(spark, tmp_path):
+    """Made-up records in two runs; a file left by a run that stopped early isn't in the log, and isn't read."""
+    for i in range(2):
+        _records(spark, [(i, "rawrigdata", "7", GOOD)]).write.mode("append").parquet(f"{tmp_path}/feed")
+        live.land_feed(live.read_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    stored = spark.read.parquet(f"{tmp_path}/out/accepted")
+    stored.coalesce(1).write.parquet(f"{tmp_path}/more")
+    part = next(name for name in os.listdir(f"{tmp_path}/more") if name.endswith(".parquet"))
+    shutil.copy(f"{tmp_path}/more/{part}", f"{tmp_path}/out/accepted/{part}")
+    assert sorted(r.msg_offset for r in spark.read.parquet(f"{tmp_path}/out/accepted").collect()) == [0, 1]
+
+
 def test_offsets_are_kept_as_ranges():
     ranges, seen = [], set()
     for batch in ([5], [1, 2, 3], [9, 7], [4], [8, 6, 12], []):
