@@ -86,6 +86,9 @@ def test_late_and_redelivered_records_are_labelled_once(spark, odd, tmp_path):
         feed("in", rows)
         live.run_live(spark, f"{tmp_path}/in", f"{tmp_path}/out", *args, checkpoint=f"{tmp_path}/ckpt")
     assert sorted(r.msg_offset for r in spark.read.parquet(f"{tmp_path}/out/labels").collect()) == [1, 2]
+    topics = spark.read.parquet(f"{tmp_path}/out/topics")
+    assert sorted(r.msg_offset for r in topics.collect()) == [1, 1, 1, 2, 2, 2]
+    assert all("_spark_metadata" in os.listdir(f"{tmp_path}/out/{name}") for name in ("labels", "topics", "rejected"))
 
 
 def test_late_records_keep_nan_and_null_as_sent(spark, odd, tmp_path):
