@@ -146,6 +146,20 @@ def test_stored_feed_has_a_log_of_its_finished_files(spark, tmp_path):
     assert sorted(r.msg_offset for r in spark.read.parquet(f"{tmp_path}/out/accepted").collect()) == [0, 1]
 
 
+def test_state_stores_follow_the_cores(spark, tmp_path):
+    """One made-up record in a session with far more shuffle partitions than cores."""
+    _records(spark, [(1, "rawrigdata", "7", GOOD)]).write.parquet(f"{tmp_path}/feed")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        live.land_feed(live.read_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [name for name in os.listdir(f"{tmp_path}/checkpoint/accepted/state/0") if name.isdigit()]
+    assert 0 < len(stores) <= live.STORES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_offsets_are_kept_as_ranges():
     ranges, seen = [], set()
     for batch in ([5], [1, 2, 3], [9, 7], [4], [8, 6, 12], []):
