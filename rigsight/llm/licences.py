@@ -73,7 +73,11 @@ TEMPLATES = {
         # The clause that stands in place of share-alike.
         "If You Share Adapted Material You produce, the Adapter's License You apply must not prevent recipients of the Adapted Material from complying with this Public License",
     ],
-    "cc-by-sa": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "cc-by-sa": [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        # The share-alike clause.
+        "License You apply must be a Creative Commons license with the same License Elements, this version or later, or a BY-SA Compatible License",
+    ],
     "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
